@@ -32,7 +32,9 @@ RECOMMENDED_CONF = {
 def build_session(master: str | None = None, app_name: str = "streamtally",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name)
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():

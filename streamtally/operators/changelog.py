@@ -16,13 +16,14 @@ from streamtally.operators.ordering import with_previous
 from streamtally.operators.text import distinct_records
 
 
-def decode_changelog(changelog: DataFrame) -> DataFrame:
-    """Word and count of every distinct changelog record."""
-    return distinct_records(changelog).select(
+def decode_changelog(changelog: DataFrame, with_time: bool = True) -> DataFrame:
+    """Word and count of every distinct changelog record (and its time)."""
+    columns = ["partition_no", "offset_no", "key", "value"] + (["produced_at"] if with_time else [])
+    return distinct_records(changelog, columns).select(
         "partition_no", "offset_no",
         codec.decode_utf8(F.col("key")).alias("word"),
         codec.decode_long(F.col("value")).alias("count"),
-        "produced_at",
+        *(["produced_at"] if with_time else []),
     )
 
 
@@ -94,7 +95,7 @@ def read_from_position(changelog: DataFrame, commits: DataFrame, group_id: str)
     """
     positions = committed_positions(commits.where(F.col("group_id") == F.lit(group_id))).select(
         "partition_no", F.col("committed_offset").alias("_position"))
-    decoded = decode_changelog(changelog)
+    decoded = decode_changelog(changelog, with_time=False)
     return (decoded.join(positions, "partition_no", "left")
             .where(F.col("offset_no") >= F.coalesce("_position", F.lit(0)))
             .select(F.lit(group_id).alias("group_id"), "partition_no", "offset_no", "word", "count",

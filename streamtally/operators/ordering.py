@@ -29,10 +29,10 @@ def _blocked(df: DataFrame, keys: list[str], order_col: str, block_rows: int,
     with_block = df.withColumn(_BLOCK, F.floor(F.col(order_col) / F.lit(block_rows)))
     spread = with_block.repartition(*keys, _BLOCK)
     if distinct_on:
-        # The block is a function of the order column, so adding the key and
-        # block columns does not change which rows are copies; it lets the
-        # de-duplication reuse the (key, block) partitioning.
-        spread = spread.dropDuplicates(list(dict.fromkeys([*keys, _BLOCK, *distinct_on])))
+        # Copies are identical rows, so comparing whole rows removes them;
+        # the (key, block) partitioning already clusters equal rows, so
+        # this needs no shuffle of its own.
+        spread = spread.distinct()
     return spread
 
 
@@ -41,8 +41,8 @@ def with_prior_max(df: DataFrame, keys: list[str], order_col: str, value_col: st
                    distinct_on: list[str] | None = None) -> DataFrame:
     """Add ``out``: the largest ``value_col`` among earlier rows of the same key.
 
-    Null for the first row of a key.  ``distinct_on`` optionally removes
-    copies (rows equal in those columns) in the same shuffle.
+    Null for the first row of a key.  With ``distinct_on`` (the columns that
+    identify a row), identical copies are removed in the same shuffle.
     """
     rows = _blocked(df, keys, order_col, block_rows, distinct_on)
     inside = Window.partitionBy(*keys, _BLOCK).orderBy(order_col).rowsBetween(

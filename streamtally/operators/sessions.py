@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions import text as tx
+from streamtally.operators.text import distinct_records
 
 SENTINEL = "exit"
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (session, seq): received copies are identical."""
-    return lines.dropDuplicates(["session_id", "seq"])
+def distinct_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (session, seq): received copies are identical rows."""
+    return distinct_records(lines, columns, keys=("session_id", "seq"))
 
 
 def sentinels(lines: DataFrame) -> DataFrame:
@@ -28,9 +29,9 @@ def sentinels(lines: DataFrame) -> DataFrame:
         F.min("seq").alias("sentinel_seq"))
 
 
-def with_sentinel(lines: DataFrame) -> DataFrame:
+def with_sentinel(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct lines with their session's sentinel seq and a ``sent`` flag."""
-    distinct = distinct_lines(lines)
+    distinct = distinct_lines(lines, columns)
     joined = distinct.join(sentinels(distinct), "session_id", "left")
     return joined.withColumn(
         "sent", F.col("sentinel_seq").isNull() | (F.col("seq") < F.col("sentinel_seq")))
@@ -38,7 +39,7 @@ def with_sentinel(lines: DataFrame) -> DataFrame:
 
 def lines_to_send(lines: DataFrame) -> DataFrame:
     """Line records published to the text channel: everything before the sentinel."""
-    return with_sentinel(lines).where("sent").select(
+    return with_sentinel(lines, ["session_id", "seq", "line"]).where("sent").select(
         "session_id", "seq", F.lit(None).cast("string").alias("record_key"), F.col("line").alias("value"))
 
 

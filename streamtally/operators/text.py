@@ -15,14 +15,27 @@ from streamtally.functions import text as tx
 RECORD_KEY = ("partition_no", "offset_no")
 
 
-def distinct_records(records: DataFrame, keys: tuple[str, ...] = RECORD_KEY) -> DataFrame:
-    """One row per record: redelivered copies share the record's key.
-
-    Copies are identical, so any one of them may stand for the record.  In a
-    streaming query this keeps the keys seen so far in the state store, so
-    a copy arriving much later is still dropped.
+def distinct_records(records: DataFrame, columns: list[str] | None = None,
+                     keys: tuple[str, ...] = RECORD_KEY) -> DataFrame:
+    """One row per record, keeping ``columns`` (all when None).
+
+    Redelivered copies share the record's key and are identical rows.  A
+    batch input compares whole rows, which Spark does with a hash aggregate
+    that drops its partial step when it does not reduce; de-duplicating on
+    the key alone would keep ``first`` of each string column and force a
+    sort-based aggregate.  Only the needed columns enter the comparison, so
+    the scan reads no others.  A streaming input keeps the keys seen so far
+    in the state store, so a copy arriving much later is still dropped.
     """
-    return records.dropDuplicates(list(keys))
+    if columns is not None:
+        missing = [k for k in keys if k not in columns]
+        if missing:
+            raise ValueError(f"columns must include the record key {list(keys)}")
+    if records.isStreaming:
+        deduped = records.dropDuplicates(list(keys))
+        return deduped.select(*columns) if columns else deduped
+    selected = records.select(*columns) if columns else records
+    return selected.distinct()
 
 
 def map_values(records: DataFrame, fn) -> DataFrame:

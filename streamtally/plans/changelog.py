@@ -37,7 +37,7 @@ def format_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def changelog_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Current total per word."""
-    return cl.latest_per_word(cl.decode_changelog(_changelog(spark, folder)))
+    return cl.latest_per_word(cl.decode_changelog(_changelog(spark, folder), with_time=False))
 
 
 def changelog_order_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,8 +63,10 @@ def changelog_console(spark: SparkSession, folder: str, group_id: str = DEFAULT_
 
 def word_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Stored word totals (from the changelog) plus new counts from the text channel."""
-    target = cl.latest_per_word(cl.decode_changelog(_changelog(spark, folder)))
-    tokens = text.cleanse_records(text.distinct_records(read_table(spark, folder, "text_records")))
+    target = cl.latest_per_word(cl.decode_changelog(_changelog(spark, folder), with_time=False))
+    records = text.distinct_records(read_table(spark, folder, "text_records"),
+                                    ["partition_no", "offset_no", "record_key", "value"])
+    tokens = text.cleanse_records(records)
     return cl.merge_totals(target, counts.count_words(tokens))
 
 

@@ -17,8 +17,11 @@ from streamtally.sources import channels
 from streamtally.sources.tables import read_table
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return text.distinct_records(read_table(spark, folder, "text_records"))
+RECORD_COLUMNS = ["partition_no", "offset_no", "record_key", "value"]
+
+
+def _records(spark: SparkSession, folder: str, columns: list[str] = RECORD_COLUMNS) -> DataFrame:
+    return text.distinct_records(read_table(spark, folder, "text_records"), columns)
 
 
 def _tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +89,7 @@ def approx_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Words first seen per UTC day, and the vocabulary so far."""
-    records = _records(spark, folder)
+    records = _records(spark, folder, ["partition_no", "offset_no", "value", "produced_at"])
     tokens = text.explode_tokens(records, "value", ["produced_at"])
     return counts.vocabulary_growth(tokens, records)
 

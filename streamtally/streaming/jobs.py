@@ -113,7 +113,8 @@ def run_snapshot_upsert(changelog: DataFrame, target: VersionedTable, checkpoint
     nothing, and a replayed micro-batch finds its version already committed.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        decoded = cl.decode_changelog(batch).select("word", "count", "partition_no", "offset_no")
+        decoded = cl.decode_changelog(batch, with_time=False).select(
+            "word", "count", "partition_no", "offset_no")
         target.merge(decoded, _keep_latest, version=batch_id)
 
     query = (changelog.writeStream.option("checkpointLocation", checkpoint)

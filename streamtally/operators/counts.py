@@ -103,15 +103,12 @@ def heavy_hitters(tokens: DataFrame, report_share: float = 0.005,
     summaries = tokens.select("word").mapInPandas(
         _summarize_partition(capacity), "word string, weight long, is_total boolean")
     merged = summaries.groupBy("is_total", "word").agg(F.sum("weight").alias("weight"))
-    total = merged.where("is_total").agg(F.sum("weight").alias("n"))
-    half_error = F.col("n") / F.lit(2.0 * (capacity + 1))
-    cutoff = F.col("n") * F.lit((report_share + exclude_share) / 2.0)
-    # ``total`` is a single row, so broadcasting it is always safe.
+    n = merged.where("is_total").agg(F.sum("weight")).scalar()
+    half_error = n / F.lit(2.0 * (capacity + 1))
+    cutoff = n * F.lit((report_share + exclude_share) / 2.0)
     return (merged.where(~F.col("is_total"))
-            .crossJoin(F.broadcast(total))
-            .select("word", (F.col("weight") + half_error).alias("est_count"), cutoff.alias("cutoff"))
-            .where(F.col("est_count") >= F.col("cutoff"))
-            .select("word", "est_count"))
+            .select("word", (F.col("weight") + half_error).alias("est_count"))
+            .where(F.col("est_count") >= cutoff))
 
 
 # ---------------------------------------------------------------------------

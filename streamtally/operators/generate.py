@@ -5,7 +5,8 @@ Every table is a ``spark.range`` of ids with columns drawn by
 are the same for any partitioning and a recomputed partition reproduces its
 rows exactly.  Foreign keys are uniform over the closed range between a
 dimension's smallest and largest id, so ids in gaps of a dimension occur.
-The bounds are computed once as a one-row table and broadcast.
+The bounds are computed once, before drawing, as scalar subqueries (one
+aggregate per dimension) whose values are inlined into the projection.
 """
 
 from __future__ import annotations
@@ -44,6 +45,11 @@ def id_bounds(df: DataFrame, column: str, table_name: str) -> DataFrame:
     )
 
 
+def _bounds(df: DataFrame, column: str, table_name: str) -> tuple[F.Column, F.Column]:
+    bounds = id_bounds(df, column, table_name)
+    return bounds.select("min_id").scalar(), bounds.select("max_id").scalar()
+
+
 def gen_clients(spark: SparkSession, n: int) -> DataFrame:
     """Client ids 1 to n + 1 (the range is closed at both ends)."""
     return _ids(spark, 1, n + 1, "client_id")
@@ -58,28 +64,23 @@ def gen_commodities(spark: SparkSession, n: int, max_price: float, seed: int) ->
 
 def gen_points_of_sale(spark: SparkSession, countries: DataFrame, n: int, seed: int) -> DataFrame:
     """Shops 1 to n, each in a country id uniform over [min, max] country id."""
-    bounds = id_bounds(countries, "country_id", "countries").select("min_id", "max_id")
-    shops = _ids(spark, 1, n, "shop_id").crossJoin(F.broadcast(bounds))
-    country = draws.uniform_int(seed, "country_id", F.col("shop_id"), F.col("min_id"), F.col("max_id"))
-    return shops.select("shop_id", country.cast("int").alias("country_id"))
+    lo, hi = _bounds(countries, "country_id", "countries")
+    country = draws.uniform_int(seed, "country_id", F.col("shop_id"), lo, hi)
+    return _ids(spark, 1, n, "shop_id").select("shop_id", country.cast("int").alias("country_id"))
 
 
 def gen_purchases(spark: SparkSession, clients: DataFrame, commodities: DataFrame,
                   shops: DataFrame, n: int, max_quantity: int, seed: int) -> DataFrame:
     """Purchases 1 to n with independent uniform keys and quantity below max."""
-    bounds = (id_bounds(clients, "client_id", "clients")
-              .select(F.col("min_id").alias("c_lo"), F.col("max_id").alias("c_hi"))
-              .crossJoin(id_bounds(commodities, "commodity_id", "commodities")
-                         .select(F.col("min_id").alias("m_lo"), F.col("max_id").alias("m_hi")))
-              .crossJoin(id_bounds(shops, "shop_id", "points_of_sale")
-                         .select(F.col("min_id").alias("s_lo"), F.col("max_id").alias("s_hi"))))
-    rows = _ids(spark, 1, n, "purchase_id").crossJoin(F.broadcast(bounds))
+    c_lo, c_hi = _bounds(clients, "client_id", "clients")
+    m_lo, m_hi = _bounds(commodities, "commodity_id", "commodities")
+    s_lo, s_hi = _bounds(shops, "shop_id", "points_of_sale")
     pid = F.col("purchase_id")
-    return rows.select(
+    return _ids(spark, 1, n, "purchase_id").select(
         "purchase_id",
-        draws.uniform_int(seed, "client_id", pid, F.col("c_lo"), F.col("c_hi")).alias("client_id"),
-        draws.uniform_int(seed, "commodity_id", pid, F.col("m_lo"), F.col("m_hi")).alias("commodity_id"),
+        draws.uniform_int(seed, "client_id", pid, c_lo, c_hi).alias("client_id"),
+        draws.uniform_int(seed, "commodity_id", pid, m_lo, m_hi).alias("commodity_id"),
         draws.uniform_int(seed, "quantity", pid, F.lit(0), F.lit(max_quantity - 1)).cast("int")
         .alias("quantity"),
-        draws.uniform_int(seed, "pos_id", pid, F.col("s_lo"), F.col("s_hi")).alias("pos_id"),
+        draws.uniform_int(seed, "pos_id", pid, s_lo, s_hi).alias("pos_id"),
     )

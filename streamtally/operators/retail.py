@@ -10,9 +10,9 @@ Shape of every report:
    task before anything crosses the network;
 3. the much smaller aggregate is joined to the dimensions.  The join
    strategy is left to adaptive execution: a side measured small at run time
-   is broadcast, and oversized shuffle partitions are split.  Only tables
-   with a fixed size bound (the country file, one-row totals) are broadcast
-   explicitly.
+   is broadcast, and oversized shuffle partitions are split.  Only the
+   country file, whose size is fixed, is broadcast explicitly; totals enter
+   as scalar subqueries.
 """
 
 from __future__ import annotations
@@ -115,10 +115,9 @@ def quantity_histogram(purchases: DataFrame) -> DataFrame:
     """Purchases per quantity value (null included) and their share."""
     per_value = distinct_purchases(purchases).groupBy("quantity").agg(
         F.count(F.lit(1)).alias("purchases"))
-    total = per_value.agg(F.sum("purchases").alias("_total"))
-    # ``total`` is one row.
-    return per_value.crossJoin(F.broadcast(total)).select(
-        "quantity", "purchases", (F.col("purchases") / F.col("_total")).cast("double").alias("share"))
+    total = per_value.agg(F.sum("purchases")).scalar()
+    return per_value.select(
+        "quantity", "purchases", (F.col("purchases") / total).cast("double").alias("share"))
 
 
 HOT_KEY_COLUMNS = ("client_id", "commodity_id", "pos_id")
@@ -133,12 +132,10 @@ def hot_keys(purchases: DataFrame, min_share: float = 0.01,
         for c in columns])).alias("k")).select("k.*")
     per_key = stacked.where(F.col("key_value").isNotNull()).groupBy(
         "column_name", "key_value").agg(F.count(F.lit(1)).alias("purchases"))
-    total = distinct.agg(F.count(F.lit(1)).alias("_n"))
-    # ``total`` is one row.
-    return (per_key.crossJoin(F.broadcast(total))
-            .where(F.col("purchases") >= F.col("_n") * F.lit(min_share))
+    n = distinct.agg(F.count(F.lit(1))).scalar()
+    return (per_key.where(F.col("purchases") >= n * F.lit(min_share))
             .select("column_name", "key_value", "purchases",
-                    (F.col("purchases") / F.col("_n")).cast("double").alias("share")))
+                    (F.col("purchases") / n).cast("double").alias("share")))
 
 
 def approx_distinct_clients_by_country(purchases: DataFrame, shops: DataFrame,

@@ -24,9 +24,11 @@ DEFAULT_BLOCK_ROWS = 1 << 20
 _BLOCK = "_block"
 
 
-def _blocked(df: DataFrame, keys: list[str], order_col: str, block_rows: int,
-             distinct_on: list[str] | None) -> DataFrame:
-    with_block = df.withColumn(_BLOCK, F.floor(F.col(order_col) / F.lit(block_rows)))
+def _with_block(df: DataFrame, order_col: str, block_rows: int) -> DataFrame:
+    return df.withColumn(_BLOCK, F.floor(F.col(order_col) / F.lit(block_rows)))
+
+
+def _blocked(with_block: DataFrame, keys: list[str], distinct_on: list[str] | None) -> DataFrame:
     spread = with_block.repartition(*keys, _BLOCK)
     if distinct_on:
         # Copies are identical rows, so comparing whole rows removes them;
@@ -44,11 +46,14 @@ def with_prior_max(df: DataFrame, keys: list[str], order_col: str, value_col: st
     Null for the first row of a key.  With ``distinct_on`` (the columns that
     identify a row), identical copies are removed in the same shuffle.
     """
-    rows = _blocked(df, keys, order_col, block_rows, distinct_on)
+    with_block = _with_block(df, order_col, block_rows)
+    rows = _blocked(with_block, keys, distinct_on)
     inside = Window.partitionBy(*keys, _BLOCK).orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
     rows = rows.withColumn("_inside", F.max(value_col).over(inside))
-    per_block = rows.groupBy(*keys, _BLOCK).agg(F.max(value_col).alias("_block_max"))
+    # Copies do not change a maximum, so the summary is aggregated straight
+    # from the input: partial maxima inside each task, one row per block.
+    per_block = with_block.groupBy(*keys, _BLOCK).agg(F.max(value_col).alias("_block_max"))
     earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     before = per_block.select(*keys, _BLOCK, F.max("_block_max").over(earlier).alias("_before"))
     return (rows.join(before, [*keys, _BLOCK], "left")
@@ -63,10 +68,13 @@ def with_previous(df: DataFrame, keys: list[str], order_col: str, value_col: str
 
     Null for the first row of a key.  ``value_col`` must not be null.
     """
-    rows = _blocked(df, keys, order_col, block_rows, distinct_on)
+    with_block = _with_block(df, order_col, block_rows)
+    rows = _blocked(with_block, keys, distinct_on)
     inside = Window.partitionBy(*keys, _BLOCK).orderBy(order_col)
     rows = rows.withColumn("_inside", F.lag(value_col).over(inside))
-    per_block = rows.groupBy(*keys, _BLOCK).agg(
+    # Copies share their order value, so they do not change the last value
+    # of a block; the summary is aggregated straight from the input.
+    per_block = with_block.groupBy(*keys, _BLOCK).agg(
         F.max_by(value_col, order_col).alias("_block_last"))
     earlier = Window.partitionBy(*keys).orderBy(_BLOCK)
     before = per_block.select(*keys, _BLOCK, F.lag("_block_last").over(earlier).alias("_before"))

@@ -66,15 +66,19 @@ def write_csv(df: DataFrame, target: str) -> None:
 
 
 def _parse_field(field: F.Column, dtype: T.DataType) -> tuple[F.Column, F.Column]:
-    """Typed value of a text field and whether it parsed."""
+    """Typed value of a text field and whether it parsed.
+
+    An empty numeric field is a null, as the writer puts it; text fields
+    are taken as they are.
+    """
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         value = F.when(field.rlike(_INT_TEXT), field.try_cast(dtype))
-        return value, value.isNotNull()
-    if isinstance(dtype, T.DoubleType):
+    elif isinstance(dtype, T.DoubleType):
         value = F.when(field.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"),
                        field.try_cast("double"))
-        return value, value.isNotNull()
-    return field, F.lit(True)
+    else:
+        return field, F.lit(True)
+    return value, value.isNotNull() | (field == F.lit(""))
 
 
 def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -104,13 +108,31 @@ def read_retail_table(spark: SparkSession, folder: str, table: str) -> DataFrame
     return parse_csv_lines(lines, RETAIL_FILE_SCHEMAS[table])
 
 
+# The binary file source's own, fixed layout.
+BINARY_FILE = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Whole text files below ``path`` as (file_id, path, modified_at, length, body).
 
     ``file_id`` is a 64-bit hash of the path, stable across runs.  Bodies are
-    decoded as UTF-8.
+    decoded as UTF-8.  A listed file that cannot be read fails the job.
+    Spark's file scan skips zero-length files; they hold no tokens.
     """
-    raw = spark.read.format("binaryFile").load(path)
+    return _as_text_files(spark.read.format("binaryFile").load(path))
+
+
+def stream_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Text files arriving below ``path``, each read once, as a stream."""
+    return _as_text_files(spark.readStream.format("binaryFile").schema(BINARY_FILE).load(path))
+
+
+def _as_text_files(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.xxhash64("path").alias("file_id"),
         "path",

@@ -34,15 +34,34 @@ from streamtally.sources import channels
 from streamtally.sources.channels import VersionedTable, append_stream, run_until_idle
 
 
-def run_cleanser(records: DataFrame, token_channel: str, checkpoint: str) -> None:
+TAP_METRICS = ("records", "null_values", "tokens", "empty_tokens")
+
+
+def run_cleanser(records: DataFrame, token_channel: str, checkpoint: str) -> list[dict]:
     """Cleanse a stream of text records into the token channel.
 
     Redelivered copies of a record are dropped against the keys kept in the
-    state store, however late they arrive.
+    state store, however late they arrive.  The record and token stages are
+    tapped; returns, per micro-batch of this run, the batch id with the
+    distinct records, null values, tokens and empty tokens that passed.
     """
     use_rocksdb_state(records.sparkSession)
-    tokens = text.cleanse_records(text.distinct_records(records))
-    append_stream(tokens, token_channel, checkpoint, name=None)
+    distinct = text.distinct_records(records).observe(
+        "record_tap", F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("value").isNull()).alias("null_values"))
+    tokens = text.cleanse_records(distinct).observe(
+        "token_tap", F.count(F.lit(1)).alias("tokens"),
+        F.count_if(F.col("word") == F.lit("")).alias("empty_tokens"))
+    query = append_stream(tokens, token_channel, checkpoint)
+    return [_tap_metrics(progress) for progress in query.recentProgress
+            if progress.observedMetrics]
+
+
+def _tap_metrics(progress) -> dict:
+    seen = {"batch_id": progress.batchId}
+    for tap in progress.observedMetrics.values():
+        seen.update({name: tap[name] for name in TAP_METRICS if name in tap})
+    return seen
 
 
 def _publish_changes(changelog_root: str):

@@ -114,3 +114,15 @@ def test_cleanser_positions_and_null_values(spark):
     got = sorted((r.offset_no, r.token_no, r.word)
                  for r in channels.read_channel(spark, f"{run}/tokens", schemas.TOKENS).collect())
     assert got == [(0, 0, "a"), (0, 1, "b"), (0, 2, ""), (0, 3, "c"), (2, 0, "")]
+
+
+def test_cleanser_reports_stage_metrics_per_micro_batch(spark):
+    run = new_run_dir(spark, "test-tap")
+    channels.append_records(_records(spark, [(0, 0, "a -"), (0, 0, "a -"), (0, 1, None)]), f"{run}/in")
+    stream = channels.stream_channel(spark, f"{run}/in", schemas.TEXT_RECORDS)
+    metrics = jobs.run_cleanser(stream, f"{run}/tokens", f"{run}/ck")
+    assert metrics == [{"batch_id": 0, "records": 2, "null_values": 1, "tokens": 1, "empty_tokens": 0}]
+    channels.append_records(_records(spark, [(1, 0, "")]), f"{run}/in")
+    stream = channels.stream_channel(spark, f"{run}/in", schemas.TEXT_RECORDS)
+    metrics = jobs.run_cleanser(stream, f"{run}/tokens", f"{run}/ck")
+    assert metrics == [{"batch_id": 1, "records": 1, "null_values": 0, "tokens": 1, "empty_tokens": 1}]

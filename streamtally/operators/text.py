@@ -69,6 +69,19 @@ def explode_tokens(df: DataFrame, value_col: str, keep: list[str],
     return df.select(*keep, F.posexplode(tx.tokens(F.col(value_col))).alias(position, word))
 
 
+def explode_words(df: DataFrame, value_col: str, keep: list[str], word: str = "word") -> DataFrame:
+    """Cleanse and tokenize ``value_col`` when token positions are not needed.
+
+    The three splits run as three chained ``explode`` steps, which whole-stage
+    code generation compiles and which hold only one line's pieces at a time,
+    so a very large text never becomes one token array.  The tokens are the
+    same as ``explode_tokens`` gives.
+    """
+    lines = df.select(*keep, F.explode(tx.split_lines(tx.cleanse(F.col(value_col)))).alias("_l"))
+    tabs = lines.select(*keep, F.explode(tx.split_tabs(F.col("_l"))).alias("_t"))
+    return tabs.select(*keep, F.explode(tx.split_spaces(F.col("_t"))).alias(word))
+
+
 def cleanse_records(records: DataFrame) -> DataFrame:
     """Token records of the text channel: the cleanser's output."""
     return explode_tokens(records, "value", ["partition_no", "offset_no", "record_key"]).select(

@@ -65,8 +65,8 @@ def word_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Stored word totals (from the changelog) plus new counts from the text channel."""
     target = cl.latest_per_word(cl.decode_changelog(_changelog(spark, folder), with_time=False))
     records = text.distinct_records(read_table(spark, folder, "text_records"),
-                                    ["partition_no", "offset_no", "record_key", "value"])
-    tokens = text.cleanse_records(records)
+                                    ["partition_no", "offset_no", "value"])
+    tokens = text.explode_words(records, "value", [])
     return cl.merge_totals(target, counts.count_words(tokens))
 
 

@@ -28,6 +28,11 @@ def _tokens(spark: SparkSession, folder: str) -> DataFrame:
     return text.cleanse_records(_records(spark, folder))
 
 
+def _words(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleansed words of every record, without positions."""
+    return text.explode_words(_records(spark, folder, ["partition_no", "offset_no", "value"]), "value", [])
+
+
 def lowercase_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every record with its value lowercased."""
     return text.lowercase_values(_records(spark, folder))
@@ -72,25 +77,25 @@ def tap_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The k most frequent cleansed words on the channel."""
-    return counts.top_words(counts.count_words(_tokens(spark, folder)), k)
+    return counts.top_words(counts.count_words(_words(spark, folder)), k)
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
-    return counts.approx_distinct_words(_tokens(spark, folder))
+    return counts.approx_distinct_words(_words(spark, folder))
 
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
-    return counts.heavy_hitters(_tokens(spark, folder))
+    return counts.heavy_hitters(_words(spark, folder))
 
 
 def approx_word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return counts.sketch_word_counts(_tokens(spark, folder))
+    return counts.sketch_word_counts(_words(spark, folder))
 
 
 def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Words first seen per UTC day, and the vocabulary so far."""
     records = _records(spark, folder, ["partition_no", "offset_no", "value", "produced_at"])
-    tokens = text.explode_tokens(records, "value", ["produced_at"])
+    tokens = text.explode_words(records, "value", ["produced_at"])
     return counts.vocabulary_growth(tokens, records)
 
 
@@ -114,7 +119,7 @@ def late_record_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _RECORDS_SQL = "(SELECT DISTINCT * FROM text_records)"
-_TOKENS_SQL = f"""(SELECT partition_no, offset_no, record_key, produced_at, toks,
+TOKENS_SQL = f"""(SELECT partition_no, offset_no, record_key, produced_at, toks,
        unnest(toks) AS word, (generate_subscripts(toks, 1) - 1)::INT AS token_no
 FROM (SELECT *, {oracle.tokens_sql('value')} AS toks FROM {_RECORDS_SQL}))"""
 
@@ -136,22 +141,22 @@ SPLIT_LINES_SQL = _split_sql("chr(10)")
 SPLIT_TABS_SQL = _split_sql("chr(9)")
 SPLIT_SPACES_SQL = _split_sql("' '")
 REKEY_BY_VALUE_SQL = f"""
-SELECT partition_no, offset_no, token_no, word AS record_key, word FROM {_TOKENS_SQL}
+SELECT partition_no, offset_no, token_no, word AS record_key, word FROM {TOKENS_SQL}
 WHERE word IS NOT NULL
 """
 TAP_RECORDS_SQL = f"""
 SELECT 'records' AS metric, count(*)::BIGINT AS value FROM {_RECORDS_SQL}
 UNION ALL SELECT 'null_values', count(*) FILTER (WHERE value IS NULL) FROM {_RECORDS_SQL}
-UNION ALL SELECT 'tokens', count(*) FROM {_TOKENS_SQL}
-UNION ALL SELECT 'empty_tokens', count(*) FILTER (WHERE word = '') FROM {_TOKENS_SQL}
+UNION ALL SELECT 'tokens', count(*) FROM {TOKENS_SQL}
+UNION ALL SELECT 'empty_tokens', count(*) FILTER (WHERE word = '') FROM {TOKENS_SQL}
 """
 TOP_WORDS_SQL = f"""
 SELECT row_number() OVER (ORDER BY "count" DESC, word)::INT AS rank, word, "count"
-FROM (SELECT word, count(*)::BIGINT AS "count" FROM {_TOKENS_SQL} GROUP BY word)
+FROM (SELECT word, count(*)::BIGINT AS "count" FROM {TOKENS_SQL} GROUP BY word)
 ORDER BY "count" DESC, word LIMIT 100
 """
 VOCABULARY_GROWTH_SQL = f"""
-WITH first_seen AS (SELECT word, min(produced_at) AS first_at FROM {_TOKENS_SQL} GROUP BY word),
+WITH first_seen AS (SELECT word, min(produced_at) AS first_at FROM {TOKENS_SQL} GROUP BY word),
 new_words AS (SELECT (first_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS n FROM first_seen GROUP BY 1),
 days AS (SELECT DISTINCT (produced_at AT TIME ZONE 'UTC')::DATE AS day FROM text_records)
 SELECT d.day, coalesce(n, 0)::BIGINT AS new_words,

@@ -28,12 +28,12 @@ def cleanse_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Exact count of every cleansed token over the corpus."""
-    return counts.count_words(text.cleanse_documents(_documents(spark, folder)))
+    return counts.count_words(text.explode_words(_documents(spark, folder), "text", []))
 
 
 def document_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each cleansed word within each document."""
-    return counts.count_terms_per_document(text.cleanse_documents(_documents(spark, folder)))
+    return counts.count_terms_per_document(text.explode_words(_documents(spark, folder), "text", ["doc_id"]))
 
 
 def record_encode(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,7 +77,7 @@ def source_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Cleansed word counts over what both producers send."""
     file_values = file_records(_files(spark, folder)).select("value")
     line_values = sessions.lines_to_send(read_table(spark, folder, "console_lines")).select("value")
-    tokens = text.explode_tokens(file_values.unionByName(line_values), "value", [])
+    tokens = text.explode_words(file_values.unionByName(line_values), "value", [])
     return counts.count_words(tokens)
 
 

@@ -117,7 +117,7 @@ def changelog_source(spark: SparkSession, folder: str,
     return result
 
 
-_TOKENS_SQL = channel_sql._TOKENS_SQL
+_TOKENS_SQL = channel_sql.TOKENS_SQL
 STREAM_SOURCE_SQL = "SELECT DISTINCT * FROM text_records"
 STREAM_SINK_SQL = f"SELECT session_id, seq, NULL::VARCHAR AS record_key, value FROM ({producer_sql.INGEST_LINES_SQL})"
 TEXT_CLEANSER_SQL = f"SELECT partition_no, offset_no, token_no, record_key, word FROM {_TOKENS_SQL}"

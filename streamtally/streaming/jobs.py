@@ -90,7 +90,8 @@ def run_counter(tokens: DataFrame, changelog_root: str, checkpoint: str) -> None
 def run_record_counter(records: DataFrame, changelog_root: str, checkpoint: str) -> None:
     """De-duplicate, cleanse and count text records in one streaming job."""
     use_rocksdb_state(records.sparkSession)
-    run_counter(text.cleanse_records(text.distinct_records(records)), changelog_root, checkpoint)
+    words = text.explode_words(text.distinct_records(records), "value", [])
+    run_counter(words, changelog_root, checkpoint)
 
 
 def read_changelog(spark: SparkSession, changelog_root: str) -> DataFrame:

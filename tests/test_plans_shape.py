@@ -35,7 +35,7 @@ def test_word_count_shuffles_partial_counts_once(spark, sf_small, capsys):
 def test_record_dedup_is_a_hash_aggregate_over_needed_columns(spark, sf_small, capsys):
     plan = plan_of(channel.top_words(spark, sf_small), capsys)
     assert "SortAggregate" not in plan
-    assert "ReadSchema: struct<partition_no:int,offset_no:bigint,record_key:string,value:string>" in plan
+    assert "ReadSchema: struct<partition_no:int,offset_no:bigint,value:string>" in plan
 
 
 def test_blocked_window_partitions_by_key_and_block(spark, capsys):

@@ -88,3 +88,14 @@ def test_decode_rejects_wrong_length(spark):
     df = spark.createDataFrame([(bytes([1, 2, 3]),)], "b binary")
     with pytest.raises(Exception, match="8 bytes"):
         df.select(codec.decode_long(F.col("b"))).collect()
+
+
+@settings(max_examples=15, deadline=None)
+@given(TEXTS)
+def test_chained_explodes_give_the_same_words(spark, texts):
+    from streamtally.operators import text as ops
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(len(texts), None)],
+                               "id int, v string")
+    chained = sorted((r.id, r.word) for r in ops.explode_words(df, "v", ["id"]).collect())
+    positioned = sorted((r.id, r.word) for r in ops.explode_tokens(df, "v", ["id"]).collect())
+    assert chained == positioned

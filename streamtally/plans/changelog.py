@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtally.operators import changelog as cl
 from streamtally.operators import counts, text
-from streamtally.plans import oracle
+from streamtally.plans import duckdb_sql
 from streamtally.session import new_run_dir
 from streamtally.sources import channels
 from streamtally.sources.tables import read_table
@@ -71,7 +71,7 @@ def word_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _DECODED_SQL = f"""(SELECT partition_no, offset_no, decode(key) AS word,
-        {oracle.decode_long_sql('value')} AS "count", produced_at
+        {duckdb_sql.decode_long_sql('value')} AS "count", produced_at
 FROM (SELECT DISTINCT * FROM count_changelog))"""
 
 RECORD_DECODE_SQL = f"SELECT * FROM {_DECODED_SQL}"
@@ -111,7 +111,7 @@ WHERE d.offset_no >= coalesce(p.committed_offset, 0)
 """
 _SNAPSHOT_COUNTS_SQL = f"(SELECT word, \"count\" FROM ({CHANGELOG_SNAPSHOT_SQL}))"
 _CHANNEL_COUNTS_SQL = f"""(SELECT word, count(*) AS "count" FROM (
-  SELECT unnest({oracle.tokens_sql('value')}) AS word FROM (SELECT DISTINCT * FROM text_records))
+  SELECT unnest({duckdb_sql.tokens_sql('value')}) AS word FROM (SELECT DISTINCT * FROM text_records))
   GROUP BY word)"""
 WORD_TOTALS_MERGE_SQL = f"""
 SELECT coalesce(t.word, s.word) AS word, (coalesce(t."count", 0) + coalesce(s."count", 0))::BIGINT AS "count"

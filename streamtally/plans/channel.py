@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import counts, ordering, text
-from streamtally.plans import oracle
+from streamtally.plans import duckdb_sql
 from streamtally.session import new_run_dir
 from streamtally.sources import channels
 from streamtally.sources.tables import read_table
@@ -121,21 +121,21 @@ def late_record_audit(spark: SparkSession, folder: str) -> DataFrame:
 _RECORDS_SQL = "(SELECT DISTINCT * FROM text_records)"
 TOKENS_SQL = f"""(SELECT partition_no, offset_no, record_key, produced_at, toks,
        unnest(toks) AS word, (generate_subscripts(toks, 1) - 1)::INT AS token_no
-FROM (SELECT *, {oracle.tokens_sql('value')} AS toks FROM {_RECORDS_SQL}))"""
+FROM (SELECT *, {duckdb_sql.tokens_sql('value')} AS toks FROM {_RECORDS_SQL}))"""
 
 
 def _split_sql(delimiter: str) -> str:
     return f"""
 SELECT partition_no, offset_no, (generate_subscripts(p, 1) - 1)::INT AS piece_no, record_key,
        unnest(p) AS value
-FROM (SELECT *, {oracle.java_split_sql('value', delimiter)} AS p FROM {_RECORDS_SQL}
+FROM (SELECT *, {duckdb_sql.java_split_sql('value', delimiter)} AS p FROM {_RECORDS_SQL}
       WHERE value IS NOT NULL)
 """
 
 
 LOWERCASE_TEXT_SQL = f"SELECT partition_no, offset_no, record_key, lower(value) AS value FROM {_RECORDS_SQL}"
 STRIP_PUNCTUATION_SQL = (
-    f"SELECT partition_no, offset_no, record_key, translate(value, {oracle.PUNCTUATION_SQL}, '') AS value "
+    f"SELECT partition_no, offset_no, record_key, translate(value, {duckdb_sql.PUNCTUATION_SQL}, '') AS value "
     f"FROM {_RECORDS_SQL}")
 SPLIT_LINES_SQL = _split_sql("chr(10)")
 SPLIT_TABS_SQL = _split_sql("chr(9)")

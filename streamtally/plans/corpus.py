@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions import codec
 from streamtally.operators import counts, text
-from streamtally.plans import oracle
+from streamtally.plans import duckdb_sql
 from streamtally.session import spread
 from streamtally.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def record_encode(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-_DOC_TOKENS = oracle.tokens_sql("text")
+_DOC_TOKENS = duckdb_sql.tokens_sql("text")
 
 WORD_COUNT_SQL = f"""
 SELECT word, count(*)::BIGINT AS "count"

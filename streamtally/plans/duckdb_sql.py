@@ -1,7 +1,7 @@
-"""Building blocks for the DuckDB reference queries kept beside each job.
+"""Building blocks for the DuckDB statements kept beside each job.
 
-The reference queries restate what a job returns in plain SQL over the same
-tables; tests run them in DuckDB and compare.  These helpers spell out the
+Each statement restates what a job returns in plain SQL over the same
+tables; tests run it in DuckDB and compare.  These helpers spell out the
 tokenizer once in DuckDB's dialect.
 """
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions import text as tx
 from streamtally.operators import counts, sessions, text
-from streamtally.plans import oracle
+from streamtally.plans import duckdb_sql
 from streamtally.schemas import LINE_RECORDS
 from streamtally.session import new_run_dir, spread
 from streamtally.sources import channels
@@ -83,9 +83,9 @@ def source_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 _FILE_TOKENS_SQL = f"""(SELECT file_id, toks FROM (
   SELECT file_id, CASE WHEN s = '' THEN []::VARCHAR[]
-                       ELSE regexp_split_to_array(s, {oracle.JAVA_WHITESPACE_SQL}) END AS toks
-  FROM (SELECT file_id, regexp_replace(body, '^' || {oracle.JAVA_WHITESPACE_SQL} || '|'
-                                              || {oracle.JAVA_WHITESPACE_SQL} || '$', '', 'g') AS s
+                       ELSE regexp_split_to_array(s, {duckdb_sql.JAVA_WHITESPACE_SQL}) END AS toks
+  FROM (SELECT file_id, regexp_replace(body, '^' || {duckdb_sql.JAVA_WHITESPACE_SQL} || '|'
+                                              || {duckdb_sql.JAVA_WHITESPACE_SQL} || '$', '', 'g') AS s
         FROM text_files)))"""
 SCAN_FILE_TOKENS_SQL = f"""
 SELECT file_id, (generate_subscripts(toks, 1) - 1)::BIGINT AS token_no, NULL::VARCHAR AS record_key,
@@ -116,7 +116,7 @@ FROM text_files WHERE body <> '' GROUP BY body HAVING count(*) >= 2
 """
 SOURCE_WORD_COUNT_SQL = f"""
 SELECT word, count(*)::BIGINT AS "count" FROM (
-  SELECT unnest({oracle.tokens_sql('v')}) AS word FROM (
+  SELECT unnest({duckdb_sql.tokens_sql('v')}) AS word FROM (
     SELECT unnest(toks) AS v FROM {_FILE_TOKENS_SQL}
     UNION ALL SELECT line FROM {_MARKED_LINES_SQL} WHERE sent))
 GROUP BY word

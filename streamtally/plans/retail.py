@@ -249,7 +249,7 @@ def gen_purchases(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) ->
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# What each job returns, as DuckDB statements
 
 _JAVA_TRIM_SQL = "regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
 
@@ -338,7 +338,7 @@ GROUP BY column_name, key_value HAVING count(*) >= 0.01 * any_value(n.n)
 """
 
 
-def _reference_sql(name: str, facts: str, key: str, dim: str, dim_key: str) -> str:
+def _dangling_sql(name: str, facts: str, key: str, dim: str, dim_key: str) -> str:
     return f"""
 SELECT '{name}' AS reference, count(*)::BIGINT AS checked_rows,
        count(*) FILTER (WHERE f.{key} IS NULL)::BIGINT AS null_rows,
@@ -349,10 +349,10 @@ FROM {facts} f LEFT JOIN (SELECT DISTINCT {dim_key} AS k FROM {dim}) d ON d.k =
 
 
 DANGLING_REFERENCE_REPORT_SQL = " UNION ALL ".join([
-    _reference_sql("client", _P, "client_id", "client_ids", "client_id"),
-    _reference_sql("commodity", _P, "commodity_id", "commodities", "commodity_id"),
-    _reference_sql("shop", _P, "pos_id", "points_of_sale", "shop_id"),
-    _reference_sql("country", "points_of_sale", "country_id", VALID_COUNTRIES_SQL, "country_id"),
+    _dangling_sql("client", _P, "client_id", "client_ids", "client_id"),
+    _dangling_sql("commodity", _P, "commodity_id", "commodities", "commodity_id"),
+    _dangling_sql("shop", _P, "pos_id", "points_of_sale", "shop_id"),
+    _dangling_sql("country", "points_of_sale", "country_id", VALID_COUNTRIES_SQL, "country_id"),
 ])
 PURCHASE_DEDUP_SQL = f"SELECT * FROM {_P}"
 

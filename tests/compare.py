@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference query."""
+"""Comparing a Spark result with a DuckDB statement over the same tables."""
 
 from __future__ import annotations
 

@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtally.operators import counts
-from streamtally.plans import channel, oracle, retail
+from streamtally.plans import channel, duckdb_sql, retail
 from tests.compare import duck_connection
 
 _EXACT_WORDS = f"""
 SELECT word, count(*) AS n FROM (
-  SELECT unnest({oracle.tokens_sql('value')}) AS word FROM (SELECT DISTINCT * FROM text_records))
+  SELECT unnest({duckdb_sql.tokens_sql('value')}) AS word FROM (SELECT DISTINCT * FROM text_records))
 GROUP BY word
 """
 

@@ -166,35 +166,46 @@ def approx_amount_quantiles(purchases: DataFrame, commodities: DataFrame,
         F.col("amount").cast("double"))
 
 
-def reference_check(facts: DataFrame, key: str, dimension_keys: DataFrame, name: str) -> DataFrame:
-    """Null and dangling references from ``facts.key`` into a key set.
+REFERENCES = ("client", "commodity", "shop", "country")
 
-    Facts are first counted per key value, so the join sees each distinct
-    key once however many facts share it.
-    """
-    per_key = facts.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    known = dimension_keys.select(F.col(dimension_keys.columns[0]).alias("k")).distinct().withColumn(
-        "_hit", F.lit(True))
-    joined = per_key.join(known, "k", "left")
-    dangling = F.col("k").isNotNull() & F.col("_hit").isNull()
-    return joined.agg(
-        F.lit(name).alias("reference"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("checked_rows"),
-        F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_rows"),
-        F.coalesce(F.sum(F.when(dangling, F.col("n"))), F.lit(0)).cast("long").alias("dangling_rows"),
-        F.count_if(dangling).cast("long").alias("distinct_dangling_keys"),
-    )
+
+def _keyed(df: DataFrame, reference: str, key: str) -> F.Column:
+    return F.struct(F.lit(reference).alias("reference"), F.col(key).cast("long").alias("k"))
 
 
 def dangling_references(purchases: DataFrame, clients: DataFrame, commodities: DataFrame,
                         shops: DataFrame, countries: DataFrame) -> DataFrame:
-    distinct = distinct_purchases(purchases)
-    return (reference_check(distinct, "client_id", clients.select("client_id"), "client")
-            .unionByName(reference_check(distinct, "commodity_id",
-                                         commodities.select("commodity_id"), "commodity"))
-            .unionByName(reference_check(distinct, "pos_id", shops.select("shop_id"), "shop"))
-            .unionByName(reference_check(shops, "country_id", countries.select("country_id"),
-                                         "country")))
+    """Null and dangling foreign keys of purchases (and of shops' countries).
+
+    The three purchase keys are stacked as (reference, key) pairs, so the
+    purchases are read and de-duplicated once.  Facts are then counted per
+    key value, and the join with the known keys sees each distinct key once,
+    however many facts share it.
+    """
+    stacked = distinct_purchases(purchases).select(F.explode(F.array(
+        _keyed(purchases, "client", "client_id"),
+        _keyed(purchases, "commodity", "commodity_id"),
+        _keyed(purchases, "shop", "pos_id"))).alias("r")).select("r.*")
+    facts = stacked.unionByName(shops.select(_keyed(shops, "country", "country_id").alias("r")).select("r.*"))
+    per_key = facts.groupBy("reference", "k").agg(F.count(F.lit(1)).alias("n"))
+    known = (clients.select(_keyed(clients, "client", "client_id").alias("r"))
+             .unionByName(commodities.select(_keyed(commodities, "commodity", "commodity_id").alias("r")))
+             .unionByName(shops.select(_keyed(shops, "shop", "shop_id").alias("r")))
+             .unionByName(countries.select(_keyed(countries, "country", "country_id").alias("r")))
+             .select("r.*").where(F.col("k").isNotNull()).distinct().withColumn("_hit", F.lit(True)))
+    joined = per_key.join(known, ["reference", "k"], "left")
+    dangling = F.col("k").isNotNull() & F.col("_hit").isNull()
+    found = joined.groupBy("reference").agg(
+        F.sum("n").alias("checked_rows"),
+        F.sum(F.when(F.col("k").isNull(), F.col("n"))).alias("null_rows"),
+        F.sum(F.when(dangling, F.col("n"))).alias("dangling_rows"),
+        F.count_if(dangling).alias("distinct_dangling_keys"),
+    )
+    # Every reference gets a row, with zeros when it has no facts at all.
+    names = purchases.sparkSession.createDataFrame([(r,) for r in REFERENCES], "reference string")
+    return names.join(found, "reference", "left").select(
+        "reference", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                       for c in ("checked_rows", "null_rows", "dangling_rows", "distinct_dangling_keys")])
 
 
 def country_name_collisions(countries: DataFrame) -> DataFrame:

@@ -93,3 +93,16 @@ def test_merging_an_empty_source_changes_nothing(spark):
 def test_decoded_words_keep_their_case(spark):
     decoded = cl.decode_changelog(_wire(spark, [(0, 0, "FEN", 1), (0, 1, "fen", 7)]))
     assert sorted((r.word, r["count"]) for r in decoded.collect()) == [("FEN", 1), ("fen", 7)]
+
+
+def test_dangling_report_has_every_reference_even_without_facts(spark):
+    from streamtally.operators import retail as ops
+    purchases = spark.createDataFrame([], schemas.RETAIL_FILE_SCHEMAS["purchases"])
+    clients = spark.createDataFrame([(1,)], "client_id bigint")
+    commodities = spark.createDataFrame([(1, 1.0)], "commodity_id bigint, price double")
+    shops = spark.createDataFrame([(1, 7), (2, None)], "shop_id bigint, country_id int")
+    countries = _countries(spark, [7, 7])
+    got = {r.reference: tuple(r)[1:] for r in
+           ops.dangling_references(purchases, clients, commodities, shops, countries).collect()}
+    assert got == {"client": (0, 0, 0, 0), "commodity": (0, 0, 0, 0), "shop": (0, 0, 0, 0),
+                   "country": (2, 1, 0, 0)}

@@ -14,6 +14,9 @@ Two further layouts support replay-safe publishing:
 * ``VersionedTable`` keeps numbered, committed versions of a table for
   merges (upserts) that rewrite it; readers always see the newest
   committed version.
+
+Nothing here deletes or overwrites files: a failed attempt leaves at most an
+uncommitted folder, which readers ignore and later attempts do not reuse.
 """
 
 from __future__ import annotations
@@ -106,23 +109,29 @@ def batch_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
 def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
     """Write one micro-batch to its own folder unless it is already committed.
 
-    Returns False when the batch was skipped as a replay.  An uncommitted
-    folder left by a failed attempt is overwritten.
+    Returns False when the batch was skipped as a replay.  A failed attempt
+    leaves no data files behind (its task output is discarded), so the
+    folder is simply written into; data files without a commit marker mean
+    an interrupted commit, which is reported rather than guessed at.
     """
     spark = df.sparkSession
+    folder = f"{root}/batch_id={batch_id}"
     if batch_committed(spark, root, batch_id):
         return False
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+    if fs.has_data_files(spark, folder):
+        raise RuntimeError(f"{folder} holds data files but no commit marker; inspect it")
+    df.write.mode("append").parquet(folder)
     return True
 
 
 class VersionedTable:
     """A table rewritten by merges, kept as numbered committed versions.
 
-    Each merge writes ``v=<n>`` in full and commits it with a marker; a
-    failed write leaves no marker and is ignored by readers.  Versions may
-    be tagged with the micro-batch that produced them, which makes replays
-    detectable.
+    Each merge writes the whole table as a new folder ``v=<n>``, numbered
+    past every existing folder, committed or not.  A failed write leaves no
+    commit marker and is ignored by readers.  A merge may carry the id of
+    the micro-batch that produced it; the id is recorded next to the
+    committed version, so a replayed micro-batch is recognised and skipped.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
@@ -130,17 +139,26 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _versions(self) -> list[int]:
-        found = []
-        for name in fs.list_children(self.spark, self.path):
-            if name.startswith("v=") and fs.exists(
-                    self.spark, f"{self.path}/{name}/{COMMIT_MARKER}"):
-                found.append(int(name[2:]))
-        return sorted(found)
+    def _folders(self) -> list[int]:
+        return sorted(int(name[2:]) for name in fs.list_children(self.spark, self.path)
+                      if name.startswith("v=") and name[2:].isdigit())
+
+    def _committed(self) -> list[int]:
+        return [v for v in self._folders()
+                if fs.exists(self.spark, f"{self.path}/v={v}/{COMMIT_MARKER}")]
 
     def latest_version(self) -> int | None:
-        versions = self._versions()
-        return versions[-1] if versions else None
+        committed = self._committed()
+        return committed[-1] if committed else None
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether ``batch_id`` produced the newest committed version.
+
+        Micro-batches run in order and only the last one can be replayed, so
+        the newest version is the only one to look at.
+        """
+        version = self.latest_version()
+        return version is not None and fs.exists(self.spark, f"{self.path}/v={version}/_batch_{batch_id}")
 
     def read(self) -> DataFrame:
         version = self.latest_version()
@@ -148,22 +166,19 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={version}")
 
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.path}/v={version}")
-
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame],
-              version: int | None = None) -> bool:
+              batch_id: int | None = None) -> bool:
         """Write ``combine(current, incoming)`` as the next version.
 
-        With an explicit ``version`` (a micro-batch id) a version already
-        committed is not written again.  Returns whether a version was written.
+        Returns False, writing nothing, when ``batch_id`` was merged before.
         """
-        latest = self.latest_version()
-        if version is None:
-            version = 0 if latest is None else latest + 1
-        elif latest is not None and version <= latest:
+        if batch_id is not None and self.has_batch(batch_id):
             return False
-        current = self.read()
-        self.commit(combine(current, incoming), version)
+        folders = self._folders()
+        version = folders[-1] + 1 if folders else 0
+        merged = combine(self.read(), incoming)
+        merged.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(
+            f"{self.path}/v={version}")
+        if batch_id is not None:
+            fs.write_marker(self.spark, f"{self.path}/v={version}/_batch_{batch_id}")
         return True

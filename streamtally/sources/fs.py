@@ -30,6 +30,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, replacing any earlier one."""
+    """Create an empty marker file (an existing one is left as it is)."""
     fs, hpath = _fs_path(spark, path)
-    fs.create(hpath, True).close()
+    if not fs.exists(hpath):
+        fs.create(hpath, False).close()
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds files other than hidden ones (``_x``, ``.x``)."""
+    return any(not name.startswith(("_", ".")) for name in list_children(spark, path))

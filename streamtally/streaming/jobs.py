@@ -130,12 +130,12 @@ def run_snapshot_upsert(changelog: DataFrame, target: VersionedTable, checkpoint
 
     The record with the largest (partition, offset) wins per word, whatever
     order batches arrive in; a copy of a record merged before changes
-    nothing, and a replayed micro-batch finds its version already committed.
+    nothing, and a replayed micro-batch is recognised by its recorded id.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         decoded = cl.decode_changelog(batch, with_time=False).select(
             "word", "count", "partition_no", "offset_no")
-        target.merge(decoded, _keep_latest, version=batch_id)
+        target.merge(decoded, _keep_latest, batch_id=batch_id)
 
     query = (changelog.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(merge).trigger(availableNow=True).start())

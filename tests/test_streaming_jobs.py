@@ -93,7 +93,8 @@ def test_snapshot_upsert_keeps_latest_and_ignores_replays(spark):
                              target, f"{run}/ck")
     assert [(r.word, r["count"], r.offset_no) for r in target.read().collect()] == [("a", 3, 5)]
     replay = spark.createDataFrame([("a", 100, 0, 9)], schema)
-    assert not target.merge(replay, lambda cur, inc: inc, version=target.latest_version())
+    assert not target.merge(replay, lambda cur, inc: inc, batch_id=1)
+    assert [(r.word, r["count"]) for r in target.read().collect()] == [("a", 3)]
 
 
 def test_channel_append_stream_is_exactly_once_across_restarts(spark):

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from streamtally.functions import codec
 from streamtally.sources import fs
 
 COMMIT_MARKER = "_SUCCESS"
@@ -67,13 +68,38 @@ def kafka_text_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -
     return raw.select(
         F.col("partition").alias("partition_no"),
         F.col("offset").alias("offset_no"),
-        F.decode("key", "UTF-8").alias("record_key"),
-        F.decode("value", "UTF-8").alias("value"),
+        codec.decode_utf8(F.col("key")).alias("record_key"),
+        codec.decode_utf8(F.col("value")).alias("value"),
         F.lit("kafka").alias("producer"),
         F.col("timestamp").alias("produced_at"),
     )
 
 
+def kafka_records(df: DataFrame, key: str | None, value: str, long_value: bool = False) -> DataFrame:
+    """Project rows to Kafka's ``key, value`` binary layout.
+
+    Strings are written as UTF-8; with ``long_value`` the value is a bigint
+    written as 8 big-endian bytes (the count changelog's wire form).
+    """
+    key_col = codec.encode_utf8(F.col(key)) if key else F.lit(None).cast("binary")
+    value_col = codec.encode_long(F.col(value)) if long_value else codec.encode_utf8(F.col(value))
+    return df.select(key_col.alias("key"), value_col.alias("value"))
+
+
+def kafka_append_stream(stream: DataFrame, bootstrap_servers: str, topic: str,
+                        checkpoint: str) -> StreamingQuery:
+    """Append a stream already in ``key, value`` form to a Kafka topic.
+
+    Needs the Kafka connector on the classpath.  Delivery is at least once;
+    readers de-duplicate on (partition, offset) as they do for file channels.
+    """
+    return (stream.writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("topic", topic)
+            .option("checkpointLocation", checkpoint)
+            .start())
+
+
 def run_until_idle(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
     """Wait for an ``availableNow`` query to drain its input and stop."""
     finished = query.awaitTermination(timeout_s)

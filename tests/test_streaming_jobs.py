@@ -127,3 +127,13 @@ def test_cleanser_reports_stage_metrics_per_micro_batch(spark):
     stream = channels.stream_channel(spark, f"{run}/in", schemas.TEXT_RECORDS)
     metrics = jobs.run_cleanser(stream, f"{run}/tokens", f"{run}/ck")
     assert metrics == [{"batch_id": 1, "records": 1, "null_values": 0, "tokens": 1, "empty_tokens": 1}]
+
+
+def test_kafka_records_use_the_wire_form(spark):
+    counts = spark.createDataFrame([("żółw", 3), ("", -1)], "word string, count bigint")
+    rows = {bytes(r.key): bytes(r.value) for r in
+            channels.kafka_records(counts, "word", "count", long_value=True).collect()}
+    assert rows == {"żółw".encode(): (3).to_bytes(8, "big"), b"": (-1).to_bytes(8, "big", signed=True)}
+    lines = spark.createDataFrame([("a b",)], "value string")
+    row = channels.kafka_records(lines, None, "value").first()
+    assert row.key is None and bytes(row.value) == b"a b"

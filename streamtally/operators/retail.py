@@ -169,7 +169,7 @@ def approx_amount_quantiles(purchases: DataFrame, commodities: DataFrame,
 REFERENCES = ("client", "commodity", "shop", "country")
 
 
-def _keyed(df: DataFrame, reference: str, key: str) -> F.Column:
+def _keyed(reference: str, key: str) -> F.Column:
     return F.struct(F.lit(reference).alias("reference"), F.col(key).cast("long").alias("k"))
 
 
@@ -183,15 +183,15 @@ def dangling_references(purchases: DataFrame, clients: DataFrame, commodities: D
     however many facts share it.
     """
     stacked = distinct_purchases(purchases).select(F.explode(F.array(
-        _keyed(purchases, "client", "client_id"),
-        _keyed(purchases, "commodity", "commodity_id"),
-        _keyed(purchases, "shop", "pos_id"))).alias("r")).select("r.*")
-    facts = stacked.unionByName(shops.select(_keyed(shops, "country", "country_id").alias("r")).select("r.*"))
+        _keyed("client", "client_id"),
+        _keyed("commodity", "commodity_id"),
+        _keyed("shop", "pos_id"))).alias("r")).select("r.*")
+    facts = stacked.unionByName(shops.select(_keyed("country", "country_id").alias("r")).select("r.*"))
     per_key = facts.groupBy("reference", "k").agg(F.count(F.lit(1)).alias("n"))
-    known = (clients.select(_keyed(clients, "client", "client_id").alias("r"))
-             .unionByName(commodities.select(_keyed(commodities, "commodity", "commodity_id").alias("r")))
-             .unionByName(shops.select(_keyed(shops, "shop", "shop_id").alias("r")))
-             .unionByName(countries.select(_keyed(countries, "country", "country_id").alias("r")))
+    known = (clients.select(_keyed("client", "client_id").alias("r"))
+             .unionByName(commodities.select(_keyed("commodity", "commodity_id").alias("r")))
+             .unionByName(shops.select(_keyed("shop", "shop_id").alias("r")))
+             .unionByName(countries.select(_keyed("country", "country_id").alias("r")))
              .select("r.*").where(F.col("k").isNotNull()).distinct().withColumn("_hit", F.lit(True)))
     joined = per_key.join(known, ["reference", "k"], "left")
     dangling = F.col("k").isNotNull() & F.col("_hit").isNull()

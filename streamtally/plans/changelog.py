@@ -46,6 +46,7 @@ def changelog_order_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, partition end and lag of each group on each committed partition."""
     return cl.consumer_lag(read_table(spark, folder, "consumer_commits"), _changelog(spark, folder))
 
 

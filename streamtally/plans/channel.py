@@ -44,14 +44,17 @@ def strip_punctuation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per line-feed-separated piece of every value."""
     return text.split_values(_records(spark, folder), "\n")
 
 
 def split_tabs(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per tab-separated piece of every value."""
     return text.split_values(_records(spark, folder), "\t")
 
 
 def split_spaces(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per piece between single spaces of every value."""
     return text.split_values(_records(spark, folder), " ")
 
 
@@ -81,14 +84,17 @@ def top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and a fixed-memory estimate of distinct words."""
     return counts.approx_distinct_words(_words(spark, folder))
 
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Words holding at least 0.5% of all tokens, with estimated counts."""
     return counts.heavy_hitters(_words(spark, folder))
 
 
 def approx_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count-min estimates for every word, never below the true count."""
     return counts.sketch_word_counts(_words(spark, folder))
 
 

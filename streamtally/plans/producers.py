@@ -25,6 +25,7 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_records(files: DataFrame) -> DataFrame:
+    """Keyless token records of the file producer."""
     return text.file_tokens(files)
 
 
@@ -43,6 +44,7 @@ def ingest_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def console_session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines received and sent, sentinel position and typing times per session."""
     return sessions.session_summary(read_table(spark, folder, "console_lines"))
 
 

@@ -39,6 +39,7 @@ def scan_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Names held by two or more country ids."""
     return retail.country_name_collisions(countries(spark, folder))
 
 
@@ -64,48 +65,58 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def client_spend_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases, units and spend per client."""
     return retail.client_spend_totals(_t(spark, folder, "purchases"), _t(spark, folder, "commodities"))
 
 
 def top_clients_by_spend(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k clients who spent the most, ranked."""
     return retail.top_clients_by_spend(_t(spark, folder, "purchases"),
                                        _t(spark, folder, "commodities"), k)
 
 
 def commodity_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases, units and revenue per catalogue commodity."""
     return retail.commodity_sales_totals(_t(spark, folder, "purchases"),
                                          _t(spark, folder, "commodities"))
 
 
 def shop_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases, units and revenue per point of sale."""
     return retail.shop_sales_totals(_t(spark, folder, "purchases"), _t(spark, folder, "commodities"),
                                     _t(spark, folder, "points_of_sale"))
 
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases, units and revenue per country of the selling shop."""
     return retail.revenue_by_country(_t(spark, folder, "purchases"), _t(spark, folder, "commodities"),
                                      _t(spark, folder, "points_of_sale"), countries(spark, folder))
 
 
 def quantity_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases per quantity value and their share."""
     return retail.quantity_histogram(_t(spark, folder, "purchases"))
 
 
 def hot_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Foreign-key values holding at least 1% of all purchases."""
     return retail.hot_keys(_t(spark, folder, "purchases"))
 
 
 def approx_distinct_clients_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact purchases and estimated distinct clients per country."""
     return retail.approx_distinct_clients_by_country(_t(spark, folder, "purchases"),
                                                      _t(spark, folder, "points_of_sale"))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of purchase amounts."""
     return retail.approx_amount_quantiles(_t(spark, folder, "purchases"),
                                           _t(spark, folder, "commodities"))
 
 
 def dangling_reference_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and dangling foreign keys per reference."""
     return retail.dangling_references(
         _t(spark, folder, "purchases"), _t(spark, folder, "client_ids"),
         _t(spark, folder, "commodities"), _t(spark, folder, "points_of_sale"),

@@ -45,6 +45,21 @@ def record_encode(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def record_codec(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts through the wire form and back.
+
+    Shows the encoded key and value as hex next to what decoding gives back,
+    which must equal the word and count.
+    """
+    encoded = record_encode(spark, folder).join(word_count(spark, folder), "word")
+    return encoded.select(
+        "word", "count",
+        F.hex("key").alias("key_hex"), F.hex("value").alias("value_hex"),
+        codec.decode_utf8(F.col("key")).alias("decoded_word"),
+        codec.decode_long(F.col("value")).alias("decoded_count"),
+    )
+
+
 _DOC_TOKENS = duckdb_sql.tokens_sql("text")
 
 WORD_COUNT_SQL = f"""
@@ -68,3 +83,8 @@ RECORD_ENCODE_SQL = f"""
 SELECT word, encode(word) AS key, unhex(lpad(hex("count"), 16, '0')) AS value
 FROM ({WORD_COUNT_SQL})
 """
+RECORD_CODEC_SQL = f"""
+SELECT word, "count", hex(encode(word)) AS key_hex, lpad(hex("count"), 16, '0') AS value_hex,
+       word AS decoded_word, "count" AS decoded_count
+FROM ({WORD_COUNT_SQL})
+"""

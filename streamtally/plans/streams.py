@@ -2,7 +2,8 @@
 
 Each job streams from the data set's channel tables, writes its own channels
 and checkpoints in a new folder below the shared root, runs until its input
-is drained, and returns a batch read of what it published.
+is drained, and returns a batch read of what it published.  Jobs run in a
+streaming session (``session.streaming_session``) sized to the cluster.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from streamtally.operators import sessions, text
 from streamtally.plans import changelog as changelog_sql
 from streamtally.plans import channel as channel_sql
 from streamtally.plans import producers as producer_sql
-from streamtally.session import new_run_dir
+from streamtally.session import new_run_dir, streaming_session
 from streamtally.sources import channels
 from streamtally.sources.tables import read_table, stream_table
 from streamtally.streaming import jobs
@@ -33,6 +34,7 @@ def _changelog_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_source(spark: SparkSession, folder: str) -> DataFrame:
     """The text channel delivered once per record through a checkpointed stream."""
+    spark = streaming_session(spark)
     run = new_run_dir(spark, "stream-source")
     channels.append_stream(text.distinct_records(_text_stream(spark, folder)),
                            f"{run}/records", f"{run}/checkpoint")
@@ -46,6 +48,7 @@ def stream_sink(spark: SparkSession, folder: str) -> DataFrame:
     streaming sink job copies them into the target channel, which records
     each committed file in its own log.
     """
+    spark = streaming_session(spark)
     run = new_run_dir(spark, "stream-sink")
     staging, target = f"{run}/published", f"{run}/channel"
     channels.append_records(sessions.lines_to_send(read_table(spark, folder, "console_lines")), staging)
@@ -56,6 +59,7 @@ def stream_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_cleanser(spark: SparkSession, folder: str) -> DataFrame:
     """The token channel the streaming cleanser publishes."""
+    spark = streaming_session(spark)
     run = new_run_dir(spark, "cleanser")
     jobs.run_cleanser(_text_stream(spark, folder), f"{run}/tokens", f"{run}/checkpoint")
     return channels.read_channel(spark, f"{run}/tokens", schemas.TOKENS)
@@ -63,6 +67,7 @@ def text_cleanser(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Final totals of the streaming word count, taken from its changelog."""
+    spark = streaming_session(spark)
     run = new_run_dir(spark, "word-count")
     jobs.run_record_counter(_text_stream(spark, folder), f"{run}/changelog", f"{run}/checkpoint")
     return jobs.changelog_snapshot(jobs.read_changelog(spark, f"{run}/changelog"))
@@ -73,6 +78,7 @@ def streaming_text_count(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the latest rendered line per word.
     """
+    spark = streaming_session(spark)
     run = new_run_dir(spark, "text-count")
     tokens, changelog, lines = f"{run}/tokens", f"{run}/changelog", f"{run}/lines"
     jobs.run_cleanser(_text_stream(spark, folder), tokens, f"{run}/checkpoints/cleanser")
@@ -88,6 +94,7 @@ def streaming_text_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def changelog_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The count changelog with redelivered copies removed, via a stream."""
+    spark = streaming_session(spark)
     run = new_run_dir(spark, "changelog-dedup")
     jobs.run_changelog_dedup(_changelog_stream(spark, folder), f"{run}/clean", f"{run}/checkpoint")
     return channels.read_channel(spark, f"{run}/clean", schemas.COUNT_CHANGELOG)
@@ -95,6 +102,7 @@ def changelog_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def changelog_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The word totals table after merging every changelog micro-batch."""
+    spark = streaming_session(spark)
     run = new_run_dir(spark, "snapshot-upsert")
     schema = "word string, count bigint, partition_no int, offset_no bigint"
     target = channels.VersionedTable(spark, f"{run}/totals",
@@ -106,6 +114,7 @@ def changelog_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def changelog_source(spark: SparkSession, folder: str,
                      groups: tuple[str, ...] = DEFAULT_GROUPS) -> DataFrame:
     """Every changelog record once per consumer group, each group on its own checkpoint."""
+    spark = streaming_session(spark)
     run = new_run_dir(spark, "changelog-groups")
     schema = "group_id string, partition_no int, offset_no bigint, word string, count bigint"
     result = None

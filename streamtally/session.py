@@ -93,6 +93,22 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, RECOMMENDED_CONF[key])
 
 
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """A session for streaming jobs: same context, its own SQL settings.
+
+    A stateful query fixes its number of state partitions at its first run,
+    from ``spark.sql.shuffle.partitions``.  Streaming jobs run in a child
+    session whose setting equals the cluster's cores, so each core serves
+    one state partition, and whose state store is RocksDB; the caller's
+    session is left untouched.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    use_rocksdb_state(session)
+    return session
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when it arrives in fewer partitions.
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtally.operators.summaries import SUMMARY_SCHEMA, misra_gries
+
 
 def count_words(tokens: DataFrame, word: str = "word") -> DataFrame:
     """Exact number of tokens per distinct word, the empty word included."""
@@ -57,38 +58,6 @@ def approx_distinct_words(tokens: DataFrame, rsd: float = 0.005) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Heavy hitters (Misra-Gries summaries, merged across tasks)
 
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep a valid summary of at most ``capacity`` counters.
-
-    Subtracting the (capacity+1)-th largest counter from all of them removes
-    at least capacity+1 times that amount of mass, so no word loses more than
-    (tokens seen) / (capacity + 1).
-    """
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summarize_partition(capacity: int):
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            words = batch["word"].dropna()
-            seen += len(words)
-            counts = counts.add(words.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 4 * capacity:
-                counts = _prune(counts, capacity)
-        counts = _prune(counts, capacity)
-        yield pd.DataFrame({"word": pd.Series(counts.index, dtype=object),
-                            "weight": counts.to_numpy(dtype="int64"),
-                            "is_total": False})
-        yield pd.DataFrame({"word": [None], "weight": [seen], "is_total": [True]})
-    return summarize
-
-
 def heavy_hitters(tokens: DataFrame, report_share: float = 0.005,
                   exclude_share: float = 0.004, capacity: int = 2000) -> DataFrame:
     """Words holding at least ``report_share`` of all tokens, with estimates.
@@ -101,7 +70,7 @@ def heavy_hitters(tokens: DataFrame, report_share: float = 0.005,
     word at or above ``report_share`` and none below ``exclude_share``.
     """
     summaries = tokens.select("word").mapInPandas(
-        _summarize_partition(capacity), "word string, weight long, is_total boolean")
+        misra_gries(capacity), SUMMARY_SCHEMA)
     merged = summaries.groupBy("is_total", "word").agg(F.sum("weight").alias("weight"))
     n = merged.where("is_total").agg(F.sum("weight")).scalar()
     half_error = n / F.lit(2.0 * (capacity + 1))

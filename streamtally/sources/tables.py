@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from streamtally.sources import fs
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -23,14 +25,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one table file, from its earliest record.
+    """Streaming read of one table, from its earliest record.
 
-    A file stream source needs a folder, so the data set folder is watched
-    with a filter that admits only this table's files.
+    A table stored as a folder of part files is watched as it is.  A file
+    stream source needs a folder, so a table stored as a single file is read
+    by watching the data set folder with a filter that admits only that file.
     """
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet")
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    path = table_path(folder, name)
+    if fs.is_dir(spark, path):
+        return reader.parquet(path)
+    return (reader.option("pathGlobFilter", f"{name}.parquet")
+            .option("recursiveFileLookup", "true").parquet(folder))

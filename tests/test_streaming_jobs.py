@@ -137,3 +137,14 @@ def test_kafka_records_use_the_wire_form(spark):
     lines = spark.createDataFrame([("a b",)], "value string")
     row = channels.kafka_records(lines, None, "value").first()
     assert row.key is None and bytes(row.value) == b"a b"
+
+
+def test_stream_table_reads_a_folder_table(spark):
+    from streamtally.sources.tables import stream_table
+    folder = new_run_dir(spark, "test-folder-table")
+    _records(spark, [(0, 0, "x y"), (0, 1, "z")]).repartition(2).write.parquet(f"{folder}/text_records.parquet")
+    query = (stream_table(spark, folder, "text_records", schemas.TEXT_RECORDS).writeStream
+             .format("parquet").option("checkpointLocation", f"{folder}/ck")
+             .trigger(availableNow=True).start(f"{folder}/out"))
+    channels.run_until_idle(query)
+    assert spark.read.parquet(f"{folder}/out").count() == 2

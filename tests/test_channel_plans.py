@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from streamtally.plans import changelog, channel
 from tests.compare import assert_same_rows, duck_connection

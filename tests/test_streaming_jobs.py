@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from streamtally import schemas
 from streamtally.session import new_run_dir

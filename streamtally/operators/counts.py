@@ -43,15 +43,26 @@ def top_words(counts: DataFrame, k: int) -> DataFrame:
     return top_k(counts, k, [F.desc("count"), F.asc("word")], ["word", "count"])
 
 
-def approx_distinct_words(tokens: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Exact token count and a HyperLogLog++ estimate of distinct words.
+DISTINCT_SKETCH_LG_K = 16
 
-    The sketch has a fixed number of registers (set by ``rsd``), so memory
-    does not grow with the vocabulary, and repeated words never change it.
+
+def approx_distinct(col: str, lg_k: int = DISTINCT_SKETCH_LG_K) -> F.Column:
+    """HyperLogLog estimate of the distinct non-null values of ``col``.
+
+    The sketch has 2**lg_k registers (relative standard error about
+    1.04 / 2**(lg_k / 2), 0.4% at 16), so its memory does not grow with the
+    data, and repeated values never change it.  It is a single binary
+    aggregation state, which keeps the partial aggregate cheap even with
+    many registers.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_distinct_words(tokens: DataFrame) -> DataFrame:
+    """Exact token count and a fixed-memory estimate of distinct words."""
     return tokens.agg(
         F.count(F.lit(1)).alias("tokens"),
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"),
+        approx_distinct("word").alias("distinct_words"),
     )
 
 

@@ -138,14 +138,16 @@ def hot_keys(purchases: DataFrame, min_share: float = 0.01,
                     (F.col("purchases") / n).cast("double").alias("share")))
 
 
-def approx_distinct_clients_by_country(purchases: DataFrame, shops: DataFrame,
-                                       rsd: float = 0.01) -> DataFrame:
-    """Exact purchases and estimated distinct clients per country."""
+def approx_distinct_clients_by_country(purchases: DataFrame, shops: DataFrame) -> DataFrame:
+    """Exact purchases and estimated distinct clients per country.
+
+    One fixed-size sketch per country, merged across tasks.
+    """
     located = distinct_purchases(purchases).select("purchase_id", "client_id", "pos_id").join(
         shops.select(F.col("shop_id").alias("pos_id"), "country_id"), "pos_id", "inner")
     return located.groupBy("country_id").agg(
         F.count(F.lit(1)).alias("purchases"),
-        F.approx_count_distinct("client_id", rsd).cast("double").alias("clients"),
+        counts.approx_distinct("client_id").alias("clients"),
     )
 
 

@@ -92,3 +92,10 @@ def test_vocabulary_growth_ends_at_vocabulary_size(spark, folder):
     exact = _exact_words(folder)
     last = channel.vocabulary_growth(spark, folder).orderBy(F.desc("day")).first()
     assert last.vocabulary == len(exact)
+
+
+def test_distinct_estimate_within_two_percent_at_high_cardinality(spark):
+    words = spark.range(0, 900_000).select((F.col("id") % 300_000).cast("string").alias("word"))
+    row = counts.approx_distinct_words(words.repartition(8)).first()
+    assert row.tokens == 900_000
+    assert abs(row.distinct_words - 300_000) <= 0.02 * 300_000

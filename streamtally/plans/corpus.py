@@ -51,7 +51,10 @@ def record_codec(spark: SparkSession, folder: str) -> DataFrame:
     Shows the encoded key and value as hex next to what decoding gives back,
     which must equal the word and count.
     """
-    encoded = record_encode(spark, folder).join(word_count(spark, folder), "word")
+    encoded = word_count(spark, folder).select(
+        "word", "count",
+        codec.encode_utf8(F.col("word")).alias("key"),
+        codec.encode_long(F.col("count")).alias("value"))
     return encoded.select(
         "word", "count",
         F.hex("key").alias("key_hex"), F.hex("value").alias("value_hex"),

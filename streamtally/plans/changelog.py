@@ -8,7 +8,8 @@ from streamtally.operators import changelog as cl
 from streamtally.operators import counts, text
 from streamtally.plans import duckdb_sql
 from streamtally.session import new_run_dir
-from streamtally.sources import channels
+from streamtally.schemas import CONSUMER_COMMITS
+from streamtally.sources import channels, fs
 from streamtally.sources.tables import read_table
 
 DEFAULT_GROUP = "viewer-a"
@@ -49,16 +50,35 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return cl.consumer_lag(read_table(spark, folder, "consumer_commits"), _changelog(spark, folder))
 
 
+def read_as_group(spark: SparkSession, changelog: DataFrame, commits: DataFrame, group_id: str,
+                  commits_channel: str, output: str) -> DataFrame:
+    """One run of a consumer group over the changelog.
+
+    The group starts at its latest position among ``commits`` and its own
+    ``commits_channel``.  The rendered records are appended to ``output``
+    first; only then is the new position appended to ``commits_channel``,
+    so a run that fails before committing is read again, and a later run
+    starts after everything this run delivered.  Returns this run's records.
+    """
+    if fs.exists(spark, commits_channel):
+        commits = commits.unionByName(channels.read_channel(spark, commits_channel, CONSUMER_COMMITS))
+    run = new_run_dir(spark, "console-run")
+    cl.read_from_position(changelog, commits, group_id).write.parquet(run)
+    delivered = spark.read.parquet(run)
+    channels.append_records(delivered, output)
+    channels.append_records(cl.next_positions(delivered, group_id), commits_channel)
+    return delivered
+
+
 def changelog_console(spark: SparkSession, folder: str, group_id: str = DEFAULT_GROUP) -> DataFrame:
     """What one consumer group reads from its committed position, rendered.
 
-    After reading, the group's new positions are appended to a commits
-    channel, so a later run of the group starts after these records.
+    After reading, the group's new positions are committed, so a later run
+    of the group starts after these records.
     """
-    commits = read_table(spark, folder, "consumer_commits")
-    read = cl.read_from_position(_changelog(spark, folder), commits, group_id)
-    channels.append_records(cl.next_positions(read, group_id), new_run_dir(spark, "commits"))
-    return read
+    run = new_run_dir(spark, "console")
+    return read_as_group(spark, _changelog(spark, folder), read_table(spark, folder, "consumer_commits"),
+                         group_id, f"{run}/commits", f"{run}/lines")
 
 
 def word_totals_merge(spark: SparkSession, folder: str) -> DataFrame:

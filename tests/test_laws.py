@@ -106,3 +106,24 @@ def test_dangling_report_has_every_reference_even_without_facts(spark):
            ops.dangling_references(purchases, clients, commodities, shops, countries).collect()}
     assert got == {"client": (0, 0, 0, 0), "commodity": (0, 0, 0, 0), "shop": (0, 0, 0, 0),
                    "country": (2, 1, 0, 0)}
+
+
+def test_console_group_resumes_after_its_last_commit(spark):
+    from streamtally.plans import changelog as plans
+    from streamtally.sources import channels
+    run = new_run_dir(spark, "test-console")
+    commits = spark.createDataFrame([("g", 0, 1, T0), ("G", 0, 0, T0)], schemas.CONSUMER_COMMITS)
+    first = _wire(spark, [(0, 0, "a", 1), (0, 1, "a", 2), (1, 0, "b", 1)])
+    channels.append_records(first, f"{run}/cl")
+
+    def changelog():
+        return spark.read.schema(schemas.COUNT_CHANGELOG).parquet(f"{run}/cl")
+
+    got = plans.read_as_group(spark, changelog(), commits, "g", f"{run}/commits", f"{run}/lines")
+    assert sorted((r.partition_no, r.offset_no, r.line) for r in got.collect()) == [(0, 1, "a: 2"), (1, 0, "b: 1")]
+    again = plans.read_as_group(spark, changelog(), commits, "g", f"{run}/commits", f"{run}/lines")
+    assert again.count() == 0
+    channels.append_records(_wire(spark, [(0, 2, "a", 3)]), f"{run}/cl")
+    more = plans.read_as_group(spark, changelog(), commits, "g", f"{run}/commits", f"{run}/lines")
+    assert [(r.offset_no, r.line) for r in more.collect()] == [(2, "a: 3")]
+    assert spark.read.parquet(f"{run}/lines").count() == 3

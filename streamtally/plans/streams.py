@@ -65,6 +65,20 @@ def text_cleanser(spark: SparkSession, folder: str) -> DataFrame:
     return channels.read_channel(spark, f"{run}/tokens", schemas.TOKENS)
 
 
+def stream_tap_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch of the streaming cleanser: what passed each stage.
+
+    Distinct records, null values, tokens and empty tokens, as observed on
+    the stream while the cleanser publishes its token channel.
+    """
+    spark = streaming_session(spark)
+    run = new_run_dir(spark, "cleanser-metrics")
+    metrics = jobs.run_cleanser(_text_stream(spark, folder), f"{run}/tokens", f"{run}/checkpoint")
+    rows = [tuple(int(m[k]) for k in ("batch_id", *jobs.TAP_METRICS)) for m in metrics]
+    return spark.createDataFrame(
+        rows, "batch_id bigint, records bigint, null_values bigint, tokens bigint, empty_tokens bigint")
+
+
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Final totals of the streaming word count, taken from its changelog."""
     spark = streaming_session(spark)
@@ -140,3 +154,10 @@ CHANGELOG_SNAPSHOT_UPSERT_SQL = f"SELECT word, \"count\", offset_no FROM ({chang
 CHANGELOG_SOURCE_SQL = " UNION ALL ".join(
     f"SELECT '{g}' AS group_id, partition_no, offset_no, word, \"count\" FROM ({changelog_sql.RECORD_DECODE_SQL})"
     for g in DEFAULT_GROUPS)
+STREAM_TAP_METRICS_SQL = f"""
+SELECT 0::BIGINT AS batch_id,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM text_records))::BIGINT AS records,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM text_records) WHERE value IS NULL)::BIGINT AS null_values,
+       (SELECT count(*) FROM {_TOKENS_SQL})::BIGINT AS tokens,
+       (SELECT count(*) FROM {_TOKENS_SQL} WHERE word = '')::BIGINT AS empty_tokens
+"""

@@ -7,6 +7,7 @@ EXACT = [
     (streams.stream_source, streams.STREAM_SOURCE_SQL),
     (streams.stream_sink, streams.STREAM_SINK_SQL),
     (streams.text_cleanser, streams.TEXT_CLEANSER_SQL),
+    (streams.stream_tap_metrics, streams.STREAM_TAP_METRICS_SQL),
     (streams.stream_word_count, streams.STREAM_WORD_COUNT_SQL),
     (streams.streaming_text_count, streams.STREAMING_TEXT_COUNT_SQL),
     (streams.changelog_dedup, streams.CHANGELOG_DEDUP_SQL),

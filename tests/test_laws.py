@@ -1,4 +1,7 @@
-"""Laws of the generators, merges and audits, on rows built in the test."""
+"""Laws of the generators, merges and audits, on rows built in the test.
+
+All rows below are made up for the tests.
+"""
 
 import datetime as dt
 

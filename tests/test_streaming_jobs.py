@@ -1,4 +1,7 @@
-"""Streaming jobs over small channels built in the test."""
+"""Streaming jobs over small channels built in the test.
+
+All records, words and wire bytes below are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -125,15 +125,18 @@ HOT_KEY_COLUMNS = ("client_id", "commodity_id", "pos_id")
 
 def hot_keys(purchases: DataFrame, min_share: float = 0.01,
              columns: tuple[str, ...] = HOT_KEY_COLUMNS) -> DataFrame:
-    """Foreign-key values holding at least ``min_share`` of all purchases."""
-    distinct = distinct_purchases(purchases)
-    stacked = distinct.select(F.explode(F.array(*[
+    """Foreign-key values holding at least ``min_share`` of all purchases.
+
+    Keys are stacked as (column, value) pairs and counted once.  The number
+    of purchases is the sum of the first column's counts (nulls included),
+    so the total and the counts share one aggregate.
+    """
+    stacked = distinct_purchases(purchases).select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("key_value"))
         for c in columns])).alias("k")).select("k.*")
-    per_key = stacked.where(F.col("key_value").isNotNull()).groupBy(
-        "column_name", "key_value").agg(F.count(F.lit(1)).alias("purchases"))
-    n = distinct.agg(F.count(F.lit(1))).scalar()
-    return (per_key.where(F.col("purchases") >= n * F.lit(min_share))
+    per_key = stacked.groupBy("column_name", "key_value").agg(F.count(F.lit(1)).alias("purchases"))
+    n = per_key.where(F.col("column_name") == F.lit(columns[0])).agg(F.sum("purchases")).scalar()
+    return (per_key.where(F.col("key_value").isNotNull() & (F.col("purchases") >= n * F.lit(min_share)))
             .select("column_name", "key_value", "purchases",
                     (F.col("purchases") / n).cast("double").alias("share")))
 

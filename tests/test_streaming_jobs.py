@@ -150,3 +150,19 @@ def test_stream_table_reads_a_folder_table(spark):
              .trigger(availableNow=True).start(f"{folder}/out"))
     channels.run_until_idle(query)
     assert spark.read.parquet(f"{folder}/out").count() == 2
+
+
+def test_totals_do_not_depend_on_micro_batching(spark):
+    from streamtally.operators import counts, text
+    run = new_run_dir(spark, "test-batching")
+    texts = ["Red, red blue", "red - green", "", "a\n\nb  c", "blue\tred \n"]
+    for i, value in enumerate(texts):
+        channels.append_records(_records(spark, [(i % 2, i, value), (i % 2, i, value)]), f"{run}/in")
+    stream = channels.stream_channel(spark, f"{run}/in", schemas.TEXT_RECORDS, max_files_per_trigger=1)
+    jobs.run_record_counter(stream, f"{run}/changelog", f"{run}/checkpoint")
+    changelog = jobs.read_changelog(spark, f"{run}/changelog")
+    assert changelog.select("batch_id").distinct().count() > 1
+    batch = counts.count_words(text.explode_words(
+        text.distinct_records(channels.read_channel(spark, f"{run}/in", schemas.TEXT_RECORDS)), "value", []))
+    final = jobs.changelog_snapshot(changelog)
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, batch.collect()))

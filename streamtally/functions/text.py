@@ -33,8 +33,14 @@ def lowercase(col: Column) -> Column:
 
 
 def strip_punctuation(col: Column) -> Column:
-    """Delete every occurrence of the seven punctuation marks."""
-    return F.translate(col, PUNCTUATION, "")
+    """Delete every occurrence of the seven punctuation marks.
+
+    Seven literal replacements scan bytes directly and run several times
+    faster than a character-by-character ``translate``.
+    """
+    for mark in PUNCTUATION:
+        col = F.replace(col, F.lit(mark), F.lit(""))
+    return col
 
 
 def cleanse(col: Column) -> Column:
@@ -42,6 +48,13 @@ def cleanse(col: Column) -> Column:
     return strip_punctuation(lowercase(col))
 
 
+def split_trimmed(trimmed: Column, non_empty: Column, delimiter: str) -> Column:
+    """``split_on`` from precomputed parts: the value with trailing delimiters
+    trimmed, and whether the untrimmed value was non-empty."""
+    only_delimiters = non_empty & (trimmed == F.lit(""))
+    return F.when(only_delimiters, _empty()).otherwise(F.split(trimmed, _regex_literal(delimiter)))
+
+
 def split_on(col: Column, delimiter: str) -> Column:
     """Split on a one-character delimiter the way Java's ``String.split`` does.
 
@@ -50,9 +63,7 @@ def split_on(col: Column, delimiter: str) -> Column:
     delimiter gives none.  Spark's ``split`` keeps trailing empty pieces, so
     they are trimmed away first.  A null input gives null.
     """
-    trimmed = F.rtrim(col, F.lit(delimiter))
-    only_delimiters = (col != F.lit("")) & (trimmed == F.lit(""))
-    return F.when(only_delimiters, _empty()).otherwise(F.split(trimmed, _regex_literal(delimiter)))
+    return split_trimmed(F.rtrim(col, F.lit(delimiter)), col != F.lit(""), delimiter)
 
 
 def _regex_literal(ch: str) -> str:
@@ -78,11 +89,13 @@ def tokens(col: Column) -> Column:
     and the pieces flattened in order, so the array index is the token's
     position within the record.  Null input gives null (no tokens).
     """
-    cleaned = cleanse(col)
+    return tokens_of_lines(split_lines(cleanse(col)))
+
+
+def tokens_of_lines(lines: Column) -> Column:
+    """Tokens of already split lines: each line split on TAB, then space."""
     return F.flatten(F.transform(
-        split_lines(cleaned),
-        lambda line: F.flatten(F.transform(split_tabs(line), split_spaces)),
-    ))
+        lines, lambda line: F.flatten(F.transform(split_tabs(line), split_spaces))))
 
 
 def whitespace_tokens(col: Column) -> Column:

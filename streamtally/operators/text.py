@@ -52,11 +52,26 @@ def strip_punctuation_values(records: DataFrame) -> DataFrame:
     return map_values(records, tx.strip_punctuation)
 
 
+def _pre_split(df: DataFrame, keep: list[str], col: str, delimiter: str) -> DataFrame:
+    """Project the parts ``split_trimmed`` needs, so each is computed once.
+
+    Generator expressions do not share common subexpressions, so the trimmed
+    value and the emptiness test are computed in a projection first.
+    """
+    value = F.col(col)
+    return df.select(*keep, F.rtrim(value, F.lit(delimiter)).alias("_trimmed"),
+                     (value != F.lit("")).alias("_non_empty"))
+
+
+def _pieces(delimiter: str) -> F.Column:
+    return tx.split_trimmed(F.col("_trimmed"), F.col("_non_empty"), delimiter)
+
+
 def split_values(records: DataFrame, delimiter: str) -> DataFrame:
     """One row per piece of each value, numbered from 0 within the record."""
-    return records.select(
-        "partition_no", "offset_no", "record_key",
-        F.posexplode(tx.split_on(F.col("value"), delimiter)).alias("piece_no", "value"),
+    keep = ["partition_no", "offset_no", "record_key"]
+    return _pre_split(records, keep, "value", delimiter).select(
+        *keep, F.posexplode(_pieces(delimiter)).alias("piece_no", "value"),
     ).select("partition_no", "offset_no", F.col("piece_no").cast("int"), "record_key", "value")
 
 
@@ -66,7 +81,9 @@ def explode_tokens(df: DataFrame, value_col: str, keep: list[str],
 
     ``keep`` columns are carried to every token row.  Null text gives no rows.
     """
-    return df.select(*keep, F.posexplode(tx.tokens(F.col(value_col))).alias(position, word))
+    cleaned = df.select(*keep, tx.cleanse(F.col(value_col)).alias("_value"))
+    lines = _pre_split(cleaned, keep, "_value", "\n")
+    return lines.select(*keep, F.posexplode(tx.tokens_of_lines(_pieces("\n"))).alias(position, word))
 
 
 def explode_words(df: DataFrame, value_col: str, keep: list[str], word: str = "word") -> DataFrame:
@@ -77,9 +94,11 @@ def explode_words(df: DataFrame, value_col: str, keep: list[str], word: str = "w
     so a very large text never becomes one token array.  The tokens are the
     same as ``explode_tokens`` gives.
     """
-    lines = df.select(*keep, F.explode(tx.split_lines(tx.cleanse(F.col(value_col)))).alias("_l"))
-    tabs = lines.select(*keep, F.explode(tx.split_tabs(F.col("_l"))).alias("_t"))
-    return tabs.select(*keep, F.explode(tx.split_spaces(F.col("_t"))).alias(word))
+    cleaned = df.select(*keep, tx.cleanse(F.col(value_col)).alias("_value"))
+    lines = _pre_split(cleaned, keep, "_value", "\n").select(
+        *keep, F.explode(_pieces("\n")).alias("_line"))
+    tabs = _pre_split(lines, keep, "_line", "\t").select(*keep, F.explode(_pieces("\t")).alias("_tab"))
+    return _pre_split(tabs, keep, "_tab", " ").select(*keep, F.explode(_pieces(" ")).alias(word))
 
 
 def cleanse_records(records: DataFrame) -> DataFrame:

@@ -166,3 +166,25 @@ def test_totals_do_not_depend_on_micro_batching(spark):
         text.distinct_records(channels.read_channel(spark, f"{run}/in", schemas.TEXT_RECORDS)), "value", []))
     final = jobs.changelog_snapshot(changelog)
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_uncommitted_outputs_are_ignored_and_never_removed(spark):
+    import os
+    import pytest
+    root = new_run_dir(spark, "test-uncommitted")
+    local = root.replace("file:", "")
+    schema = spark.createDataFrame([], "word string, count bigint").schema
+    os.makedirs(f"{local}/totals/v=0")
+    with open(f"{local}/totals/v=0/part-left-by-a-failed-write.parquet", "w") as handle:
+        handle.write("not parquet")
+    table = channels.VersionedTable(spark, f"{root}/totals", schema)
+    assert table.latest_version() is None and table.read().count() == 0
+    assert table.merge(spark.createDataFrame([("a", 1)], schema), lambda cur, inc: cur.unionByName(inc))
+    assert table.latest_version() == 1
+    assert os.path.exists(f"{local}/totals/v=0/part-left-by-a-failed-write.parquet")
+    os.makedirs(f"{local}/changelog/batch_id=3")
+    with open(f"{local}/changelog/batch_id=3/part-00000.parquet", "w") as handle:
+        handle.write("interrupted commit")
+    with pytest.raises(RuntimeError, match="no commit marker"):
+        channels.write_batch(spark.createDataFrame([("a", 1)], schema), f"{root}/changelog", 3)
+    assert channels.write_batch(spark.createDataFrame([("a", 1)], schema), f"{root}/changelog", 4)

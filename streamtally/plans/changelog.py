@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.operators import changelog as cl
@@ -55,17 +57,17 @@ def read_as_group(spark: SparkSession, changelog: DataFrame, commits: DataFrame,
     """One run of a consumer group over the changelog.
 
     The group starts at its latest position among ``commits`` and its own
-    ``commits_channel``.  The rendered records are appended to ``output``
-    first; only then is the new position appended to ``commits_channel``,
-    so a run that fails before committing is read again, and a later run
-    starts after everything this run delivered.  Returns this run's records.
+    ``commits_channel``.  The rendered records are written first, to a new
+    ``run=<id>`` folder of ``output``; only then is the new position appended
+    to ``commits_channel``, so a run that fails before committing is read
+    again, and a later run starts after everything this run delivered.
+    Returns this run's records.
     """
     if fs.exists(spark, commits_channel):
         commits = commits.unionByName(channels.read_channel(spark, commits_channel, CONSUMER_COMMITS))
-    run = new_run_dir(spark, "console-run")
-    cl.read_from_position(changelog, commits, group_id).write.parquet(run)
+    run = f"{output.rstrip('/')}/run={uuid.uuid4().hex}"
+    cl.read_from_position(changelog, commits, group_id).write.mode("errorifexists").parquet(run)
     delivered = spark.read.parquet(run)
-    channels.append_records(delivered, output)
     channels.append_records(cl.next_positions(delivered, group_id), commits_channel)
     return delivered
 

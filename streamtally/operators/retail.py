@@ -10,9 +10,8 @@ Shape of every report:
    task before anything crosses the network;
 3. the much smaller aggregate is joined to the dimensions.  The join
    strategy is left to adaptive execution: a side measured small at run time
-   is broadcast, and oversized shuffle partitions are split.  Only the
-   country file, whose size is fixed, is broadcast explicitly; totals enter
-   as scalar subqueries.
+   is broadcast, and oversized shuffle partitions are split.  No join is
+   forced to broadcast; totals enter as scalar subqueries.
 """
 
 from __future__ import annotations
@@ -105,9 +104,7 @@ def revenue_by_country(purchases: DataFrame, commodities: DataFrame, shops: Data
         F.sum("units").cast("long").alias("units"),
         F.sum(F.col("units") * F.col("price")).alias("revenue"),
     )
-    # The country file has a fixed, small number of lines.
-    names = F.broadcast(country_names(countries))
-    return per_country.join(names, "country_id", "left").select(
+    return per_country.join(country_names(countries), "country_id", "left").select(
         "country_id", "name", "purchases", "units", "revenue")
 
 

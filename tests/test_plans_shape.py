@@ -64,6 +64,6 @@ def test_blocked_previous_value_matches_plain_lag(spark):
         last[k] = o * 11 % 17
 
 
-def test_country_names_are_the_only_explicit_broadcast(spark, sf_small, capsys):
+def test_revenue_by_country_has_no_cartesian_join(spark, sf_small, capsys):
     plan = plan_of(retail.revenue_by_country(spark, sf_small), capsys)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

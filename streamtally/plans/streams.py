@@ -118,11 +118,8 @@ def changelog_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The word totals table after merging every changelog micro-batch."""
     spark = streaming_session(spark)
     run = new_run_dir(spark, "snapshot-upsert")
-    schema = "word string, count bigint, partition_no int, offset_no bigint"
-    target = channels.VersionedTable(spark, f"{run}/totals",
-                                     spark.createDataFrame([], schema).schema)
-    jobs.run_snapshot_upsert(_changelog_stream(spark, folder), target, f"{run}/checkpoint")
-    return target.read().select("word", "count", "offset_no")
+    jobs.run_snapshot_upsert(_changelog_stream(spark, folder), f"{run}/totals", f"{run}/checkpoint")
+    return jobs.read_totals(spark, f"{run}/totals").select("word", "count", "offset_no")
 
 
 def changelog_source(spark: SparkSession, folder: str,

@@ -186,6 +186,15 @@ class VersionedTable:
         version = self.latest_version()
         return version is not None and fs.exists(self.spark, f"{self.path}/v={version}/_batch_{batch_id}")
 
+    def covered_batch(self) -> int | None:
+        """The micro-batch id recorded with the newest committed version."""
+        version = self.latest_version()
+        if version is None:
+            return None
+        ids = [int(name[len("_batch_"):]) for name in
+               fs.list_children(self.spark, f"{self.path}/v={version}") if name.startswith("_batch_")]
+        return max(ids) if ids else None
+
     def read(self) -> DataFrame:
         version = self.latest_version()
         if version is None:

@@ -15,7 +15,7 @@ processing-time trigger to keep them running.
 * ``run_renderer``: changelog -> ``word: count`` lines (append).
 * ``run_changelog_dedup``: wire changelog -> the same records, copies removed.
 * ``run_snapshot_upsert``: wire changelog -> word totals table, merged per
-  micro-batch.
+  micro-batch as small updates, consolidated into a base every few batches.
 * ``run_group_reader``: wire changelog -> one consumer group's decoded
   records, each exactly once across restarts.
 """
@@ -24,13 +24,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamtally.functions import codec
 from streamtally.operators import changelog as cl
 from streamtally.operators import counts, text
 from streamtally.schemas import WORD_CHANGELOG
 from streamtally.session import use_rocksdb_state
-from streamtally.sources import channels
+from streamtally.sources import channels, fs
 from streamtally.sources.channels import VersionedTable, append_stream, run_until_idle
 
 
@@ -117,25 +118,62 @@ def run_changelog_dedup(changelog: DataFrame, clean_channel: str, checkpoint: st
     append_stream(text.distinct_records(changelog), clean_channel, checkpoint)
 
 
-def _keep_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    both = current.select("word", "count", "partition_no", "offset_no").unionByName(incoming)
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("partition_no", T.IntegerType()),
+    T.StructField("offset_no", T.LongType()),
+])
+CONSOLIDATE_EVERY = 16
+
+
+def _keep_latest(rows: DataFrame) -> DataFrame:
     latest = F.max(F.struct("partition_no", "offset_no", "count")).alias("m")
-    return both.groupBy("word").agg(latest).select(
+    return rows.groupBy("word").agg(latest).select(
         "word", F.col("m.count").alias("count"), F.col("m.partition_no").alias("partition_no"),
         F.col("m.offset_no").alias("offset_no"))
 
 
-def run_snapshot_upsert(changelog: DataFrame, target: VersionedTable, checkpoint: str) -> None:
+def read_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The word totals table: its newest base plus every update after it.
+
+    The record with the largest (partition, offset) wins per word.
+    """
+    base = VersionedTable(spark, f"{root}/base", TOTALS_SCHEMA)
+    rows = base.read()
+    updates_root = f"{root}/updates"
+    if fs.exists(spark, updates_root):
+        updates = spark.read.schema(T.StructType(TOTALS_SCHEMA.fields + [
+            T.StructField("batch_id", T.LongType())])).parquet(updates_root)
+        covered = base.covered_batch()
+        if covered is not None:
+            updates = updates.where(F.col("batch_id") > F.lit(covered))
+        rows = rows.unionByName(updates.drop("batch_id"))
+    return _keep_latest(rows)
+
+
+def run_snapshot_upsert(changelog: DataFrame, root: str, checkpoint: str,
+                        consolidate_every: int = CONSOLIDATE_EVERY) -> None:
     """Merge each micro-batch of the wire changelog into a word totals table.
 
+    A micro-batch writes only its own latest record per word, to
+    ``updates/batch_id=N``, so its cost follows the batch, not the
+    vocabulary.  Every ``consolidate_every`` batches the table so far is
+    written as a new committed base version that records the batch it
+    covers; readers (``read_totals``) combine the base with later updates.
     The record with the largest (partition, offset) wins per word, whatever
     order batches arrive in; a copy of a record merged before changes
-    nothing, and a replayed micro-batch is recognised by its recorded id.
+    nothing, and a replayed micro-batch finds its update folder and base
+    version already committed.  Nothing is deleted.
     """
+    spark = changelog.sparkSession
+    base = VersionedTable(spark, f"{root}/base", TOTALS_SCHEMA)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        decoded = cl.decode_changelog(batch, with_time=False).select(
-            "word", "count", "partition_no", "offset_no")
-        target.merge(decoded, _keep_latest, batch_id=batch_id)
+        decoded = cl.decode_changelog(batch, with_time=False)
+        channels.write_batch(_keep_latest(decoded), f"{root}/updates", batch_id)
+        if (batch_id + 1) % consolidate_every == 0:
+            base.merge(read_totals(spark, root), lambda current, totals: totals, batch_id=batch_id)
 
     query = (changelog.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(merge).trigger(availableNow=True).start())

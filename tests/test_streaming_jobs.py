@@ -86,17 +86,31 @@ def test_group_readers_are_independent_and_resume(spark):
 def test_snapshot_upsert_keeps_latest_and_ignores_replays(spark):
     run = new_run_dir(spark, "test-upsert")
     channels.append_records(_wire(spark, [(0, 5, "a", 3), (0, 2, "a", 1)]), f"{run}/cl")
-    schema = spark.createDataFrame([], "word string, count bigint, partition_no int, offset_no bigint").schema
-    target = channels.VersionedTable(spark, f"{run}/totals", schema)
-    stream = channels.stream_channel(spark, f"{run}/cl", schemas.COUNT_CHANGELOG)
-    jobs.run_snapshot_upsert(stream, target, f"{run}/ck")
-    channels.append_records(_wire(spark, [(0, 3, "a", 2), (0, 5, "a", 3)]), f"{run}/cl")
     jobs.run_snapshot_upsert(channels.stream_channel(spark, f"{run}/cl", schemas.COUNT_CHANGELOG),
-                             target, f"{run}/ck")
-    assert [(r.word, r["count"], r.offset_no) for r in target.read().collect()] == [("a", 3, 5)]
-    replay = spark.createDataFrame([("a", 100, 0, 9)], schema)
-    assert not target.merge(replay, lambda cur, inc: inc, batch_id=1)
-    assert [(r.word, r["count"]) for r in target.read().collect()] == [("a", 3)]
+                             f"{run}/totals", f"{run}/ck")
+    channels.append_records(_wire(spark, [(0, 3, "a", 2), (0, 5, "a", 3), (1, 0, "b", 4)]), f"{run}/cl")
+    jobs.run_snapshot_upsert(channels.stream_channel(spark, f"{run}/cl", schemas.COUNT_CHANGELOG),
+                             f"{run}/totals", f"{run}/ck")
+    got = sorted((r.word, r["count"], r.offset_no) for r in jobs.read_totals(spark, f"{run}/totals").collect())
+    assert got == [("a", 3, 5), ("b", 4, 0)]
+    replay = spark.createDataFrame([("a", 100, 0, 9)], "word string, count bigint, partition_no int, offset_no bigint")
+    assert not channels.write_batch(replay, f"{run}/totals/updates", 1)
+    assert sorted((r.word, r["count"]) for r in jobs.read_totals(spark, f"{run}/totals").collect()) == [
+        ("a", 3), ("b", 4)]
+
+
+def test_snapshot_upsert_consolidates_without_changing_totals(spark):
+    run = new_run_dir(spark, "test-consolidate")
+    rows = [(0, 0, "a", 1), (0, 1, "a", 2), (1, 0, "b", 1), (0, 2, "a", 3), (1, 1, "b", 2)]
+    for row in rows:
+        channels.append_records(_wire(spark, [row]).coalesce(1), f"{run}/cl")
+    stream = channels.stream_channel(spark, f"{run}/cl", schemas.COUNT_CHANGELOG, max_files_per_trigger=1)
+    jobs.run_snapshot_upsert(stream, f"{run}/totals", f"{run}/ck", consolidate_every=2)
+    base = channels.VersionedTable(spark, f"{run}/totals/base", jobs.TOTALS_SCHEMA)
+    assert base.covered_batch() == 3
+    got = sorted((r.word, r["count"], r.partition_no, r.offset_no)
+                 for r in jobs.read_totals(spark, f"{run}/totals").collect())
+    assert got == [("a", 3, 0, 2), ("b", 2, 1, 1)]
 
 
 def test_channel_append_stream_is_exactly_once_across_restarts(spark):

@@ -99,3 +99,32 @@ def test_chained_explodes_give_the_same_words(spark, texts):
     chained = sorted((r.id, r.word) for r in ops.explode_words(df, "v", ["id"]).collect())
     positioned = sorted((r.id, r.word) for r in ops.explode_tokens(df, "v", ["id"]).collect())
     assert chained == positioned
+
+
+LINE_ALPHABET = st.sampled_from(list("0123456789+-, \tABNaÎl.") + ["\x01", " "])
+
+
+def model_country(line):
+    fields = java_split(line, ",")
+    if len(fields) < 3:
+        return None
+    controls = "".join(chr(c) for c in range(0x21))
+    ident = fields[0].strip(controls)
+    if not re.fullmatch(r"[+-]?[0-9]+", ident) or not -(2**31) <= int(ident) < 2**31:
+        return None
+    return int(ident), fields[1].strip(controls), fields[2].strip(controls)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.text(alphabet=LINE_ALPHABET, max_size=16), min_size=1, max_size=30))
+def test_country_lines_match_model(spark, lines):
+    from streamtally.sources import files
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string")
+    parsed = {r.line_no: r for r in files.parse_country_lines(df).collect()}
+    for i, line in enumerate(lines):
+        expected = model_country(line)
+        row = parsed[i]
+        if expected is None:
+            assert row.reason is not None, line
+        else:
+            assert row.reason is None and (row.country_id, row.code, row.name) == expected, line

@@ -124,18 +124,20 @@ def hot_keys(purchases: DataFrame, min_share: float = 0.01,
              columns: tuple[str, ...] = HOT_KEY_COLUMNS) -> DataFrame:
     """Foreign-key values holding at least ``min_share`` of all purchases.
 
-    Keys are stacked as (column, value) pairs and counted once.  The number
-    of purchases is the sum of the first column's counts (nulls included),
-    so the total and the counts share one aggregate.
+    Keys are stacked as (column index, value) pairs and counted once; the
+    column name replaces the index only on the few reported rows.  The
+    number of purchases is the sum of the first column's counts (nulls
+    included), so the total and the counts share one aggregate.
     """
     stacked = distinct_purchases(purchases).select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("key_value"))
-        for c in columns])).alias("k")).select("k.*")
-    per_key = stacked.groupBy("column_name", "key_value").agg(F.count(F.lit(1)).alias("purchases"))
-    n = per_key.where(F.col("column_name") == F.lit(columns[0])).agg(F.sum("purchases")).scalar()
+        F.struct(F.lit(i).alias("column_index"), F.col(c).cast("long").alias("key_value"))
+        for i, c in enumerate(columns)])).alias("k")).select("k.*")
+    per_key = stacked.groupBy("column_index", "key_value").agg(F.count(F.lit(1)).alias("purchases"))
+    n = per_key.where(F.col("column_index") == F.lit(0)).agg(F.sum("purchases")).scalar()
+    names = F.array(*[F.lit(c) for c in columns])
     return (per_key.where(F.col("key_value").isNotNull() & (F.col("purchases") >= n * F.lit(min_share)))
-            .select("column_name", "key_value", "purchases",
-                    (F.col("purchases") / n).cast("double").alias("share")))
+            .select(F.element_at(names, F.col("column_index") + 1).alias("column_name"),
+                    "key_value", "purchases", (F.col("purchases") / n).cast("double").alias("share")))
 
 
 def approx_distinct_clients_by_country(purchases: DataFrame, shops: DataFrame) -> DataFrame:

@@ -82,10 +82,11 @@ def ensure_conf(spark: SparkSession, key: str, value: str) -> None:
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session already chose a store.
+    """Keep streaming state in RocksDB.
 
-    Word-count state grows with the vocabulary and never expires, so it must
-    be able to live on disk.
+    Only the default in-memory (HDFS-backed) store is replaced; any other
+    store the session names is kept.  Word-count state grows with the
+    vocabulary and never expires, so it must be able to live on disk.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)

@@ -83,6 +83,28 @@ def source_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return counts.count_words(tokens)
 
 
+def console_file_route_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Words counted differently when the same text takes the other route.
+
+    The sent console lines are counted once as console records (one record
+    per line) and once as file records (one record per whitespace-separated
+    token).  Splitting the file route first changes the empty-word count
+    (``a -`` gives ``''`` only as file tokens) and any word next to
+    whitespace other than LF, TAB and space.  One row per word whose counts
+    differ.
+    """
+    lines = sessions.lines_to_send(read_table(spark, folder, "console_lines")).select("value")
+    by_line = counts.count_words(text.explode_words(lines, "value", []))
+    as_tokens = lines.select(F.explode(tx.whitespace_tokens(F.col("value"))).alias("value"))
+    by_token = counts.count_words(text.explode_words(as_tokens, "value", []))
+    both = by_line.select("word", F.col("count").alias("line_count")).join(
+        by_token.select("word", F.col("count").alias("file_count")), "word", "full_outer")
+    return both.select(
+        "word", F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"),
+        F.coalesce("file_count", F.lit(0)).cast("long").alias("file_count"),
+    ).where(F.col("line_count") != F.col("file_count"))
+
+
 _FILE_TOKENS_SQL = f"""(SELECT file_id, toks FROM (
   SELECT file_id, CASE WHEN s = '' THEN []::VARCHAR[]
                        ELSE regexp_split_to_array(s, {duckdb_sql.JAVA_WHITESPACE_SQL}) END AS toks
@@ -123,3 +145,18 @@ SELECT word, count(*)::BIGINT AS "count" FROM (
     UNION ALL SELECT line FROM {_MARKED_LINES_SQL} WHERE sent))
 GROUP BY word
 """
+CONSOLE_FILE_ROUTE_DIFF_SQL = f"""
+WITH sent AS (SELECT line AS v FROM {_MARKED_LINES_SQL} WHERE sent),
+by_line AS (SELECT word, count(*) AS n FROM (SELECT unnest({duckdb_sql.tokens_sql('v')}) AS word FROM sent)
+            GROUP BY word),
+toks AS (SELECT unnest(CASE WHEN s = '' THEN []::VARCHAR[]
+                            ELSE regexp_split_to_array(s, {duckdb_sql.JAVA_WHITESPACE_SQL}) END) AS t
+         FROM (SELECT regexp_replace(v, '^' || {duckdb_sql.JAVA_WHITESPACE_SQL} || '|'
+                                        || {duckdb_sql.JAVA_WHITESPACE_SQL} || '$', '', 'g') AS s FROM sent)),
+by_token AS (SELECT word, count(*) AS n FROM (SELECT unnest({duckdb_sql.tokens_sql('t')}) AS word FROM toks)
+             GROUP BY word)
+SELECT coalesce(l.word, f.word) AS word, coalesce(l.n, 0)::BIGINT AS line_count,
+       coalesce(f.n, 0)::BIGINT AS file_count
+FROM by_line l FULL OUTER JOIN by_token f ON l.word = f.word
+WHERE coalesce(l.n, 0) <> coalesce(f.n, 0)
+"""

@@ -10,6 +10,7 @@ EXACT = [
     (producers.console_session_summary, producers.CONSOLE_SESSION_SUMMARY_SQL),
     (producers.duplicate_file_report, producers.DUPLICATE_FILE_REPORT_SQL),
     (producers.source_word_count, producers.SOURCE_WORD_COUNT_SQL),
+    (producers.console_file_route_diff, producers.CONSOLE_FILE_ROUTE_DIFF_SQL),
 ]
 
 

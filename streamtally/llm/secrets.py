@@ -96,8 +96,9 @@ def spans_of(text: Column, rule: Rule, rank: int) -> Column:
                   ).otherwise(F.array().cast(SPANS))
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Add ``secret_spans``: all rules' matches, by start and then by rule order.
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES,
+                 column: str = "secret_spans") -> DataFrame:
+    """Add ``column`` with all rules' matches, by start and then by rule order.
 
     Null texts hold none.  Documents are looked up by ``doc_id``; rows that share
     an id, null included, are candidates together and then searched each.
@@ -110,10 +111,10 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     found = []
     for rank, rule in enumerate(rules):
         spans = spans_of(text, rule, rank)
-        found.append(F.when(F.col(f"may_{rule.kind}"), spans).otherwise(F.array().cast(SPANS))
+        found.append(F.when(flags[f"may_{rule.kind}"], spans).otherwise(F.array().cast(SPANS))
                      if rule.kind in queries else spans)
-    return joined.select(*[docs[c] for c in docs.columns],
-                         F.array_sort(F.concat(*found)).alias("secret_spans"))
+    return joined.select(*[docs[c] for c in docs.columns if c != column],
+                         F.array_sort(F.concat(*found)).alias(column))
 
 
 def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "[secret]") -> DataFrame:
@@ -121,8 +122,9 @@ def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "[secre
 
     Overlapping matches become one mask.  ``n_chars``, if there, follows the text.
     """
-    found = find_secrets(docs, rules)
-    text, spans = F.col("text"), F.col("secret_spans")
+    column = "_".join(["spans", *docs.columns])  # unlike any column there is
+    found = find_secrets(docs, rules, column)
+    text, spans = F.col("text"), F.col(f"`{column}`")
 
     def step(state: Column, span: Column) -> Column:
         before = F.substring(text, (state["at"] + 1).cast("int"),

@@ -100,9 +100,10 @@ class SubwordClassifier:
 
 
 def train(texts: list[str], labels: list[int], buckets: int = 1 << 18, dim: int = 4,
-          epochs: int = 6, rate: float = 1.0, seed: int = 7) -> SubwordClassifier:
+          steps: int = 20_000, rate: float = 1.0, seed: int = 7) -> SubwordClassifier:
     """Fit vectors and softmax jointly by gradient steps, one text at a time.
 
+    All texts are gone through at least six times, and until ``steps`` are done.
     Both classes weigh the same.  Each n-gram's step is scaled by how much of it
     the texts hold.  With fewer than two classes there is nothing to separate:
     the result gives every text with words the one label seen, or 0 without any.
@@ -136,6 +137,7 @@ def train(texts: list[str], labels: list[int], buckets: int = 1 << 18, dim: int
     softmax = rng.uniform(-1, 1, (2, dim)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     class_weight = len(y) / (2.0 * sizes)
+    epochs = max(6, steps // len(bags))
     for epoch in range(epochs):
         step = rate * (1.0 - epoch / epochs)
         for i in rng.permutation(len(bags)):

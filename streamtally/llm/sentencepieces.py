@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -39,16 +40,13 @@ def _merges(scores: dict[str, float]) -> list[tuple[str, str]]:
 class PieceTokenizer:
     """Encodes and decodes like the given SentencePiece model.
 
-    Travels to workers as the model's bytes.  ``threads`` encode a batch at once.
+    ``threads`` encode a batch at once.  One text in ``checked_share`` is compared
+    with the original library's ids.
     """
 
     def __init__(self, model: bytes, threads: int = 1, checked_share: int = 16):
         self.model, self.threads, self.checked_share = model, threads, checked_share
-        self._backend = None
-
-    def __getstate__(self):
-        return {**self.__dict__, "_backend": None, "_segments": {}, "_normalizer": None,
-                "_bytes": None, "_original": None}
+        self._build()
 
     def _build(self) -> None:
         os.environ["RAYON_NUM_THREADS"] = str(self.threads)
@@ -91,8 +89,6 @@ class PieceTokenizer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
-        if self._backend is None:
-            self._build()
         parts = [SEGMENTS.findall(self._marked(t)) for t in texts]
         known = self._segments
         if len(known) > CACHED_SEGMENTS:
@@ -109,13 +105,17 @@ class PieceTokenizer:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space put before every text."""
-        if self._backend is None:
-            self._build()
         text = b"".join(map(self._bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
         text = text.replace(MARKER, " ")
         return text[1:] if self._dummy_prefix and text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def _shared(model: bytes, threads: int) -> PieceTokenizer:
+    """One tokenizer to a worker, for any number of jobs."""
+    return PieceTokenizer(model, threads)
+
+
 def encode(docs: DataFrame, model_path: str, threads: int = 1) -> DataFrame:
     """Add ``ids`` and ``round_trip``: whether decoding them gives the text back.
 
@@ -123,17 +123,18 @@ def encode(docs: DataFrame, model_path: str, threads: int = 1) -> DataFrame:
     A text with the marker character itself comes back with spaces instead.
     """
     with open(model_path, "rb") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(PieceTokenizer(file.read(), threads))
+        shared = docs.sparkSession.sparkContext.broadcast((file.read(), threads))
 
     @F.pandas_udf("ids array<int>, round_trip boolean")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokenizer = _shared(*shared.value)
         for batch in batches:
             texts, ids, same = batch.fillna("").tolist(), [], []
             for at in range(0, len(texts), 256):
                 part = texts[at:at + 256]
-                found = shared.value.encode(part)
+                found = tokenizer.encode(part)
                 ids += found
-                same += [shared.value.decode(i) == t for i, t in zip(found, part)]
+                same += [tokenizer.decode(i) == t for i, t in zip(found, part)]
             yield pd.DataFrame({"ids": pd.Series(ids, dtype="object"), "round_trip": same})
 
     return (docs.withColumn("encoded_text", encoded("text"))

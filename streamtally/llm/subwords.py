@@ -14,6 +14,8 @@ import math
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import lru_cache
+from uuid import uuid4
 
 import numpy as np
 
@@ -59,6 +61,12 @@ def word_ngrams(words: list[str], buckets: int) -> tuple[np.ndarray, np.ndarray]
     return found.astype(np.int64), np.bincount(np.concatenate(owners), minlength=len(marked))
 
 
+@lru_cache(maxsize=1)
+def _known_words(name: str) -> dict[str, float]:
+    """Weights of words met so far: those of one model to a worker."""
+    return {}
+
+
 @dataclass
 class SubwordClassifier:
     """Trained weights, folded into one number per n-gram for scoring.
@@ -70,10 +78,7 @@ class SubwordClassifier:
     gram_weight: np.ndarray
     bias: float
     common: frozenset[str]
-    _words: dict[str, float] = field(default_factory=dict, repr=False)
-
-    def __getstate__(self):
-        return {**self.__dict__, "_words": {}}
+    name: str = field(default_factory=lambda: uuid4().hex)
 
     def scores(self, texts: Iterable[str | None]) -> list[float]:
         """Probability of class 1 for each text; 0 for a text without words."""
@@ -82,7 +87,7 @@ class SubwordClassifier:
     def _score(self, words: set[str]) -> float:
         if not words:
             return 0.0
-        known = self._words
+        known = _known_words(self.name)
         new = [w for w in words if w not in known]
         if new:
             if len(known) + len(new) > CACHED_WORDS:

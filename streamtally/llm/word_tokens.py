@@ -4,17 +4,28 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 400_000
-LONGEST_CACHED = 64
+CACHED_WORDS = 500_000
+LONGEST_CACHED = 40
 # Python splits on these four separators, the tokenizer does not.
 UNLIKE_SPACES = re.compile("[\x1c-\x1f]")
+CLOSING = ".,;:!?"
+
+
+@lru_cache(maxsize=1)
+def _shared(json: str):
+    """The tokenizer and its words' ids: one pair to a worker, for any number of jobs."""
+    # Spark already runs one task per core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+    return Tokenizer.from_str(json), {}
 
 
 class WordTokenizer:
-    """A tokenizer that drops white space, with its words' ids remembered.
+    """A tokenizer that drops white space and case, with its words' ids remembered.
 
     For such a tokenizer the ids of a text are the ids of its words, one after
     the other, so each distinct word is encoded once.  It travels to workers as
@@ -24,41 +35,43 @@ class WordTokenizer:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             self._json = file.read()
-        self._start()
 
-    def _start(self) -> None:
-        self._tokenizer = None
-        self._words: dict[str, bytes] = {}
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in
+                _shared(self._json)[0].encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __getstate__(self):
-        return self._json
+    @staticmethod
+    def _parts(word: str) -> tuple[str, str]:
+        core = word.rstrip(CLOSING)
+        if not core or not core[-1].isalnum():
+            core = word
+        return (core.lower() if core.isascii() else core), word[len(core):]
 
-    def __setstate__(self, state):
-        self._json = state
-        self._start()
+    def _learn(self, words: list[str], known: dict[str, bytes]) -> None:
+        """Encode new words, without the case and closing marks that do not matter.
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            # Spark already runs one task per core.
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            from tokenizers import Tokenizer
-            self._tokenizer = Tokenizer.from_str(self._json)
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+        Marks after a letter or digit are tokens of their own.
+        """
+        parts = {word: self._parts(word) for word in words}
+        new = list({p for pair in parts.values() for p in pair if p and p not in known})
+        known.update(zip(new, self._encode(new)))
+        for word, (core, marks) in parts.items():
+            known[word] = known[core] + (known[marks] if marks else b"")
 
     def ids(self, text: str) -> np.ndarray:
         """Little-endian unsigned 32-bit ids of a text, without special tokens."""
         if UNLIKE_SPACES.search(text):
             return np.frombuffer(self._encode([text])[0], "<u4")
-        words, known = text.split(), self._words
-        new = list({w for w in words if w not in known})
+        words, known = text.split(), _shared(self._json)[1]
+        new = [w for w in set(words) if w not in known]
         if new:
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
                 new = list(set(words))
-            known.update(zip(new, self._encode(new)))
+            self._learn(new, known)
         found = np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
         for word in new:
             if len(word) > LONGEST_CACHED:
-                del known[word]
+                for key in {word, *self._parts(word)}:
+                    known.pop(key, None)
         return found

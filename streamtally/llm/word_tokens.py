@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 LONGEST_CACHED = 40
-# Python splits on these four separators, the tokenizer does not.
-UNLIKE_SPACES = re.compile("[\x1c-\x1f]")
-CLOSING = ".,;:!?"
+# Python splits on these four separators, the tokenizer does not; and it lowers a
+# final sigma by the letters around it.
+UNLIKE_TOKENIZER = re.compile("[\x1c-\x1fΣ]")
+# A mark that closes a word is a token of its own.
+CLOSING = re.compile(r"(?<=[^\W_])([.,])(?=\s|$)")
 
 
 @lru_cache(maxsize=1)
@@ -35,43 +38,28 @@ class WordTokenizer:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             self._json = file.read()
+        self._started = None
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in
-                _shared(self._json)[0].encode_batch_fast(texts, add_special_tokens=False)]
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        core = word.rstrip(CLOSING)
-        if not core or not core[-1].isalnum():
-            core = word
-        return (core.lower() if core.isascii() else core), word[len(core):]
-
-    def _learn(self, words: list[str], known: dict[str, bytes]) -> None:
-        """Encode new words, without the case and closing marks that do not matter.
-
-        Marks after a letter or digit are tokens of their own.
-        """
-        parts = {word: self._parts(word) for word in words}
-        new = list({p for pair in parts.values() for p in pair if p and p not in known})
-        known.update(zip(new, self._encode(new)))
-        for word, (core, marks) in parts.items():
-            known[word] = known[core] + (known[marks] if marks else b"")
+    def __getstate__(self):
+        return {"_json": self._json, "_started": None}
 
     def ids(self, text: str) -> np.ndarray:
         """Little-endian unsigned 32-bit ids of a text, without special tokens."""
-        if UNLIKE_SPACES.search(text):
-            return np.frombuffer(self._encode([text])[0], "<u4")
-        words, known = text.split(), _shared(self._json)[1]
+        if self._started is None:
+            self._started = _shared(self._json)
+        tokenizer, known = self._started
+        if UNLIKE_TOKENIZER.search(text):
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        words = CLOSING.sub(r" \1", text.lower()).split()
         new = [w for w in set(words) if w not in known]
         if new:
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
                 new = list(set(words))
-            self._learn(new, known)
-        found = np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+            for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                known[word] = array("I", found.ids).tobytes()
+        ids = np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)
         for word in new:
             if len(word) > LONGEST_CACHED:
-                for key in {word, *self._parts(word)}:
-                    known.pop(key, None)
-        return found
+                del known[word]
+        return ids

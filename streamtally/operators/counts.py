@@ -53,9 +53,10 @@ def approx_distinct(col: str, lg_k: int = DISTINCT_SKETCH_LG_K) -> F.Column:
     1.04 / 2**(lg_k / 2), 0.4% at 16), so its memory does not grow with the
     data, and repeated values never change it.  It is a single binary
     aggregation state, which keeps the partial aggregate cheap even with
-    many registers.
+    many registers.  The sketch skips empty strings, so it gets hashes.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    hashed = F.when(F.col(col).isNotNull(), F.xxhash64(col))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k)).cast("double")
 
 
 def approx_distinct_words(tokens: DataFrame) -> DataFrame:

@@ -1,11 +1,8 @@
 """Console sessions: lines typed until the ``exit`` sentinel.
 
 The sentinel of a session is its smallest ``seq`` whose line is exactly
-``exit``.  It is found with an aggregate (one row per session) and joined
-back, rather than with a window over each session, so a session holding a
-large share of all lines is not processed by a single task: the join's
-session side is tiny, and adaptive execution broadcasts it or splits the
-oversized shuffle partitions of the line side.
+``exit``.  Whether a line comes after it is looked up in blocks of the session,
+so a session holding a large share of all lines is never one task's work.
 """
 
 from __future__ import annotations
@@ -14,27 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions import text as tx
-from streamtally.operators.text import distinct_records
+from streamtally.operators.ordering import with_prior_max
 
 SENTINEL = "exit"
 
 
-def distinct_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per (session, seq): received copies are identical rows."""
-    return distinct_records(lines, columns, keys=("session_id", "seq"))
-
-
-def sentinels(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line") == F.lit(SENTINEL)).groupBy("session_id").agg(
-        F.min("seq").alias("sentinel_seq"))
-
-
 def with_sentinel(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Distinct lines with their session's sentinel seq and a ``sent`` flag."""
-    distinct = distinct_lines(lines, columns)
-    joined = distinct.join(sentinels(distinct), "session_id", "left")
-    return joined.withColumn(
-        "sent", F.col("sentinel_seq").isNull() | (F.col("seq") < F.col("sentinel_seq")))
+    """Distinct lines with ``is_sentinel`` and ``sent``.
+
+    A line is sent if neither it nor an earlier line of its session is the
+    sentinel.  Sessions are looked through in blocks, so a long one is split.
+    """
+    marked = lines.select(*(columns or lines.columns)).withColumn(
+        "is_sentinel", (F.col("line") == F.lit(SENTINEL)).cast("int"))
+    ordered = with_prior_max(marked, ["session_id"], "seq", "is_sentinel", "ended",
+                             distinct_on=["session_id", "seq"])
+    return ordered.withColumn(
+        "sent", (F.col("is_sentinel") == 0) & (F.coalesce("ended", F.lit(0)) == 0)).drop("ended")
 
 
 def lines_to_send(lines: DataFrame) -> DataFrame:
@@ -48,7 +41,7 @@ def session_summary(lines: DataFrame) -> DataFrame:
     return marked.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("lines_received"),
         F.count_if("sent").alias("lines_sent"),
-        F.max("sentinel_seq").alias("sentinel_seq"),
+        F.min(F.when(F.col("is_sentinel") == 1, F.col("seq"))).alias("sentinel_seq"),
         F.count_if(F.col("sent") & tx.is_blank(F.col("line"))).alias("blank_lines_sent"),
         F.min("typed_at").alias("first_typed_at"),
         F.max("typed_at").alias("last_typed_at"),

@@ -220,11 +220,15 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
-def gen_retail_dataset(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Generate a data set the size of ``folder``'s and describe what was written."""
+def gen_retail_dataset(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
+                       sizes: RetailSizes = RetailSizes()) -> DataFrame:
+    """Generate the five tables and describe what was written.
+
+    Countries come from ``folder``'s country file.
+    """
     target = new_run_dir(spark, "retail")
     generate_retail_dataset(spark, _t(spark, folder, "country_lines"), target,
-                            sizes_of(spark, folder), seed)
+                            sizes, seed)
     return describe_retail_dataset(spark, target)
 
 
@@ -238,21 +242,21 @@ def gen_commodities(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED)
     return generate.gen_commodities(spark, _t(spark, folder, "commodities").count(), MAX_PRICE, seed)
 
 
-def gen_points_of_sale(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """As many shops as ``folder`` has, in countries of its country file."""
-    n = _t(spark, folder, "points_of_sale").count()
+def gen_points_of_sale(spark: SparkSession, folder: str, n: int = RetailSizes.shops,
+                       seed: int = DEFAULT_SEED) -> DataFrame:
+    """Shops 1 to ``n``, in countries of ``folder``'s country file."""
     return generate.gen_points_of_sale(spark, countries(spark, folder), n, seed)
 
 
-def gen_purchases(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """As many purchases as ``folder`` has, keyed within its dimensions' bounds.
+def gen_purchases(spark: SparkSession, folder: str, n: int = RetailSizes.purchases,
+                  max_quantity: int = MAX_QUANTITY, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Purchases 1 to ``n``, keyed within the bounds of ``folder``'s dimensions.
 
     The purchases are exported as comma-separated text and read back.
     """
-    n = _t(spark, folder, "purchases").count()
     generated = generate.gen_purchases(
         spark, _t(spark, folder, "client_ids"), _t(spark, folder, "commodities"),
-        _t(spark, folder, "points_of_sale"), n, MAX_QUANTITY, seed)
+        _t(spark, folder, "points_of_sale"), n, max_quantity, seed)
     target = new_run_dir(spark, "generated-purchases")
     files.write_csv(generated, f"{target}/purchases")
     parsed = files.read_retail_table(spark, target, "purchases")

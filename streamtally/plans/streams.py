@@ -21,15 +21,18 @@ from streamtally.sources import channels
 from streamtally.sources.tables import read_table, stream_table
 from streamtally.streaming import jobs
 
+BATCH_BYTES = 8 << 30
 DEFAULT_GROUPS = ("viewer-a", "viewer-b")
 
 
 def _text_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(spark, folder, "text_records", schemas.TEXT_RECORDS)
+    return stream_table(spark, folder, "text_records", schemas.TEXT_RECORDS,
+                        max_bytes_per_trigger=BATCH_BYTES)
 
 
 def _changelog_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(spark, folder, "count_changelog", schemas.COUNT_CHANGELOG)
+    return stream_table(spark, folder, "count_changelog", schemas.COUNT_CHANGELOG,
+                        max_bytes_per_trigger=BATCH_BYTES)
 
 
 def stream_source(spark: SparkSession, folder: str) -> DataFrame:

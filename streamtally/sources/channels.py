@@ -32,7 +32,6 @@ from streamtally.functions import codec
 from streamtally.sources import fs
 
 COMMIT_MARKER = "_SUCCESS"
-DEFAULT_TIMEOUT_S = 1800
 
 
 def append_records(df: DataFrame, channel: str) -> None:
@@ -100,10 +99,13 @@ def kafka_append_stream(stream: DataFrame, bootstrap_servers: str, topic: str,
             .start())
 
 
-def run_until_idle(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to drain its input and stop."""
+def run_until_idle(query: StreamingQuery, timeout_s: int | None = None) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to drain its input and stop.
+
+    There is no limit on the time unless the caller sets one.
+    """
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if finished is False:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish")
     error = query.exception()

@@ -24,18 +24,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one table, from its earliest record.
 
     A table stored as a folder of part files is watched as it is.  A file
     stream source needs a folder, so a table stored as a single file is read
     by watching the data set folder with a filter that admits only that file.
+    The limits bound a micro-batch, so that a long backlog is worked off in parts.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     path = table_path(folder, name)
     if fs.is_dir(spark, path):
         return reader.parquet(path)
-    return (reader.option("pathGlobFilter", f"{name}.parquet")
-            .option("recursiveFileLookup", "true").parquet(folder))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

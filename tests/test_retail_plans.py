@@ -1,8 +1,24 @@
 import pytest
+from pyspark.sql import SparkSession
 
 from streamtally.plans import retail
 from tests.compare import assert_same_rows, duck_connection
 
+
+
+def shops_like(spark: SparkSession, folder: str):
+    return retail.gen_points_of_sale(spark, folder, n=retail.sizes_of(spark, folder).shops)
+
+
+def purchases_like(spark: SparkSession, folder: str):
+    return retail.gen_purchases(spark, folder, n=retail.sizes_of(spark, folder).purchases)
+
+
+def dataset_like(spark: SparkSession, folder: str):
+    return retail.gen_retail_dataset(spark, folder, sizes=retail.sizes_of(spark, folder))
+
+
+# The statements generate as many rows as the tables hold.
 EXACT = [
     (retail.scan_countries, retail.SCAN_COUNTRIES_SQL),
     (retail.country_name_collisions, retail.COUNTRY_NAME_COLLISIONS_SQL),
@@ -19,9 +35,9 @@ EXACT = [
     (retail.purchase_dedup, retail.PURCHASE_DEDUP_SQL),
     (retail.gen_clients, retail.GEN_CLIENTS_SQL),
     (retail.gen_commodities, retail.GEN_COMMODITIES_SQL),
-    (retail.gen_points_of_sale, retail.GEN_POINTS_OF_SALE_SQL),
-    (retail.gen_purchases, retail.GEN_PURCHASES_SQL),
-    (retail.gen_retail_dataset, retail.GEN_RETAIL_DATASET_SQL),
+    (shops_like, retail.GEN_POINTS_OF_SALE_SQL),
+    (purchases_like, retail.GEN_PURCHASES_SQL),
+    (dataset_like, retail.GEN_RETAIL_DATASET_SQL),
 ]
 
 

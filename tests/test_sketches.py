@@ -99,3 +99,8 @@ def test_distinct_estimate_within_two_percent_at_high_cardinality(spark):
     row = counts.approx_distinct_words(words.repartition(8)).first()
     assert row.tokens == 900_000
     assert abs(row.distinct_words - 300_000) <= 0.02 * 300_000
+
+
+def test_distinct_estimate_counts_the_empty_word(spark):
+    words = spark.createDataFrame([("",), ("a",), ("b",), ("b",), (None,)], "word string")
+    assert words.agg(counts.approx_distinct("word")).first()[0] == pytest.approx(3, abs=0.01)

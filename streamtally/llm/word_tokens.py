@@ -15,7 +15,7 @@ LONGEST_CACHED = 40
 # final sigma by the letters around it.
 UNLIKE_TOKENIZER = re.compile("[\x1c-\x1fΣ]")
 # A mark that closes a word is a token of its own.
-CLOSING = re.compile(r"(?<=[^\W_])([.,])(?=\s|$)")
+CLOSING = re.compile(r"([.,])(?<=[^\W_][.,])(?=\s|$)")
 
 
 @lru_cache(maxsize=1)

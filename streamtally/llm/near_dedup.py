@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from streamtally.llm import shingles
 from streamtally.llm.components import connected
 from streamtally.llm.exact_dedup import all_hit, hit_cells
-from streamtally.llm.staging import stored
+from streamtally.llm.staging import bound_batches, stored
 from streamtally.sources.tables import read_table
 
 PERCENT = 75
@@ -155,6 +155,7 @@ def find_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     never the smallest, unless a component has no other.  Of rows that repeat an
     id, one is kept.
     """
+    bound_batches(docs.sparkSession)
     rows = stored(sketch(docs).withColumn("row_no", F.monotonically_increasing_id()), "sketches")
     vertices = stored(
         rows.where("n_shingles > 0").groupBy("digest").agg(

@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.llm.staging import bound_batches
 from streamtally.llm.word_tokens import WordTokenizer
 from streamtally.sources.tables import read_table
 
@@ -127,6 +128,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
     token alone.  Repeated rows are packed each.  Nothing is shuffled; memory is
     bounded by the open windows, which are closed early when they grow too many.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(WordTokenizer(tokenizer_path))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -14,11 +14,12 @@ import math
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from functools import lru_cache
 from uuid import uuid4
 
 import numpy as np
 
+from streamtally.llm.staging import known_words
+
 EDGES = ".,;:!?\"'()[]{}<>|*_-"
 CACHED_WORDS = 400_000
 COMMON_IN_TEXTS = 5
@@ -61,12 +62,6 @@ def word_ngrams(words: list[str], buckets: int) -> tuple[np.ndarray, np.ndarray]
     return found.astype(np.int64), np.bincount(np.concatenate(owners), minlength=len(marked))
 
 
-@lru_cache(maxsize=1)
-def _known_words(name: str) -> dict[str, float]:
-    """Weights of words met so far: those of one model to a worker."""
-    return {}
-
-
 @dataclass
 class SubwordClassifier:
     """Trained weights, folded into one number per n-gram for scoring.
@@ -87,7 +82,7 @@ class SubwordClassifier:
     def _score(self, words: set[str]) -> float:
         if not words:
             return 0.0
-        known = _known_words(self.name)
+        known = known_words(self.name)
         new = [w for w in words if w not in known]
         if new:
             if len(known) + len(new) > CACHED_WORDS:

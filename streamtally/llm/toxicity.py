@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.llm import subwords
+from streamtally.llm.staging import bound_batches
 from streamtally.sources.tables import read_table
 
 ROWS_PER_CLASS = 2_500
@@ -43,6 +44,7 @@ def fit(docs: DataFrame, labels: DataFrame,
 
 def toxicity_score(spark: SparkSession, model: subwords.SubwordClassifier):
     """A column function: the probability that a text is toxic."""
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

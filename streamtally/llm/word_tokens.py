@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from array import array
@@ -9,6 +10,8 @@ from functools import lru_cache
 
 import numpy as np
 
+from streamtally.llm.staging import known_words
+
 CACHED_WORDS = 1_000_000
 LONGEST_CACHED = 40
 # Python splits on these four separators, the tokenizer does not; and it lowers a
@@ -20,11 +23,11 @@ CLOSING = re.compile(r"([.,])(?<=[^\W_][.,])(?=\s|$)")
 
 @lru_cache(maxsize=1)
 def _shared(json: str):
-    """The tokenizer and its words' ids: one pair to a worker, for any number of jobs."""
+    """The tokenizer: one to a worker, for any number of jobs."""
     # Spark already runs one task per core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
-    return Tokenizer.from_str(json), {}
+    return Tokenizer.from_str(json)
 
 
 class WordTokenizer:
@@ -38,16 +41,17 @@ class WordTokenizer:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             self._json = file.read()
+        self._name = hashlib.sha256(self._json.encode()).hexdigest()
         self._started = None
 
     def __getstate__(self):
-        return {"_json": self._json, "_started": None}
+        return {"_json": self._json, "_name": self._name, "_started": None}
 
     def ids(self, text: str) -> np.ndarray:
         """Little-endian unsigned 32-bit ids of a text, without special tokens."""
         if self._started is None:
             self._started = _shared(self._json)
-        tokenizer, known = self._started
+        tokenizer, known = self._started, known_words(self._name)
         if UNLIKE_TOKENIZER.search(text):
             return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         words = CLOSING.sub(r" \1", text.lower()).split()

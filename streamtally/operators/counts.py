@@ -84,12 +84,12 @@ def heavy_hitters(tokens: DataFrame, report_share: float = 0.005,
     summaries = tokens.select("word").mapInPandas(
         misra_gries(capacity), SUMMARY_SCHEMA)
     merged = summaries.groupBy("is_total", "word").agg(F.sum("weight").alias("weight"))
-    n = merged.where("is_total").agg(F.sum("weight")).scalar()
+    # Conditions instead of filters: both readings then share one aggregate.
+    n = merged.agg(F.sum(F.when(F.col("is_total"), F.col("weight")))).scalar()
     half_error = n / F.lit(2.0 * (capacity + 1))
     cutoff = n * F.lit((report_share + exclude_share) / 2.0)
-    return (merged.where(~F.col("is_total"))
-            .select("word", (F.col("weight") + half_error).alias("est_count"))
-            .where(F.col("est_count") >= cutoff))
+    estimate = F.when(~F.col("is_total"), F.col("weight") + half_error)
+    return merged.select("word", estimate.alias("est_count")).where(F.col("est_count") >= cutoff)
 
 
 # ---------------------------------------------------------------------------

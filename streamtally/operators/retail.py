@@ -133,9 +133,11 @@ def hot_keys(purchases: DataFrame, min_share: float = 0.01,
         F.struct(F.lit(i).alias("column_index"), F.col(c).cast("long").alias("key_value"))
         for i, c in enumerate(columns)])).alias("k")).select("k.*")
     per_key = stacked.groupBy("column_index", "key_value").agg(F.count(F.lit(1)).alias("purchases"))
-    n = per_key.where(F.col("column_index") == F.lit(0)).agg(F.sum("purchases")).scalar()
+    # Conditions instead of filters: both readings then share one aggregate.
+    n = per_key.agg(F.sum(F.when(F.col("column_index") == F.lit(0), F.col("purchases")))).scalar()
+    known = F.when(F.col("key_value").isNotNull(), F.col("purchases"))
     names = F.array(*[F.lit(c) for c in columns])
-    return (per_key.where(F.col("key_value").isNotNull() & (F.col("purchases") >= n * F.lit(min_share)))
+    return (per_key.where(known >= n * F.lit(min_share))
             .select(F.element_at(names, F.col("column_index") + 1).alias("column_name"),
                     "key_value", "purchases", (F.col("purchases") / n).cast("double").alias("share")))
 

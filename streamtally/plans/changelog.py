@@ -10,7 +10,7 @@ from streamtally.operators import changelog as cl
 from streamtally.operators import counts, text
 from streamtally.plans import duckdb_sql
 from streamtally.session import new_run_dir
-from streamtally.schemas import CONSUMER_COMMITS
+from streamtally.schemas import CONSUMER_COMMITS, WORD_TOTALS
 from streamtally.sources import channels, fs
 from streamtally.sources.tables import read_table
 
@@ -29,12 +29,15 @@ def record_decode(spark: SparkSession, folder: str) -> DataFrame:
 def format_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every changelog record rendered as ``word: count``.
 
-    The lines are written to a new text folder; the returned DataFrame keeps
-    each line's record position.
+    The records are rendered once and written with their positions; the text
+    folder of lines and the returned rows both come from there.
     """
+    run = new_run_dir(spark, "count-lines")
     rendered = cl.render_records(cl.decode_changelog(_changelog(spark, folder)))
-    rendered.select("line").write.mode("errorifexists").text(new_run_dir(spark, "count-lines"))
-    return rendered
+    rendered.write.mode("errorifexists").parquet(f"{run}/records")
+    written = spark.read.schema(rendered.schema).parquet(f"{run}/records")
+    written.select("line").write.mode("errorifexists").text(f"{run}/lines")
+    return written
 
 
 def changelog_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,12 +87,18 @@ def changelog_console(spark: SparkSession, folder: str, group_id: str = DEFAULT_
 
 
 def word_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored word totals (from the changelog) plus new counts from the text channel."""
+    """Merge new counts from the text channel into a stored table of word totals.
+
+    The table starts with the changelog's totals.  Returns what it holds after.
+    """
     target = cl.latest_per_word(cl.decode_changelog(_changelog(spark, folder), with_time=False))
     records = text.distinct_records(read_table(spark, folder, "text_records"),
                                     ["partition_no", "offset_no", "value"])
     tokens = text.explode_words(records, "value", [])
-    return cl.merge_totals(target, counts.count_words(tokens))
+    table = channels.VersionedTable(spark, new_run_dir(spark, "word-totals"), WORD_TOTALS)
+    table.merge(target, lambda _, totals: totals)
+    table.merge(counts.count_words(tokens), cl.merge_totals, batch_id=0)
+    return table.read()
 
 
 _DECODED_SQL = f"""(SELECT partition_no, offset_no, decode(key) AS word,

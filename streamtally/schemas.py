@@ -52,6 +52,12 @@ TOKENS = T.StructType([
     T.StructField("word", T.StringType()),
 ])
 
+# Stored totals that new counts are merged into.
+WORD_TOTALS = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("count", T.LongType()),
+])
+
 # Running-count changelog: one row per changed word per micro-batch.
 WORD_CHANGELOG = T.StructType([
     T.StructField("word", T.StringType()),

@@ -67,3 +67,19 @@ def test_blocked_previous_value_matches_plain_lag(spark):
 def test_revenue_by_country_has_no_cartesian_join(spark, sf_small, capsys):
     plan = plan_of(retail.revenue_by_country(spark, sf_small), capsys)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_heavy_hitters_summarize_words_once(spark, sf_small):
+    found = channel.approx_top_words(spark, sf_small)
+    found.collect()
+    assert "ReusedExchange" in _final_plan(found)
+
+
+def test_hot_keys_share_one_aggregate(spark, sf_small):
+    found = retail.hot_key_report(spark, sf_small)
+    found.collect()
+    assert "ReusedExchange" in _final_plan(found)
+
+
+def _final_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

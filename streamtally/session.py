@@ -98,13 +98,15 @@ def streaming_session(spark: SparkSession) -> SparkSession:
     """A session for streaming jobs: same context, its own SQL settings.
 
     A stateful query fixes its number of state partitions at its first run,
-    from ``spark.sql.shuffle.partitions``.  Streaming jobs run in a child
-    session whose setting equals the cluster's cores, so each core serves
-    one state partition, and whose state store is RocksDB; the caller's
-    session is left untouched.
+    from ``spark.sql.shuffle.partitions``.  On a cluster the caller's setting
+    holds, whatever number of executors has registered so far; in local mode
+    it is the number of cores.  Streaming jobs run in a child session whose
+    state store is RocksDB; the caller's session is left untouched.
     """
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    partitions = (spark.sparkContext.defaultParallelism if _is_local(spark)
+                  else spark.conf.get("spark.sql.shuffle.partitions"))
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
     session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
     use_rocksdb_state(session)
     return session

@@ -88,6 +88,25 @@ def consumer_lag(commits: DataFrame, changelog: DataFrame) -> DataFrame:
     ).withColumn("lag", F.greatest(F.col("end_offset") - F.col("committed_offset"), F.lit(0)))
 
 
+def compact(changelog: DataFrame, commits: DataFrame) -> DataFrame:
+    """The changelog without outdated totals that every group has read.
+
+    Kept are each key's last record in its partition, and all records from the
+    smallest position of the groups that committed there.  Last records come from
+    an aggregate, so a key with many updates costs one row per task.
+    """
+    floors = committed_positions(commits).groupBy("partition_no").agg(
+        F.min("committed_offset").alias("_floor"))
+    unread = (distinct_records(changelog).join(floors, "partition_no")
+              .where(F.col("offset_no") >= F.col("_floor")))
+    last = changelog.groupBy("partition_no", "key").agg(
+        F.max(F.struct("offset_no", "value", "produced_at")).alias("m"))
+    read = (last.select("partition_no", "m.offset_no", "key", "m.value", "m.produced_at")
+            .join(floors, "partition_no", "left")
+            .where(F.col("_floor").isNull() | (F.col("offset_no") < F.col("_floor"))))
+    return unread.unionByName(read).select("partition_no", "offset_no", "key", "value", "produced_at")
+
+
 def read_from_position(changelog: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
     """Records at or after ``group_id``'s committed position, decoded and rendered.
 

@@ -95,7 +95,7 @@ def heavy_hitters(tokens: DataFrame, report_share: float = 0.005,
 # ---------------------------------------------------------------------------
 # Count-min sketch estimates
 
-def sketch_word_counts(tokens: DataFrame, epsilon: float = 0.001, depth: int = 7) -> DataFrame:
+def sketch_word_counts(tokens: DataFrame, epsilon: float = 0.00025, depth: int = 3) -> DataFrame:
     """Count-min sketch estimate for every distinct word.
 
     The sketch is ``depth`` rows of ``ceil(e / epsilon)`` counters, filled by
@@ -103,7 +103,8 @@ def sketch_word_counts(tokens: DataFrame, epsilon: float = 0.001, depth: int = 7
     at most that many cells.  Its size is fixed by ``epsilon`` and ``depth``
     alone, so it is broadcast to the distinct words for lookup.  An estimate
     never falls below the true count, and exceeds it by more than
-    ``epsilon * N`` with probability at most ``exp(-depth)``.
+    ``epsilon * N`` with probability at most ``exp(-depth)``.  With the defaults it
+    exceeds it by 0.1% of N for fewer than one word in a thousand.
     """
     width = math.ceil(math.e / epsilon)
 

@@ -101,10 +101,10 @@ def explode_words(df: DataFrame, value_col: str, keep: list[str], word: str = "w
     return _pre_split(tabs, keep, "_tab", " ").select(*keep, F.explode(_pieces(" ")).alias(word))
 
 
-def cleanse_records(records: DataFrame) -> DataFrame:
+def cleanse_records(records: DataFrame, keys: tuple[str, ...] = RECORD_KEY) -> DataFrame:
     """Token records of the text channel: the cleanser's output."""
-    return explode_tokens(records, "value", ["partition_no", "offset_no", "record_key"]).select(
-        "partition_no", "offset_no", F.col("token_no").cast("int"), "record_key", "word")
+    return explode_tokens(records, "value", [*keys, "record_key"]).select(
+        *keys, F.col("token_no").cast("int"), "record_key", "word")
 
 
 def cleanse_documents(documents: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from streamtally.operators import changelog as cl
 from streamtally.operators import counts, text
 from streamtally.plans import duckdb_sql
 from streamtally.session import new_run_dir
-from streamtally.schemas import CONSUMER_COMMITS, WORD_TOTALS
+from streamtally.schemas import CONSUMER_COMMITS, COUNT_CHANGELOG, WORD_TOTALS
 from streamtally.sources import channels, fs
 from streamtally.sources.tables import read_table
 
@@ -55,6 +55,14 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return cl.consumer_lag(read_table(spark, folder, "consumer_commits"), _changelog(spark, folder))
 
 
+def changelog_compact(spark: SparkSession, folder: str) -> DataFrame:
+    """A new changelog without outdated totals that no consumer group has yet to read."""
+    channel = new_run_dir(spark, "compacted-changelog")
+    channels.append_records(
+        cl.compact(_changelog(spark, folder), read_table(spark, folder, "consumer_commits")), channel)
+    return channels.read_channel(spark, channel, COUNT_CHANGELOG)
+
+
 def read_as_group(spark: SparkSession, changelog: DataFrame, commits: DataFrame, group_id: str,
                   commits_channel: str, output: str) -> DataFrame:
     """One run of a consumer group over the changelog.
@@ -148,3 +156,13 @@ WORD_TOTALS_MERGE_SQL = f"""
 SELECT coalesce(t.word, s.word) AS word, (coalesce(t."count", 0) + coalesce(s."count", 0))::BIGINT AS "count"
 FROM {_SNAPSHOT_COUNTS_SQL} t FULL OUTER JOIN {_CHANNEL_COUNTS_SQL} s ON t.word = s.word
 """
+CHANGELOG_COMPACT_SQL = """
+WITH floors AS (SELECT partition_no, min(committed_offset) AS floor_offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_id, partition_no
+                               ORDER BY committed_at DESC, committed_offset DESC) AS n
+  FROM consumer_commits) WHERE n = 1 GROUP BY partition_no)
+SELECT partition_no, offset_no, key, value, produced_at FROM (
+  SELECT r.*, floor_offset, max(offset_no) OVER (PARTITION BY r.partition_no, key) AS last_offset
+  FROM (SELECT DISTINCT * FROM count_changelog) r LEFT JOIN floors f ON f.partition_no = r.partition_no)
+WHERE offset_no >= floor_offset OR offset_no = last_offset
+"""

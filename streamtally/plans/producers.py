@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from streamtally.functions import text as tx
 from streamtally.operators import counts, sessions, text
 from streamtally.plans import duckdb_sql
-from streamtally.schemas import LINE_RECORDS
+from streamtally.schemas import PRODUCED_RECORDS
 from streamtally.session import new_run_dir, spread
 from streamtally.sources import channels
 from streamtally.sources.tables import read_table
@@ -29,18 +29,36 @@ def file_records(files: DataFrame) -> DataFrame:
     return text.file_tokens(files)
 
 
+def _publish(records: DataFrame, producer: str, source: str, number: str, channel: str) -> None:
+    channels.append_records(records.select(
+        F.lit(producer).alias("producer"), F.col(source).alias("source_id"),
+        F.col(number).alias("record_no"), "record_key", "value"), channel)
+
+
+def publish_files(files: DataFrame, channel: str) -> None:
+    """Append every token of the files to the producers' text channel."""
+    _publish(file_records(files), "file", "file_id", "token_no", channel)
+
+
+def publish_lines(lines: DataFrame, channel: str) -> None:
+    """Append the console lines before each session's sentinel to the text channel."""
+    _publish(sessions.lines_to_send(lines), "console", "session_id", "seq", channel)
+
+
 def scan_file_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every file token to a new text channel and read the channel."""
-    channel = new_run_dir(spark, "file-tokens")
-    channels.append_records(file_records(_files(spark, folder)), channel)
-    return spark.read.parquet(channel)
+    channel = new_run_dir(spark, "text-channel")
+    publish_files(_files(spark, folder), channel)
+    return channels.read_channel(spark, channel, PRODUCED_RECORDS).select(
+        F.col("source_id").alias("file_id"), F.col("record_no").alias("token_no"), "record_key", "value")
 
 
 def ingest_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Publish console lines before each session's sentinel; read them back."""
-    channel = new_run_dir(spark, "console-lines")
-    channels.append_records(sessions.lines_to_send(read_table(spark, folder, "console_lines")), channel)
-    return channels.read_channel(spark, channel, LINE_RECORDS).select("session_id", "seq", "value")
+    channel = new_run_dir(spark, "text-channel")
+    publish_lines(read_table(spark, folder, "console_lines"), channel)
+    return channels.read_channel(spark, channel, PRODUCED_RECORDS).select(
+        F.col("source_id").alias("session_id"), F.col("record_no").alias("seq"), "value")
 
 
 def console_session_summary(spark: SparkSession, folder: str) -> DataFrame:

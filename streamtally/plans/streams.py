@@ -15,7 +15,7 @@ from streamtally import schemas
 from streamtally.operators import sessions, text
 from streamtally.plans import changelog as changelog_sql
 from streamtally.plans import channel as channel_sql
-from streamtally.plans import producers as producer_sql
+from streamtally.plans import producers
 from streamtally.session import new_run_dir, streaming_session
 from streamtally.sources import channels
 from streamtally.sources.tables import read_table, stream_table
@@ -64,22 +64,22 @@ def text_cleanser(spark: SparkSession, folder: str) -> DataFrame:
     """The token channel the streaming cleanser publishes."""
     spark = streaming_session(spark)
     run = new_run_dir(spark, "cleanser")
-    jobs.run_cleanser(_text_stream(spark, folder), f"{run}/tokens", f"{run}/checkpoint")
-    return channels.read_channel(spark, f"{run}/tokens", schemas.TOKENS)
+    jobs.run_cleanser(_text_stream(spark, folder), f"{run}/tokens", f"{run}/metrics",
+                      f"{run}/checkpoint")
+    return channels.read_channel(spark, f"{run}/tokens", schemas.TOKENS).select(*schemas.TOKENS.names)
 
 
 def stream_tap_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch of the streaming cleanser: what passed each stage.
 
-    Distinct records, null values, tokens and empty tokens, as observed on
-    the stream while the cleanser publishes its token channel.
+    Distinct records, null values, tokens and empty tokens, observed and stored
+    while the cleanser publishes its token channel.
     """
     spark = streaming_session(spark)
     run = new_run_dir(spark, "cleanser-metrics")
-    metrics = jobs.run_cleanser(_text_stream(spark, folder), f"{run}/tokens", f"{run}/checkpoint")
-    rows = [tuple(int(m[k]) for k in ("batch_id", *jobs.TAP_METRICS)) for m in metrics]
-    return spark.createDataFrame(
-        rows, "batch_id bigint, records bigint, null_values bigint, tokens bigint, empty_tokens bigint")
+    jobs.run_cleanser(_text_stream(spark, folder), f"{run}/tokens", f"{run}/metrics",
+                      f"{run}/checkpoint")
+    return jobs.read_tap_metrics(spark, f"{run}/metrics")
 
 
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,25 +90,50 @@ def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.changelog_snapshot(jobs.read_changelog(spark, f"{run}/changelog"))
 
 
-def streaming_text_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Three independent stages linked by channels: cleanse, count, render.
+def count_text(spark: SparkSession, records: DataFrame, run: str,
+               keys: tuple[str, ...] = text.RECORD_KEY) -> DataFrame:
+    """Cleanse, count and render a stream of records in three linked stages.
 
-    Returns the latest rendered line per word.
+    Each stage reads the channel of the one before it and keeps its own position
+    below ``run``, so it can be restarted alone.  Returns the latest rendered line
+    per word.
     """
-    spark = streaming_session(spark)
-    run = new_run_dir(spark, "text-count")
     tokens, changelog, lines = f"{run}/tokens", f"{run}/changelog", f"{run}/lines"
-    jobs.run_cleanser(_text_stream(spark, folder), tokens, f"{run}/checkpoints/cleanser")
-    jobs.run_counter(channels.stream_channel(spark, tokens, schemas.TOKENS), changelog,
-                     f"{run}/checkpoints/counter")
-    jobs.run_renderer(channels.stream_channel(spark, changelog, schemas.WORD_CHANGELOG), lines,
-                      f"{run}/checkpoints/renderer")
+    jobs.run_cleanser(records, tokens, f"{run}/metrics", f"{run}/checkpoints/cleanser", keys)
+    jobs.run_counter(channels.stream_channel(spark, tokens, jobs.TOKEN_WORDS,
+                                             max_bytes_per_trigger=BATCH_BYTES),
+                     changelog, f"{run}/checkpoints/counter")
+    jobs.run_renderer(channels.stream_channel(spark, changelog, schemas.WORD_CHANGELOG,
+                                              max_bytes_per_trigger=BATCH_BYTES),
+                      lines, f"{run}/checkpoints/renderer")
     rendered = spark.read.parquet(lines)
     latest = F.max_by(F.struct("count", "line"), "batch_id").alias("m")
     return rendered.groupBy("word").agg(latest).select(
         "word", F.col("m.count").alias("count"), F.col("m.line").alias("line"))
 
 
+def streaming_text_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The text channel cleansed, counted and rendered by linked streaming stages."""
+    spark = streaming_session(spark)
+    return count_text(spark, _text_stream(spark, folder), new_run_dir(spark, "text-count"))
+
+
+def count_produced(spark: SparkSession, channel: str, run: str) -> DataFrame:
+    """Cleanse, count and render what the producers have published to a channel."""
+    records = channels.stream_channel(spark, channel, schemas.PRODUCED_RECORDS,
+                                      max_bytes_per_trigger=BATCH_BYTES)
+    return count_text(spark, records, run, schemas.PRODUCED_KEY)
+
+
+def publish_and_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and console sessions published to one channel, then counted from it."""
+    spark = streaming_session(spark)
+    run = new_run_dir(spark, "publish-and-count")
+    producers.publish_files(read_table(spark, folder, "text_files"), f"{run}/text")
+    producers.publish_lines(read_table(spark, folder, "console_lines"), f"{run}/text")
+    return count_produced(spark, f"{run}/text", run)
+
+
 def changelog_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The count changelog with redelivered copies removed, via a stream."""
     spark = streaming_session(spark)
@@ -142,13 +167,16 @@ def changelog_source(spark: SparkSession, folder: str,
 
 _TOKENS_SQL = channel_sql.TOKENS_SQL
 STREAM_SOURCE_SQL = "SELECT DISTINCT * FROM text_records"
-STREAM_SINK_SQL = f"SELECT session_id, seq, NULL::VARCHAR AS record_key, value FROM ({producer_sql.INGEST_LINES_SQL})"
+STREAM_SINK_SQL = f"SELECT session_id, seq, NULL::VARCHAR AS record_key, value FROM ({producers.INGEST_LINES_SQL})"
 TEXT_CLEANSER_SQL = f"SELECT partition_no, offset_no, token_no, record_key, word FROM {_TOKENS_SQL}"
 STREAM_WORD_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS \"count\" FROM {_TOKENS_SQL} GROUP BY word"
 STREAMING_TEXT_COUNT_SQL = f"""
 SELECT word, "count", coalesce(word, 'null') || ': ' || "count"::VARCHAR AS line
 FROM ({STREAM_WORD_COUNT_SQL})
 """
+PUBLISH_AND_COUNT_SQL = f"""
+SELECT word, "count", word || ': ' || "count"::VARCHAR AS line FROM ({producers.SOURCE_WORD_COUNT_SQL})
+"""
 CHANGELOG_DEDUP_SQL = "SELECT DISTINCT * FROM count_changelog"
 CHANGELOG_SNAPSHOT_UPSERT_SQL = f"SELECT word, \"count\", offset_no FROM ({changelog_sql.CHANGELOG_SNAPSHOT_SQL})"
 CHANGELOG_SOURCE_SQL = " UNION ALL ".join(

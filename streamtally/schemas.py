@@ -43,6 +43,17 @@ TEXT_FILES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# Text channel fed by the producers.  A record is known by its producer, the file
+# or session it comes from, and its number there, however often it is published.
+PRODUCED_RECORDS = T.StructType([
+    T.StructField("producer", T.StringType()),
+    T.StructField("source_id", T.LongType()),
+    T.StructField("record_no", T.LongType()),
+    T.StructField("record_key", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
+PRODUCED_KEY = ("producer", "source_id", "record_no")
+
 # Token channel written by the cleanser.
 TOKENS = T.StructType([
     T.StructField("partition_no", T.IntegerType()),
@@ -52,6 +63,15 @@ TOKENS = T.StructType([
     T.StructField("word", T.StringType()),
 ])
 
+# What passed the cleanser's stages in one micro-batch.
+TAP_METRICS = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("records", T.LongType()),
+    T.StructField("null_values", T.LongType()),
+    T.StructField("tokens", T.LongType()),
+    T.StructField("empty_tokens", T.LongType()),
+])
+
 # Stored totals that new counts are merged into.
 WORD_TOTALS = T.StructType([
     T.StructField("word", T.StringType()),

@@ -29,6 +29,9 @@ RECOMMENDED_CONF = {
 }
 
 
+SCAN_PARTITIONS = "spark.streamtally.scanPartitions"
+
+
 def build_session(master: str | None = None, app_name: str = "streamtally",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
@@ -113,13 +116,10 @@ def streaming_session(spark: SparkSession) -> SparkSession:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it arrives in fewer partitions.
+    """Deal a scan into as many partitions as ``spark.streamtally.scanPartitions`` says.
 
-    Large inputs already arrive in many file splits and pass through
-    untouched; a small table stored as one row group would otherwise be
-    tokenized by a single task.
+    Without the setting the scan keeps its file splits, which suits large tables.
+    It helps with a table stored as one row group, which one task would tokenize.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -45,11 +45,17 @@ def read_channel(spark: SparkSession, channel: str, schema: T.StructType) -> Dat
 
 
 def stream_channel(spark: SparkSession, channel: str, schema: T.StructType,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a channel from its earliest record."""
+                   max_files_per_trigger: int | None = None,
+                   max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a channel from its earliest record.
+
+    The limits bound a micro-batch, so that a long backlog is worked off in parts.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(channel)
 
 

@@ -7,7 +7,8 @@ and stop, and a restart under the same checkpoint continues exactly where the
 last run ended.  Run them on a schedule, or swap the trigger for a
 processing-time trigger to keep them running.
 
-* ``run_cleanser``: text records -> token channel (append).
+* ``run_cleanser``: text records -> token channel, and metrics of each
+  micro-batch, each in one ``batch_id=N`` folder.
 * ``run_counter``: tokens -> running count per word -> changelog with one
   ``batch_id=N`` folder per micro-batch holding every word whose total
   changed.  A replayed micro-batch finds its folder committed and writes
@@ -22,47 +23,60 @@ processing-time trigger to keep them running.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtally.functions import codec
 from streamtally.operators import changelog as cl
 from streamtally.operators import counts, text
-from streamtally.schemas import WORD_CHANGELOG
+from streamtally.schemas import TAP_METRICS, WORD_CHANGELOG
 from streamtally.session import use_rocksdb_state
 from streamtally.sources import channels, fs
 from streamtally.sources.channels import VersionedTable, append_stream, run_until_idle
 
 
-TAP_METRICS = ("records", "null_values", "tokens", "empty_tokens")
+TOKEN_WORDS = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+])
 
 
-def run_cleanser(records: DataFrame, token_channel: str, checkpoint: str) -> list[dict]:
+def run_cleanser(records: DataFrame, token_root: str, metrics_root: str, checkpoint: str,
+                 keys: tuple[str, ...] = text.RECORD_KEY) -> None:
     """Cleanse a stream of text records into the token channel.
 
-    Redelivered copies of a record are dropped against the keys kept in the
-    state store, however late they arrive.  The record and token stages are
-    tapped; returns, per micro-batch of this run, the batch id with the
-    distinct records, null values, tokens and empty tokens that passed.
+    Redelivered copies of a record, known by its ``keys``, are dropped against
+    those kept in the state store, however late they arrive.  Each micro-batch
+    publishes its tokens and then what passed its stages: distinct records, null
+    values, tokens and empty tokens.  A replayed micro-batch adds only what is
+    missing.
     """
     use_rocksdb_state(records.sparkSession)
-    distinct = text.distinct_records(records).observe(
-        "record_tap", F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("value").isNull()).alias("null_values"))
-    tokens = text.cleanse_records(distinct).observe(
-        "token_tap", F.count(F.lit(1)).alias("tokens"),
-        F.count_if(F.col("word") == F.lit("")).alias("empty_tokens"))
-    query = append_stream(tokens, token_channel, checkpoint)
-    return [_tap_metrics(progress) for progress in query.recentProgress
-            if progress.observedMetrics]
-
-
-def _tap_metrics(progress) -> dict:
-    seen = {"batch_id": progress.batchId}
-    for tap in progress.observedMetrics.values():
-        seen.update({name: tap[name] for name in TAP_METRICS if name in tap})
-    return seen
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        record_tap, token_tap = Observation(), Observation()
+        tokens = text.tap_tokens(
+            text.cleanse_records(text.tap_records(batch, record_tap), keys), token_tap)
+        if not channels.write_batch(tokens, token_root, batch_id):
+            if channels.batch_committed(spark, metrics_root, batch_id):
+                return
+            tokens.write.format("noop").mode("overwrite").save()
+        seen = {"batch_id": batch_id, **record_tap.get, **token_tap.get}
+        row = tuple(seen[name] for name in TAP_METRICS.names)
+        channels.write_batch(spark.createDataFrame([row], TAP_METRICS).drop("batch_id"),
+                             metrics_root, batch_id)
+
+    query = (text.distinct_records(records, keys=keys).writeStream
+             .option("checkpointLocation", checkpoint)
+             .foreachBatch(publish).trigger(availableNow=True).start())
+    run_until_idle(query)
+
+
+def read_tap_metrics(spark: SparkSession, metrics_root: str) -> DataFrame:
+    """What passed the cleanser's stages, for every micro-batch so far."""
+    return spark.read.schema(TAP_METRICS).parquet(metrics_root).select(*TAP_METRICS.names)
 
 
 def _publish_changes(changelog_root: str):

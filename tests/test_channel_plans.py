@@ -20,6 +20,7 @@ EXACT = [
     (changelog.changelog_order_audit, changelog.CHANGELOG_ORDER_AUDIT_SQL),
     (changelog.consumer_lag, changelog.CONSUMER_LAG_SQL),
     (changelog.changelog_console, changelog.CHANGELOG_CONSOLE_SQL),
+    (changelog.changelog_compact, changelog.CHANGELOG_COMPACT_SQL),
     (changelog.word_totals_merge, changelog.WORD_TOTALS_MERGE_SQL),
 ]
 

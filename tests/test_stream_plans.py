@@ -10,6 +10,7 @@ EXACT = [
     (streams.stream_tap_metrics, streams.STREAM_TAP_METRICS_SQL),
     (streams.stream_word_count, streams.STREAM_WORD_COUNT_SQL),
     (streams.streaming_text_count, streams.STREAMING_TEXT_COUNT_SQL),
+    (streams.publish_and_count, streams.PUBLISH_AND_COUNT_SQL),
     (streams.changelog_dedup, streams.CHANGELOG_DEDUP_SQL),
     (streams.changelog_snapshot_upsert, streams.CHANGELOG_SNAPSHOT_UPSERT_SQL),
     (streams.changelog_source, streams.CHANGELOG_SOURCE_SQL),

@@ -7,6 +7,8 @@ import datetime as dt
 
 
 from streamtally import schemas
+from streamtally.operators import changelog
+from streamtally.plans import producers, streams
 from streamtally.session import new_run_dir
 from streamtally.sources import channels
 from streamtally.streaming import jobs
@@ -127,22 +129,69 @@ def test_cleanser_positions_and_null_values(spark):
     run = new_run_dir(spark, "test-cleanser")
     channels.append_records(_records(spark, [(0, 0, "A b\n\nc"), (0, 1, None), (0, 2, "")]), f"{run}/in")
     jobs.run_cleanser(channels.stream_channel(spark, f"{run}/in", schemas.TEXT_RECORDS),
-                      f"{run}/tokens", f"{run}/ck")
+                      f"{run}/tokens", f"{run}/metrics", f"{run}/ck")
     got = sorted((r.offset_no, r.token_no, r.word)
                  for r in channels.read_channel(spark, f"{run}/tokens", schemas.TOKENS).collect())
     assert got == [(0, 0, "a"), (0, 1, "b"), (0, 2, ""), (0, 3, "c"), (2, 0, "")]
 
 
+def _cleanse(spark, run, **limits):
+    stream = channels.stream_channel(spark, f"{run}/in", schemas.TEXT_RECORDS, **limits)
+    jobs.run_cleanser(stream, f"{run}/tokens", f"{run}/metrics", f"{run}/ck")
+    return sorted(map(tuple, jobs.read_tap_metrics(spark, f"{run}/metrics").collect()))
+
+
 def test_cleanser_reports_stage_metrics_per_micro_batch(spark):
     run = new_run_dir(spark, "test-tap")
     channels.append_records(_records(spark, [(0, 0, "a -"), (0, 0, "a -"), (0, 1, None)]), f"{run}/in")
-    stream = channels.stream_channel(spark, f"{run}/in", schemas.TEXT_RECORDS)
-    metrics = jobs.run_cleanser(stream, f"{run}/tokens", f"{run}/ck")
-    assert metrics == [{"batch_id": 0, "records": 2, "null_values": 1, "tokens": 1, "empty_tokens": 0}]
+    assert _cleanse(spark, run) == [(0, 2, 1, 1, 0)]
     channels.append_records(_records(spark, [(1, 0, "")]), f"{run}/in")
-    stream = channels.stream_channel(spark, f"{run}/in", schemas.TEXT_RECORDS)
-    metrics = jobs.run_cleanser(stream, f"{run}/tokens", f"{run}/ck")
-    assert metrics == [{"batch_id": 1, "records": 1, "null_values": 0, "tokens": 1, "empty_tokens": 1}]
+    assert _cleanse(spark, run) == [(0, 2, 1, 1, 0), (1, 1, 0, 1, 1)]
+
+
+def test_metrics_outlast_the_progress_reports_spark_keeps(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    run = new_run_dir(spark, "test-many-batches")
+    for i in range(5):
+        channels.append_records(_records(session, [(0, i, "a b")]).coalesce(1), f"{run}/in")
+    assert _cleanse(session, run, max_files_per_trigger=1) == [(i, 1, 0, 2, 0) for i in range(5)]
+
+
+def test_replayed_batch_adds_the_metrics_it_lacks(spark):
+    run = new_run_dir(spark, "test-tap-replay")
+    channels.append_records(_records(spark, [(0, 0, "a b")]), f"{run}/in")
+    written = spark.createDataFrame([(0, 0, 0, None, "a"), (0, 0, 1, None, "b")], schemas.TOKENS)
+    assert channels.write_batch(written, f"{run}/tokens", 0)
+    assert _cleanse(spark, run) == [(0, 1, 0, 2, 0)]
+    assert channels.read_channel(spark, f"{run}/tokens", schemas.TOKENS).count() == 2
+
+
+def test_both_producers_feed_one_count(spark):
+    run = new_run_dir(spark, "test-producers")
+    files = spark.createDataFrame([(1, "p", T0, 9, "Red, red\n- x"), (2, "q", T0, 0, "")], schemas.TEXT_FILES)
+    lines = spark.createDataFrame(
+        [(1, 0, "red  tea", T0), (1, 1, "Exit", T0), (1, 2, "exit", T0), (1, 3, "exit", T0), (1, 4, "late", T0)],
+        schemas.CONSOLE_LINES)
+    expected = [("", 2, ": 2"), ("exit", 1, "exit: 1"), ("red", 3, "red: 3"), ("tea", 1, "tea: 1"), ("x", 1, "x: 1")]
+    for publish, source in [(producers.publish_files, files), (producers.publish_lines, lines)]:
+        publish(source, f"{run}/text")
+    assert sorted(map(tuple, streams.count_produced(spark, f"{run}/text", run).collect())) == expected
+    # Published again, later: no count changes.
+    producers.publish_files(files, f"{run}/text")
+    assert sorted(map(tuple, streams.count_produced(spark, f"{run}/text", run).collect())) == expected
+
+
+def test_compaction_keeps_unread_and_last_records(spark):
+    log = _wire(spark, [(0, 0, "a", 1), (0, 1, "a", 2), (0, 2, "b", 1), (0, 3, "a", 3), (0, 3, "a", 3),
+                        (0, 4, "a", 4), (1, 0, "c", 1), (1, 1, "c", 2)])
+    later = T0 + dt.timedelta(hours=1)
+    commits = spark.createDataFrame([("g", 0, 4, T0), ("g", 0, 3, later), ("g", 0, 2, later), ("h", 0, 5, T0)],
+                                    schemas.CONSUMER_COMMITS)
+    kept = changelog.compact(log, commits)
+    assert sorted((r.partition_no, r.offset_no) for r in kept.collect()) == [(0, 2), (0, 3), (0, 4), (1, 1)]
+    assert sorted(map(tuple, changelog.compact(kept, commits).collect())) == sorted(map(tuple, kept.collect()))
 
 
 def test_kafka_records_use_the_wire_form(spark):

@@ -1,12 +1,10 @@
-"""Words inside host names, and a naive Bayes score over a url's words."""
+"""Words inside host names and paths."""
 
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
-LETTERS = re.compile("[a-z]+|[0-9]+")
 LONGEST_WORD = 20
 
 
@@ -14,26 +12,16 @@ class Segmenter:
     """Splits concatenated names into their likeliest words (unigram Viterbi).
 
     Known words cost minus the logarithm of their frequency.  An unknown stretch
-    costs more with each letter, so it is used only where no words fit.
+    costs more with each letter, so it is used only where no words fit.  ``counts``
+    needs only the words inside the names to split, if ``total`` has the sum of all.
     """
 
-    def __init__(self, counts: Mapping[str, int]):
-        total = sum(counts.values()) + 1
+    def __init__(self, counts: Mapping[str, int], total: int | None = None):
+        total = (sum(counts.values()) if total is None else total) + 1
         self.cost = {w: math.log(total / n) for w, n in counts.items() if n > 0}
         self.unknown = math.log(total) + 2.0
-        self._split: dict[str, list[str]] = {}
-
-    def __getstate__(self):
-        return {**self.__dict__, "_split": {}}
 
     def split(self, name: str) -> list[str]:
-        if name not in self._split:
-            if len(self._split) > 200_000:
-                self._split.clear()
-            self._split[name] = self._viterbi(name)
-        return self._split[name]
-
-    def _viterbi(self, name: str) -> list[str]:
         best, back = [0.0], [0]
         for end in range(1, len(name) + 1):
             options = []
@@ -49,27 +37,3 @@ class Segmenter:
             words.append(name[back[end]:end])
             end = back[end]
         return words[::-1]
-
-    def tokens(self, host: str, path: str) -> list[str]:
-        """Tokens of a url: words of the host, and words of the path, marked."""
-        labels = host.lower().split(".")
-        found = [f"h:{w}" for label in labels for run in LETTERS.findall(label)
-                 for w in self.split(run)]
-        return found + [f"p:{w}" for run in LETTERS.findall(path.lower()) if not run.isdigit()
-                        for w in self.split(run)]
-
-
-class NaiveBayes:
-    """Multinomial naive Bayes of two classes with add-one smoothing."""
-
-    def __init__(self, counts: Iterable[tuple[str, int, int]], urls: tuple[int, int]):
-        rows = list(counts)
-        allowed = sum(a for _, a, _ in rows) + len(rows) + 1
-        blocked = sum(b for _, _, b in rows) + len(rows) + 1
-        self.weight = {t: math.log((b + 1) / blocked) - math.log((a + 1) / allowed)
-                       for t, a, b in rows}
-        self.prior = math.log((urls[1] + 1) / (urls[0] + 1))
-
-    def log_odds(self, tokens: Iterable[str]) -> float:
-        """Log odds of class 1; tokens never seen in training say nothing."""
-        return self.prior + math.fsum(self.weight.get(t, 0.0) for t in tokens)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm.host_words import NaiveBayes, Segmenter
+from streamtally.llm.host_words import LONGEST_WORD, Segmenter
 from streamtally.llm.staging import stored
 from streamtally.sources.tables import read_table
 
@@ -31,8 +31,6 @@ RULES = (
 # examples of the blocked class.
 UNWANTED = ("ads", "adult", "bets", "betting", "casino", "escort", "gambling", "loans", "pills",
             "poker", "porn", "sex", "spam", "viagra", "warez", "xxx")
-# A word or token is kept if it makes up this share of all, so at most a million are.
-LEAST_SHARE = 1e-6
 
 
 def with_parts(pages: DataFrame) -> DataFrame:
@@ -57,12 +55,72 @@ def matching_rule(rules: tuple[Rule, ...]) -> Column:
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """How often each common word of 2 to 20 letters occurs in a ``text`` column."""
+    """How often each word of 2 to 20 letters occurs in a ``text`` column."""
     words = texts.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word"))
-    counts = stored(words.where(F.length("word").between(2, 20)).groupBy("word").count(),
-                    "word-counts")
-    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    return counts.where(F.col("count") >= LEAST_SHARE * total)
+    return stored(words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count(),
+                  "word-counts")
+
+
+def with_unwanted(words: DataFrame, unwanted: tuple[str, ...]) -> tuple[DataFrame, int]:
+    """The word table with unwanted words made common enough to be found, and its total."""
+    listed = F.col("word").isin(*unwanted)
+    own = {r["word"]: r["count"] for r in words.where(listed).collect()}
+    common, total = words.agg(F.coalesce(F.max("count"), F.lit(1)),
+                              F.coalesce(F.sum("count"), F.lit(0))).first()
+    raised = {w: max(common // 100, own.get(w, 0), 1) for w in unwanted}
+    added = words.sparkSession.createDataFrame(list(raised.items()), "word string, count long")
+    return (words.where(~listed).select("word", "count").unionByName(added),
+            total - sum(own.values()) + sum(raised.values()))
+
+
+def split_names(names: DataFrame, words: DataFrame, total: int) -> DataFrame:
+    """``name`` and the ``words`` it splits into, for distinct names.
+
+    Every part of a name is looked up in the word table by a join, so the table
+    can have any size, and a name travels with the words inside it only.
+    """
+    names = stored(names.withColumn("name_id", F.monotonically_increasing_id()), "url-names")
+    places = F.sequence(F.lit(1), F.length("name"))
+    stretches = names.select("name_id", F.explode(F.transform(
+        places, lambda at: F.substring("name", at, F.lit(LONGEST_WORD)))).alias("stretch"))
+    parts = stretches.select("name_id", F.explode(F.transform(
+        F.sequence(F.lit(1), F.length("stretch")),
+        lambda size: F.substring("stretch", F.lit(1), size))).alias("word"))
+    known = parts.join(words, "word").groupBy("name_id").agg(
+        F.collect_set(F.struct("word", "count")).alias("known"))
+
+    @F.pandas_udf("array<string>")
+    def split(name: pd.Series, word: pd.Series, count: pd.Series) -> pd.Series:
+        return pd.Series([Segmenter({} if w is None else dict(zip(w, c)), total).split(n)
+                          for n, w, c in zip(name, word, count)], dtype="object")
+
+    return names.join(known, "name_id", "left").select(
+        "name", split("name", "known.word", "known.count").alias("words"))
+
+
+def url_tokens(parts: DataFrame, words: DataFrame, total: int) -> DataFrame:
+    """``row_no`` and ``token``: words of each host (h:) and path (p:)."""
+    def marked(mark: str, column: str, pattern: str) -> Column:
+        return F.transform(F.regexp_extract_all(F.lower(column), F.lit(pattern), 0),
+                           lambda name: F.struct(F.lit(mark).alias("mark"), name.alias("name")))
+
+    found = parts.select("row_no", F.inline(F.concat(marked("h:", "host", "[a-z]+|[0-9]+"),
+                                                     marked("p:", "path", "[a-z]+"))))
+    splits = split_names(found.select("name").distinct(), words, total)
+    return found.join(splits, "name").select("row_no", "mark", F.explode("words").alias("word")).select(
+        "row_no", F.concat("mark", "word").alias("token"))
+
+
+def token_weights(tokens: DataFrame, blocked: DataFrame) -> DataFrame:
+    """What each token adds to the log odds of the blocked class, with add-one smoothing."""
+    counts = stored(tokens.join(blocked, "row_no").groupBy("token").agg(
+        F.sum(1 - F.col("blocked")).alias("allowed"), F.sum("blocked").alias("blocked")),
+        "token-counts")
+    kinds, allowed, blocked_ = counts.agg(F.count("*"), F.coalesce(F.sum("allowed"), F.lit(0)),
+                                          F.coalesce(F.sum("blocked"), F.lit(0))).first()
+    return counts.select("token", (F.log((F.col("blocked") + 1) / (blocked_ + kinds + 1))
+                                   - F.log((F.col("allowed") + 1) / (allowed + kinds + 1)))
+                         .alias("weight"))
 
 
 def judge(pages: DataFrame, words: DataFrame, rules: tuple[Rule, ...] = RULES,
@@ -74,43 +132,24 @@ def judge(pages: DataFrame, words: DataFrame, rules: tuple[Rule, ...] = RULES,
     from all pages' urls; those whose host holds an unwanted word are the blocked
     class.  A url without host and path is allowed, having nothing against it.
     """
-    spark = pages.sparkSession
-    counts = {r["word"]: r["count"] for r in words.toLocalIterator()}
-    common = max(counts.values(), default=1)
-    segmenter = spark.sparkContext.broadcast(
-        Segmenter(counts | {w: max(common // 100, counts.get(w, 0), 1) for w in unwanted}))
-
-    @F.pandas_udf("array<string>")
-    def tokens(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([segmenter.value.tokens(h, p) for h, p in zip(hosts, paths)],
-                         dtype="object")
-
-    parts = with_parts(pages)
-    examples = parts.select(tokens("host", "path").alias("tokens")).withColumn(
-        "blocked", F.arrays_overlap("tokens", F.lit([f"h:{w}" for w in unwanted])).cast("int"))
-    held = stored(examples.select("blocked", F.explode_outer("tokens").alias("token"))
-                  .groupBy("token").agg(F.sum(1 - F.col("blocked")).alias("allowed"),
-                                        F.sum("blocked").alias("blocked")), "url-tokens")
-    total = held.agg(F.coalesce(F.sum(F.col("allowed") + F.col("blocked")), F.lit(0))).first()[0]
-    frequent = held.where(F.col("token").isNotNull()
-                          & (F.col("allowed") + F.col("blocked") >= LEAST_SHARE * total))
-    classes = examples.agg(F.coalesce(F.sum(1 - F.col("blocked")), F.lit(0)),
-                           F.coalesce(F.sum("blocked"), F.lit(0))).first()
-    bayes = spark.sparkContext.broadcast(
-        NaiveBayes((tuple(r) for r in frequent.toLocalIterator()), tuple(classes)))
-
-    @F.pandas_udf("double")
-    def log_odds(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for hosts, paths in batches:
-            yield pd.Series([bayes.value.log_odds(segmenter.value.tokens(h, p))
-                             for h, p in zip(hosts, paths)], dtype="float64")
-
-    return (parts.withColumn("match", matching_rule(rules))
-            .withColumn("log_odds", log_odds("host", "path"))
+    parts = stored(with_parts(pages).withColumn("row_no", F.monotonically_increasing_id()),
+                   "url-parts")
+    tokens = stored(url_tokens(parts, *with_unwanted(words, unwanted)), "url-tokens")
+    blocked = stored(tokens.groupBy("row_no").agg(
+        F.max(F.col("token").isin(*[f"h:{w}" for w in unwanted]).cast("int")).alias("blocked")),
+        "url-classes")
+    n_blocked = blocked.where("blocked = 1").count()
+    prior = math.log((n_blocked + 1) / (parts.count() - n_blocked + 1))
+    # Added up in order of size, so that equal urls get equal sums.
+    odds = tokens.join(token_weights(tokens, blocked), "token").groupBy("row_no").agg(
+        F.aggregate(F.array_sort(F.collect_list("weight")), F.lit(0.0), lambda a, b: a + b)
+        .alias("weight"))
+    return (parts.join(odds, "row_no", "left").withColumn("match", matching_rule(rules))
+            .withColumn("log_odds", F.coalesce("weight", F.lit(0.0)) + prior)
             .withColumn("rule", F.col("match.rule"))
             .withColumn("verdict", F.coalesce(
                 "match.verdict", F.when((F.col("log_odds") > 0) & (F.col("host") != ""), "block")
-                .otherwise("allow"))).drop("match"))
+                .otherwise("allow"))).drop("match", "row_no", "weight"))
 
 
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:

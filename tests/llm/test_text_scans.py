@@ -73,6 +73,21 @@ def test_longest_url_rule_decides(spark):
     assert url_filter.judge(pages.limit(0), words.limit(0)).count() == 0
 
 
+def test_rare_words_count_in_large_tables(spark):
+    texts = spark.createDataFrame([("ab " * 2_100_000 + "rare",)], "text string")
+    assert {r["word"]: r["count"] for r in url_filter.word_counts(texts).collect()} == {
+        "ab": 2_100_000, "rare": 1}
+    # Made-up urls: one very long, and one with an unwanted word seen only once.
+    pages = spark.createDataFrame([(1, "http://x.org/" + "ab/" * 2_100_000), (2, "http://warez.org/")],
+                                  "page_id long, url string")
+    words = spark.createDataFrame([("ab", 50), ("org", 40)], "word string, count long")
+    found = {r.page_id: r for r in url_filter.judge(pages, words).drop("url", "path").collect()}
+    assert (found[1].verdict, found[2].verdict) == ("allow", "block")
+    allowed, blocked = 2_100_002 + 4 + 1, 2 + 4 + 1
+    assert found[2].log_odds == pytest.approx(
+        np.log(2 / blocked) - np.log(1 / allowed) + np.log(2 / blocked) - np.log(2 / allowed))
+
+
 def test_names_split_into_their_words():
     assert Segmenter({"free": 9, "bets": 5, "fr": 2}).split("freebets") == ["free", "bets"]
 

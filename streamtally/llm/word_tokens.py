@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import unicodedata
 from array import array
 from functools import lru_cache
 
@@ -15,8 +16,8 @@ from streamtally.llm.staging import known_words
 CACHED_WORDS = 1_000_000
 LONGEST_CACHED = 40
 # Python splits on these four separators, the tokenizer does not; and it lowers a
-# final sigma by the letters around it.
-UNLIKE_TOKENIZER = re.compile("[\x1c-\x1fΣ]")
+# final sigma by the letters around it.  Special tokens count only as they are written.
+UNLIKE_TOKENIZER = re.compile(r"[\x1c-\x1fΣ]|<\|")
 # A mark that closes a word is a token of its own.
 CLOSING = re.compile(r"([.,])(?<=[^\W_][.,])(?=\s|$)")
 
@@ -52,9 +53,12 @@ class WordTokenizer:
         if self._started is None:
             self._started = _shared(self._json)
         tokenizer, known = self._started, known_words(self._name)
-        if UNLIKE_TOKENIZER.search(text):
+        lowered = text.lower()
+        # The tokenizer composes letters and marks before it lowers and cuts.
+        if (UNLIKE_TOKENIZER.search(text) or not unicodedata.is_normalized("NFC", text)
+                or not unicodedata.is_normalized("NFC", lowered)):
             return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        words = CLOSING.sub(r" \1", text.lower()).split()
+        words = CLOSING.sub(r" \1", lowered).split()
         new = [w for w in set(words) if w not in known]
         if new:
             if len(known) + len(new) > CACHED_WORDS:

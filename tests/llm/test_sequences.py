@@ -7,6 +7,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from streamtally.llm import packing, pruned_graph, sentencepieces, sharding, vector_graph
+from streamtally.llm.word_tokens import WordTokenizer
 
 TEXTS = ["", None, "Hello, World!  It's 2024", "a\x1cb\x1fc", "é ́x ΑΣ Σ", "naïve word x",
          "tab\tline\n\nend ", " lead", "😀😀 漢字", "long " * 30_000, "<|endoftext|> x", "w" * 3000]
@@ -37,6 +38,13 @@ def test_packed_pieces_give_back_every_token(spark):
     assert packing.pack_documents(documents(spark, []), packing.tokenizer_file()).count() == 0
 
 
+@pytest.mark.parametrize("text", ["\u09df, x", "\u095c. x", "J\u030c x", "<|ENDOFTEXT|> x",
+                                  "a\u0301, e\u0301.", "<|endoftext|>, x"])
+def test_ids_equal_those_of_the_whole_text(text):
+    whole = Tokenizer.from_file(packing.tokenizer_file()).encode(text, add_special_tokens=False).ids
+    assert WordTokenizer(packing.tokenizer_file()).ids(text).tolist() == whole
+
+
 def test_pieces_equal_the_original_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     original = SentencePieceProcessor(model_file=path)

@@ -55,6 +55,29 @@ def test_licence_versions_are_told_apart(spark):
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
+GNU = ("# This {} is free software{} you can redistribute it and/or modify\n# it under the terms of the "
+       "GNU {}General Public License as published by\n# the Free Software Foundation{} either version {} "
+       "of the License, or\n# (at your option) any later version.\n")
+
+
+@pytest.mark.parametrize("license_id, notice", [
+    ("GPL-2.0", GNU.format("program", ";", "", ";", 2)),
+    ("GPL-3.0", GNU.format("program", ":", "", ",", 3)),
+    ("LGPL-2.1", GNU.format("library", ";", "Lesser ", ";", "2.1")),
+    ("LGPL-3.0", GNU.format("library", ":", "Lesser ", ",", 3)),
+    ("AGPL-3.0", GNU.format("program", ":", "Affero ", ",", 3)),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any\npurpose with or "
+            "without fee is hereby granted, provided that the above\ncopyright notice and this "
+            "permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("EPL-2.0", "This program and the accompanying materials are made\navailable under the terms of the "
+                "Eclipse Public License 2.0\nwhich is available at https://www.eclipse.org/legal/epl-2.0/"),
+    *[(name, text) for name, text in licenses.TEMPLATES]])
+def test_common_notices_are_named(license_id, notice):
+    text = f"This is the text before it.\n\n{notice}\n\nAnd this is the text after it."
+    assert [x["license"] for x in licenses.LicenseMatcher().find(text)] == [license_id]
+
+
 def test_longest_url_rule_decides(spark):
     urls = ["http://WWW.example.com/en/1", "http://a.example.com/en/1?x=/de/", "http://b.net/es/",
             "http://b.net/de/", "http://x.com", "no scheme", None, "http://cheappills.org/a#b"]

@@ -60,40 +60,38 @@ def chunk_rows(vertices: DataFrame) -> DataFrame:
 def candidate_links(vertices: DataFrame) -> DataFrame:
     """Links (low, high) that join all vertices with close signatures.
 
-    Rows of a key arrive one after the other.  A run longer than LONGEST_RUN is
-    joined part by part, and its parts are joined without a test: that can only
-    make a cluster larger, and clusters are compared exactly afterwards.
+    Rows of a key arrive one after the other.  A key with more than LONGEST_RUN
+    vertices is only named here, and its vertices are compared in blocks.
     """
     def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, last_key, last_root = None, None, None
+        held, common = None, None
 
         def links(rows: pd.DataFrame) -> pd.DataFrame:
-            nonlocal last_key, last_root
             keys, own = rows["key"].to_numpy(), rows["vertex"].to_numpy()
             short = np.frombuffer(b"".join(rows["short"]), np.uint8).reshape(len(rows), -1)
             starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-            found = []
+            found, long = [], []
             for a, b in zip(starts, np.r_[starts[1:], len(keys)]):
-                if keys[a] == last_key:
-                    found.append((last_root, own[a]))
-                for part in range(a, b, LONGEST_RUN):
-                    end = min(b, part + LONGEST_RUN)
-                    if part > a:
-                        found.append((own[a], own[part]))
-                    if end - part > 1:
-                        near = shingles.near_signatures(short[part:end])
-                        found += [(own[part + i], own[part + j])
-                                  for i, j in shingles.spanning_stars(end - part, near)]
-            last_key, last_root = keys[-1], own[starts[-1]]
-            pairs = np.array(found, np.int64).reshape(-1, 2)
-            return pd.DataFrame({"low": pairs.min(axis=1), "high": pairs.max(axis=1)})
+                if b - a > LONGEST_RUN:
+                    long.append((keys[a], keys[a]))
+                elif b - a > 1:
+                    near = shingles.near_signatures(short[a:b])
+                    found += [(own[a + i], own[a + j])
+                              for i, j in shingles.spanning_stars(b - a, near)]
+            pairs = np.array(found + long, np.int64).reshape(-1, 2)
+            return pd.DataFrame({"low": pairs.min(axis=1), "high": pairs.max(axis=1),
+                                 "is_key": np.arange(len(pairs)) >= len(found)})
 
         for batch in batches:
+            if common is not None:
+                batch = batch[batch["key"] != common]
             held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            if not len(held):
+                continue
             keys = held["key"].to_numpy()
             whole = int(np.searchsorted(keys, keys[-1]))
-            if whole == 0 and len(held) >= LONGEST_RUN:
-                whole = len(held)
+            if len(held) - whole > LONGEST_RUN:
+                whole, common = len(held), keys[-1]
             if whole:
                 yield links(held.iloc[:whole])
                 held = held.iloc[whole:].reset_index(drop=True)
@@ -101,7 +99,37 @@ def candidate_links(vertices: DataFrame) -> DataFrame:
             yield links(held)
 
     rows = chunk_rows(vertices).repartition("key").sortWithinPartitions("key", "vertex")
-    return rows.mapInPandas(joined, "low long, high long").where("low < high").distinct()
+    found = stored(rows.mapInPandas(joined, "low long, high long, is_key boolean"), "close-signatures")
+    links = found.where("not is_key and low < high").select("low", "high")
+    common = stored(found.where("is_key").select(F.col("low").alias("key")), "common-keys")
+    if not common.isEmpty():
+        links = links.unionByName(common_key_links(vertices, common))
+    return links.distinct()
+
+
+def common_key_links(vertices: DataFrame, keys: DataFrame) -> DataFrame:
+    """Links between close signatures below keys with more than LONGEST_RUN vertices.
+
+    The vertices of a key are dealt into blocks, and every two blocks meet once.
+    """
+    rows = stored(chunk_rows(vertices).join(keys, "key"), "common-key-rows")
+    sizes = stored(rows.groupBy("key").agg(
+        F.ceil(F.count("*") / LONGEST_RUN).cast("int").alias("blocks")), "common-key-blocks")
+    own = F.pmod(F.xxhash64("vertex"), F.col("blocks")).cast("int")
+    placed = (rows.join(sizes, "key").withColumn("own", own)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .where("own != other")
+              .select("key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
+                      "vertex", "short"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        own = rows["vertex"].to_numpy()
+        short = np.frombuffer(b"".join(rows["short"]), np.uint8).reshape(len(rows), -1)
+        pairs = list(shingles.spanning_stars(len(own), shingles.near_signatures(short)))
+        pairs = own[np.array(pairs, np.int64).reshape(-1, 2)]
+        return pd.DataFrame({"low": pairs.min(axis=1), "high": pairs.max(axis=1)})
+
+    return placed.groupBy("key", "a", "b").applyInPandas(compare, "low long, high long")
 
 
 def real_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:

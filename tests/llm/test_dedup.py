@@ -1,6 +1,8 @@
 import random
 from itertools import combinations
 
+import numpy as np
+
 from streamtally.llm import exact_dedup, near_dedup, shingles
 
 SCHEMA = "doc_id long, text string, digest string, row string"
@@ -70,3 +72,14 @@ def test_close_signatures_share_a_chunk_key():
         two[draw.sample(range(shingles.POSITIONS), shingles.MOST_DIFFERENT)] += 1
         keys = [set(shingles.chunk_keys(s[None])[0].tolist()) for s in (one, two)]
         assert keys[0] & keys[1]
+
+
+def test_close_signatures_meet_below_very_common_keys(spark):
+    signatures = np.random.default_rng(6).integers(0, 2**32, (9000, shingles.POSITIONS), np.uint32)
+    signatures[:, :shingles.CHUNK] = 7
+    # Two differences in each other chunk, so the common keys are the only shared ones.
+    signatures[8000] = signatures[1000]
+    signatures[8000].reshape(-1, shingles.CHUNK)[1:, :2] += 1
+    vertices = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(signatures)],
+                                     "vertex long, signature binary")
+    assert [tuple(r) for r in near_dedup.candidate_links(vertices).collect()] == [(1000, 8000)]

@@ -2,8 +2,8 @@
 
 The model's protobuf is parsed and its parts are rebuilt for the faster library:
 the normaliser, the marker for spaces, the pieces with their scores, and the
-fallback to bytes.  A fixed share of texts is also encoded by the original
-library, and a difference fails the job.
+fallback to bytes.  The original library also encodes each new segment of a text,
+and a fixed share of whole texts; a difference fails the job.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ def _merges(scores: dict[str, float]) -> list[tuple[str, str]]:
 class PieceTokenizer:
     """Encodes and decodes like the given SentencePiece model.
 
-    ``threads`` encode a batch at once.  One text in ``checked_share`` is compared
-    with the original library's ids.
+    ``threads`` encode a batch at once.  Every segment is compared with the original
+    library's ids when it is first met, and one whole text in ``checked_share``.
     """
 
     def __init__(self, model: bytes, threads: int = 1, checked_share: int = 16):
@@ -77,6 +77,11 @@ class PieceTokenizer:
         self._segments: dict[str, bytes] = {}
         self._original = SentencePieceProcessor(model_proto=self.model)
         self._backend = Tokenizer(backend)
+        # Segments are normalised already, so their check leaves them as they are.
+        spec.add_dummy_prefix = spec.remove_extra_whitespaces = False
+        spec.precompiled_charsmap = b""
+        spec.name = "identity"
+        self._plain = SentencePieceProcessor(model_proto=proto.SerializeToString())
 
     def _marked(self, text: str) -> str:
         if self._normalizer:
@@ -94,8 +99,11 @@ class PieceTokenizer:
         if len(known) > CACHED_SEGMENTS:
             known.clear()
         new = list({s for segments in parts for s in segments if s not in known})
-        known.update(zip(new, (np.array(e.ids, np.int32).tobytes() for e in
-                               self._backend.encode_batch(new, add_special_tokens=False))))
+        encoded = [e.ids for e in self._backend.encode_batch(new, add_special_tokens=False)]
+        for segment, found, original in zip(new, encoded, self._plain.encode(new, num_threads=1)):
+            if found != original:
+                raise ValueError(f"ids differ from the original library's: {segment[:80]!r}")
+            known[segment] = np.array(found, np.int32).tobytes()
         ids = [np.frombuffer(b"".join(map(known.__getitem__, p)), np.int32) for p in parts]
         for text, found in zip(texts, ids):
             if zlib.crc32(text.encode("utf-8", "replace")) % self.checked_share == 0:

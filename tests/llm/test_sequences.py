@@ -4,7 +4,7 @@ import zlib
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from streamtally.llm import packing, pruned_graph, sentencepieces, sharding, vector_graph
 from streamtally.llm.word_tokens import WordTokenizer
@@ -55,6 +55,15 @@ def test_pieces_equal_the_original_library(spark):
     assert sentencepieces.encode(docs.limit(0), path).count() == 0
 
 
+def test_a_difference_in_any_text_is_noticed():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        tokenizer = sentencepieces.PieceTokenizer(file.read(), checked_share=2**40)
+    tokenizer.encode(["same words"])
+    tokenizer._backend = Tokenizer(models.BPE({"<unk>": 0}, [], unk_token="<unk>"))
+    with pytest.raises(ValueError, match="differ"):
+        tokenizer.encode(["other words"])
+
+
 def smallest_capacity(sizes: list[int], shards: int) -> int:
     def fits(capacity):
         used, room = 0, 0

@@ -16,7 +16,7 @@ Shape of every report:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.operators import counts
@@ -108,6 +108,25 @@ def revenue_by_country(purchases: DataFrame, commodities: DataFrame, shops: Data
         "country_id", "name", "purchases", "units", "revenue")
 
 
+def country_bestsellers(purchases: DataFrame, commodities: DataFrame, shops: DataFrame,
+                        k: int) -> DataFrame:
+    """The ``k`` commodities of each shop country that sold the most units.
+
+    Ties go to the smaller commodity id.  Each task first cuts its own rows of a
+    country to ``k``, so a country with most of the sales sends no more than others.
+    """
+    counted = distinct_purchases(purchases).where(
+        F.col("quantity").isNotNull() & F.col("pos_id").isNotNull())
+    located = _per_key_and_commodity(counted, "pos_id").join(
+        shops.select(F.col("shop_id").alias("pos_id"), "country_id"), "pos_id")
+    sold = located.groupBy("country_id", "commodity_id").agg(
+        F.sum("n").alias("purchases"), F.sum("units").alias("units")).join(_prices(commodities), "commodity_id")
+    best_first = Window.partitionBy("country_id").orderBy(F.desc("units"), "commodity_id")
+    return sold.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select(
+        "country_id", "rank", "commodity_id", "purchases", "units",
+        (F.col("units") * F.col("price")).alias("revenue"))
+
+
 def quantity_histogram(purchases: DataFrame) -> DataFrame:
     """Purchases per quantity value (null included) and their share."""
     per_value = distinct_purchases(purchases).groupBy("quantity").agg(

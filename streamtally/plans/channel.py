@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.operators import counts, ordering, text
+from streamtally.operators import counts, ordering, salience, text
 from streamtally.plans import duckdb_sql
 from streamtally.session import new_run_dir
 from streamtally.sources import channels
@@ -105,6 +105,12 @@ def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
     return counts.vocabulary_growth(tokens, records)
 
 
+def trending_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per UTC day, the k words used far more often than in the seven days before."""
+    records = _records(spark, folder, ["partition_no", "offset_no", "value", "produced_at"])
+    return salience.trending_words(text.explode_words(records, "value", ["produced_at"]), k)
+
+
 def late_record_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel partition: records, late records and the worst delay.
 
@@ -169,6 +175,21 @@ SELECT d.day, coalesce(n, 0)::BIGINT AS new_words,
        sum(coalesce(n, 0)) OVER (ORDER BY d.day)::BIGINT AS vocabulary
 FROM days d LEFT JOIN new_words USING (day)
 """
+TRENDING_WORDS_SQL = f"""
+WITH t AS (SELECT (produced_at AT TIME ZONE 'UTC')::DATE AS day, word FROM {TOKENS_SQL}),
+w AS (SELECT day, word, count(*) AS n FROM t GROUP BY ALL),
+d AS (SELECT day, count(*) AS n FROM t GROUP BY day),
+e AS (SELECT w.day, w.word, w.n, d.n AS day_tokens,
+             (SELECT sum(b.n) FROM d b WHERE b.day BETWEEN w.day - 7 AND w.day - 1) AS week_tokens,
+             (SELECT sum(b.n) FROM w b WHERE b.word = w.word AND b.day BETWEEN w.day - 7 AND w.day - 1) AS week_count
+      FROM w JOIN d USING (day)),
+s AS (SELECT day, word, n, day_tokens * coalesce(week_count, 0)::DOUBLE / week_tokens AS expected
+      FROM e WHERE week_tokens > 0)
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY score DESC, word)::INT AS rank, word,
+       n::BIGINT AS "count", expected, score
+FROM (SELECT *, round((n + 1) / (expected + 1), 6) AS score FROM s)
+QUALIFY rank <= 10
+"""
 LATE_RECORD_AUDIT_SQL = f"""
 SELECT partition_no, count(*)::BIGINT AS records,
        count(*) FILTER (WHERE prior_at > produced_at)::BIGINT AS late_records,

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions import text as tx
-from streamtally.operators import counts, sessions, text
+from streamtally.operators import counts, salience, sessions, text
 from streamtally.plans import duckdb_sql
 from streamtally.schemas import PRODUCED_RECORDS
 from streamtally.session import new_run_dir, spread
 from streamtally.sources import channels
-from streamtally.sources.tables import read_table
+from streamtally.sources.tables import read_table, stored
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,6 +93,14 @@ def duplicate_file_report(spark: SparkSession, folder: str) -> DataFrame:
     return groups.where(F.col("copies") >= 2).select("first_file_id", "file_ids", "copies", "length")
 
 
+def file_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k words that describe each file best: frequent in it, rare in the other files."""
+    files = _files(spark, folder)
+    word_counts = stored(salience.file_word_counts(files), "file-words")
+    per_word = stored(salience.files_per_word(word_counts), "files-per-word")
+    return salience.file_keywords(word_counts, per_word, files.count(), k)
+
+
 def source_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Cleansed word counts over what both producers send."""
     file_values = file_records(_files(spark, folder)).select("value")
@@ -138,6 +146,18 @@ FILE_TOKEN_TOTALS_SQL = f"""
 SELECT f.file_id, f.path, len(t.toks)::BIGINT AS tokens, len(list_distinct(t.toks))::BIGINT AS distinct_tokens
 FROM text_files f JOIN {_FILE_TOKENS_SQL} t USING (file_id)
 """
+FILE_KEYWORDS_SQL = f"""
+WITH w AS (SELECT file_id, word, count(*)::BIGINT AS n FROM (
+             SELECT file_id, {duckdb_sql.cleanse_sql('t')} AS word
+             FROM (SELECT file_id, unnest(toks) AS t FROM {_FILE_TOKENS_SQL}))
+           WHERE word <> '' GROUP BY ALL),
+f AS (SELECT word, count(*)::BIGINT AS files FROM w GROUP BY word),
+r AS (SELECT file_id, word, n, files, round(n * ln((SELECT count(*) FROM text_files) / files), 6) AS weight
+      FROM w JOIN f USING (word) WHERE files < (SELECT count(*) FROM text_files))
+SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY weight DESC, word)::INT AS rank, word,
+       n AS "count", files, weight
+FROM r QUALIFY rank <= 10
+"""
 _MARKED_LINES_SQL = """(SELECT l.*, s.sentinel_seq,
         s.sentinel_seq IS NULL OR l.seq < s.sentinel_seq AS sent
 FROM (SELECT DISTINCT * FROM console_lines) l

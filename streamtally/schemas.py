@@ -85,6 +85,14 @@ WORD_CHANGELOG = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+# What a consumer group received: the updates and the micro-batch that published each.
+GROUP_UPDATES = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("published_in", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 # Line channel: records published by the console and file producers.
 LINE_RECORDS = T.StructType([
     T.StructField("session_id", T.LongType()),
@@ -117,3 +125,18 @@ RETAIL_FILE_SCHEMAS = {
         T.StructField("pos_id", T.LongType()),
     ]),
 }
+
+# Purchases completed by the sales load, and those it sets aside.
+SALES = T.StructType([
+    T.StructField("purchase_id", T.LongType()),
+    T.StructField("client_id", T.LongType()),
+    T.StructField("commodity_id", T.LongType()),
+    T.StructField("pos_id", T.LongType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("country_id", T.IntegerType()),
+    T.StructField("country_code", T.StringType()),
+    T.StructField("country_name", T.StringType()),
+])
+SET_ASIDE_PURCHASES = T.StructType([*SALES.fields[:5], T.StructField("reason", T.StringType())])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from streamtally.session import new_run_dir
 from streamtally.sources import fs
 
 
@@ -42,3 +43,14 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     if fs.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table below the shared root and read it back.
+
+    For results that several later steps need: they start from the same files, and
+    Spark plans their joins from the table's true size.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -30,10 +30,11 @@ from pyspark.sql import types as T
 from streamtally.functions import codec
 from streamtally.operators import changelog as cl
 from streamtally.operators import counts, text
-from streamtally.schemas import TAP_METRICS, WORD_CHANGELOG
+from streamtally.schemas import TAP_METRICS
 from streamtally.session import use_rocksdb_state
 from streamtally.sources import channels, fs
 from streamtally.sources.channels import VersionedTable, append_stream, run_until_idle
+from streamtally.streaming.changelog_store import read_changelog
 
 
 TOKEN_WORDS = T.StructType([
@@ -109,11 +110,6 @@ def run_record_counter(records: DataFrame, changelog_root: str, checkpoint: str)
     run_counter(words, changelog_root, checkpoint)
 
 
-def read_changelog(spark: SparkSession, changelog_root: str) -> DataFrame:
-    """All published updates: word, count and the micro-batch that set it."""
-    return spark.read.schema(WORD_CHANGELOG).parquet(changelog_root)
-
-
 def changelog_snapshot(changelog: DataFrame) -> DataFrame:
     """Latest total per word: its update from the largest batch id."""
     return changelog.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))

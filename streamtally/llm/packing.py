@@ -24,6 +24,8 @@ from streamtally.sources.tables import read_table
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 OPEN_WINDOWS = 2048
+# Characters of the texts that are tokenized together.
+GROUP = 1_000_000
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
           "offset long, ids binary")
 
@@ -118,6 +120,17 @@ def _cut(piece: Piece, length: int) -> tuple[Piece, Piece | None]:
     return (doc_id, start, ids[:length], total), (doc_id, start + length, ids[length:], total)
 
 
+def _groups(texts: list[str], characters: int = GROUP) -> Iterator[slice]:
+    """Runs of texts with about so many characters; a longer text is alone."""
+    start, size = 0, 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > characters:
+            yield slice(start, i)
+            start, size = i, 0
+        size += len(text)
+    yield slice(start, len(texts))
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
                    end_id: int = END_OF_DOCUMENT) -> DataFrame:
     """Pack every document, tokenized whole and closed by ``end_id``.
@@ -150,11 +163,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
                                 ).astype({"doc_id": "Int64"})
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(tokenizer.ids(text or ""), np.uint32(end_id)).astype("<u4")
-                packer.add(None if pd.isna(doc_id) else int(doc_id), ids)
-                if len(packer.full) >= 500:
-                    yield finished()
+            texts = [text or "" for text in batch["text"]]
+            for at in _groups(texts):
+                for doc_id, ids in zip(batch["doc_id"].iloc[at], tokenizer.ids(texts[at])):
+                    packer.add(None if pd.isna(doc_id) else int(doc_id),
+                               np.append(ids, np.uint32(end_id)).astype("<u4"))
+                    if len(packer.full) >= 500:
+                        yield finished()
         packer.close()
         if packer.full:
             yield finished()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from streamtally.llm.staging import bound_batches
 from streamtally.sources.tables import read_table
 
 MARKER = "▁"
@@ -99,7 +100,7 @@ class PieceTokenizer:
         if len(known) > CACHED_SEGMENTS:
             known.clear()
         new = list({s for segments in parts for s in segments if s not in known})
-        encoded = [e.ids for e in self._backend.encode_batch(new, add_special_tokens=False)]
+        encoded = [e.ids for e in self._backend.encode_batch_fast(new, add_special_tokens=False)]
         for segment, found, original in zip(new, encoded, self._plain.encode(new, num_threads=1)):
             if found != original:
                 raise ValueError(f"ids differ from the original library's: {segment[:80]!r}")
@@ -128,8 +129,10 @@ def encode(docs: DataFrame, model_path: str, threads: int = 1) -> DataFrame:
     """Add ``ids`` and ``round_trip``: whether decoding them gives the text back.
 
     Null texts count as empty and have no ids.  Repeated rows are encoded each.
+    Columns of the input that are named like the new ones are replaced.
     A text with the marker character itself comes back with spaces instead.
     """
+    bound_batches(docs.sparkSession)
     with open(model_path, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast((file.read(), threads))
 
@@ -145,9 +148,8 @@ def encode(docs: DataFrame, model_path: str, threads: int = 1) -> DataFrame:
                 same += [tokenizer.decode(i) == t for i, t in zip(found, part)]
             yield pd.DataFrame({"ids": pd.Series(ids, dtype="object"), "round_trip": same})
 
-    return (docs.withColumn("encoded_text", encoded("text"))
-            .select(*[docs[c] for c in docs.columns], "encoded_text.ids",
-                    "encoded_text.round_trip"))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("ids", "round_trip")]
+    return docs.select(F.struct(*kept).alias("row"), encoded("text").alias("found")).select("row.*", "found.*")
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:

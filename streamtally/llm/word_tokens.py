@@ -3,32 +3,32 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-import re
+import string
 import unicodedata
-from array import array
 from functools import lru_cache
 
 import numpy as np
 
 from streamtally.llm.staging import known_words
 
-CACHED_WORDS = 1_000_000
+# Words of two generations are remembered, this many in each.
+CACHED_WORDS = 300_000
 LONGEST_CACHED = 40
-# Python splits on these four separators, the tokenizer does not; and it lowers a
-# final sigma by the letters around it.  Special tokens count only as they are written.
-UNLIKE_TOKENIZER = re.compile(r"[\x1c-\x1fΣ]|<\|")
-# A mark that closes a word is a token of its own.
-CLOSING = re.compile(r"([.,])(?<=[^\W_][.,])(?=\s|$)")
+WORDS_PER_LINE = 200
+# Python splits on the first four, the tokenizer does not; and it lowers a final sigma
+# by the letters around it.  Special tokens count only as they are written.
+UNLIKE_TOKENIZER = ("\x1c", "\x1d", "\x1e", "\x1f", "Σ", "<|")
 
 
 @lru_cache(maxsize=1)
-def _shared(json: str):
+def _shared(source: str):
     """The tokenizer: one to a worker, for any number of jobs."""
     # Spark already runs one task per core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
-    return Tokenizer.from_str(json)
+    return Tokenizer.from_str(source)
 
 
 class WordTokenizer:
@@ -43,31 +43,69 @@ class WordTokenizer:
         with open(path, encoding="utf-8") as file:
             self._json = file.read()
         self._name = hashlib.sha256(self._json.encode()).hexdigest()
+        model = json.loads(self._json)["model"]
+        # The last token of a run of letters carries the model's suffix, and no other does.
+        suffix, vocabulary = model.get("end_of_word_suffix"), model["vocab"]
+        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self._ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._started = None
 
     def __getstate__(self):
-        return {"_json": self._json, "_name": self._name, "_started": None}
+        return {**self.__dict__, "_started": None}
 
-    def ids(self, text: str) -> np.ndarray:
-        """Little-endian unsigned 32-bit ids of a text, without special tokens."""
+    def _encode(self, words: list[str]) -> list[bytes]:
+        found = self._started.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words made of letters only: encoded line by line, then cut apart."""
+        lines = [" ".join(words[i:i + WORDS_PER_LINE]) for i in range(0, len(words), WORDS_PER_LINE)]
+        ids = np.frombuffer(b"".join(self._encode(lines)), "<u4")
+        ends = 4 * (np.flatnonzero(self._ends[ids]) + 1)
+        if len(ends) != len(words):
+            return self._encode(words)
+        flat = ids.tobytes()
+        return [flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+    def _learn(self, words: list[str], known: dict[str, bytes]) -> None:
+        """Add the ids of new words; marks that close a word are a token run of their own."""
+        stems = [w.rstrip(string.punctuation) for w in words]
+        closed = [(w, stem, w[len(stem):]) for w, stem in zip(words, stems)
+                  if len(stem) < len(w) and stem[-1:].isalnum()]
+        parts = {part for _, *pair in closed for part in pair}.union(
+            w for w, stem in zip(words, stems) if len(stem) == len(w) or not stem[-1:].isalnum())
+        parts -= known.keys()
+        letters = [w for w in parts if w.isalpha()]
+        others = list(parts.difference(letters))
+        known.update(zip(letters, self._encode_letters(letters)))
+        known.update(zip(others, self._encode(others)))
+        known.update([(w, known[stem] + known[marks]) for w, stem, marks in closed])
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        """Little-endian unsigned 32-bit ids of each text, without special tokens."""
         if self._started is None:
             self._started = _shared(self._json)
-        tokenizer, known = self._started, known_words(self._name)
-        lowered = text.lower()
-        # The tokenizer composes letters and marks before it lowers and cuts.
-        if (UNLIKE_TOKENIZER.search(text) or not unicodedata.is_normalized("NFC", text)
-                or not unicodedata.is_normalized("NFC", lowered)):
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        words = CLOSING.sub(r" \1", lowered).split()
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = array("I", found.ids).tobytes()
-        ids = np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)
-        for word in new:
-            if len(word) > LONGEST_CACHED:
-                del known[word]
+        found: list = []
+        for text in texts:
+            lowered = text.lower()
+            # The tokenizer composes letters and marks before it lowers and cuts.
+            whole = (any(mark in text for mark in UNLIKE_TOKENIZER) or not unicodedata.is_normalized("NFC", text)
+                     or not unicodedata.is_normalized("NFC", lowered))
+            found.append(self._encode([text])[0] if whole else lowered.split())
+        generations = known_words(self._name)
+        known, older = generations.get("known", {}), generations.get("older", {})
+        used = set().union(*[words for words in found if isinstance(words, list)])
+        new = used - known.keys()
+        if len(known) + len(new) > CACHED_WORDS:
+            known, older, new = {}, known, used
+        again = new & older.keys()
+        known.update(zip(again, map(older.__getitem__, again)))
+        self._learn(list(new - again), known)
+        ids = [np.frombuffer(words if isinstance(words, bytes) else b"".join(map(known.__getitem__, words)), "<u4")
+               for words in found]
+        for word in [w for w in new if len(w) > LONGEST_CACHED]:
+            known.pop(word)
+            known.pop(word.rstrip(string.punctuation), None)
+        generations.update(known=known, older=older)
         return ids

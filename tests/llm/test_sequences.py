@@ -6,7 +6,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
-from streamtally.llm import packing, pruned_graph, sentencepieces, sharding, vector_graph
+from streamtally.llm import packing, pruned_graph, sentencepieces, sharding, vector_graph, word_tokens
 from streamtally.llm.word_tokens import WordTokenizer
 
 TEXTS = ["", None, "Hello, World!  It's 2024", "a\x1cb\x1fc", "é ́x ΑΣ Σ", "naïve word x",
@@ -39,10 +39,20 @@ def test_packed_pieces_give_back_every_token(spark):
 
 
 @pytest.mark.parametrize("text", ["\u09df, x", "\u095c. x", "J\u030c x", "<|ENDOFTEXT|> x",
-                                  "a\u0301, e\u0301.", "<|endoftext|>, x"])
+                                  "a\u0301, e\u0301.", "<|endoftext|>, x", "it's, 'd. (a1b2)... _x_ ,. ½²!", "..., a"])
 def test_ids_equal_those_of_the_whole_text(text):
     whole = Tokenizer.from_file(packing.tokenizer_file()).encode(text, add_special_tokens=False).ids
-    assert WordTokenizer(packing.tokenizer_file()).ids(text).tolist() == whole
+    assert WordTokenizer(packing.tokenizer_file()).ids([text])[0].tolist() == whole
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(word_tokens, "CACHED_WORDS", 5)
+    tokenizer = WordTokenizer(packing.tokenizer_file())
+    whole = Tokenizer.from_file(packing.tokenizer_file())
+    texts = [f"some words{i % 7}, and more{i % 3} {'long' * (i % 2) * 20}." for i in range(40)]
+    for at in range(0, 40, 4):
+        found = [i.tolist() for i in tokenizer.ids(texts[at:at + 4])]
+        assert found == [whole.encode(t, add_special_tokens=False).ids for t in texts[at:at + 4]]
 
 
 def test_pieces_equal_the_original_library(spark):
@@ -55,6 +65,14 @@ def test_pieces_equal_the_original_library(spark):
     assert sentencepieces.encode(docs.limit(0), path).count() == 0
 
 
+def test_clashing_columns_are_replaced(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = spark.createDataFrame([("a b", "own", "own", "own")], "text string, ids string, found string, row string")
+    encoded = sentencepieces.encode(docs, path)
+    assert encoded.columns == ["text", "found", "row", "ids", "round_trip"]
+    assert encoded.first().round_trip
+
+
 def test_a_difference_in_any_text_is_noticed():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         tokenizer = sentencepieces.PieceTokenizer(file.read(), checked_share=2**40)

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.operators import counts, ordering, salience, text
+from streamtally.operators import counts, ordering, salience, spelling, text
 from streamtally.plans import duckdb_sql
 from streamtally.session import new_run_dir
 from streamtally.sources import channels
-from streamtally.sources.tables import read_table
+from streamtally.sources.tables import read_table, stored
 
 
 RECORD_COLUMNS = ["partition_no", "offset_no", "record_key", "value"]
@@ -111,6 +111,12 @@ def trending_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return salience.trending_words(text.explode_words(records, "value", ["produced_at"]), k)
 
 
+def misspelling_report(spark: SparkSession, folder: str, min_length: int = 5, ratio: int = 100) -> DataFrame:
+    """Words that are probably slips in a far more frequent word, and so counted apart."""
+    totals = stored(counts.count_words(_words(spark, folder)), "word-totals")
+    return spelling.misspellings(totals, min_length, ratio)
+
+
 def late_record_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel partition: records, late records and the worst delay.
 

@@ -4,12 +4,17 @@ Each purchase is completed with its price, amount, shop country and country name
 that cannot be is set aside with the reason.  Both outputs keep one folder per
 micro-batch and skip a batch that is already there, so after a restart every purchase
 is in exactly one of them, once.
+
+A purchase whose commodity or shop is delivered later can be released from those set
+aside.  Released purchases are one more part of the sales table, and whatever is there
+no longer counts as set aside, so a single write moves them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamtally.schemas import SALES, SET_ASIDE_PURCHASES
 from streamtally.session import use_rocksdb_state
@@ -61,17 +66,29 @@ def run_sales_load(purchases: DataFrame, commodities: DataFrame, shops: DataFram
     channels.run_until_idle(query)
 
 
-def _read(spark: SparkSession, root: str, schema) -> DataFrame:
-    if not fs.exists(spark, root):
+def release_set_aside(spark: SparkSession, commodities: DataFrame, shops: DataFrame, countries: DataFrame,
+                      root: str) -> None:
+    """Move purchases that have become usable from those set aside into the sales table."""
+    waiting = read_set_aside(spark, root).drop("reason")
+    usable = complete_purchases(waiting, commodities, shops, countries).where(F.col("reason").isNull())
+    if not usable.isEmpty():
+        released = len(fs.list_children(spark, f"{root}/released"))
+        channels.write_batch(usable.drop("reason"), f"{root}/released", released)
+
+
+def _read(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    if not fs.exists(spark, folder):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root).select(*schema.names)
+    return spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
 def read_sales(spark: SparkSession, root: str) -> DataFrame:
-    """All purchases loaded so far."""
-    return _read(spark, f"{root}/sales", SALES)
+    """All purchases loaded or released so far."""
+    return _read(spark, f"{root}/sales", SALES).unionByName(_read(spark, f"{root}/released", SALES))
 
 
 def read_set_aside(spark: SparkSession, root: str) -> DataFrame:
-    """All purchases set aside so far, with the reason."""
-    return _read(spark, f"{root}/set-aside", SET_ASIDE_PURCHASES)
+    """All purchases that are still set aside, with the reason they were."""
+    released = _read(spark, f"{root}/released", SALES).select("purchase_id")
+    return _read(spark, f"{root}/set-aside", SET_ASIDE_PURCHASES).join(released, "purchase_id", "left_anti").select(
+        *SET_ASIDE_PURCHASES.names)

@@ -151,6 +151,23 @@ def test_restarts_and_late_copies(spark):
     assert aside == {2: "no quantity", 3: "unknown commodity", 5: "unknown shop", 6: "no shop"}
 
 
+def test_release_once_the_missing_row_arrives(spark):
+    spark = streaming_session(spark)
+    root = new_run_dir(spark, "release-test")
+    shops = spark.createDataFrame([(1, 7)], "shop_id long, country_id int")
+    countries = spark.createDataFrame([], "line_no long, country_id int, code string, name string")
+    rows = [(1, 5, 10, 2, 1), (2, 5, 11, 3, 1), (3, 5, 12, 1, 1), (4, 5, 11, None, 1)]
+    channels.append_records(spark.createDataFrame(rows, PURCHASES).coalesce(1), f"{root}/arrived")
+    for known, loaded in (([10], [1]), ([10, 11], [1, 2]), ([10, 11], [1, 2])):
+        commodities = spark.createDataFrame([(c, 1.0) for c in known], "commodity_id long, price double")
+        sales.release_set_aside(spark, commodities, shops, countries, root)
+        stream = channels.stream_channel(spark, f"{root}/arrived", RETAIL_FILE_SCHEMAS["purchases"])
+        sales.run_sales_load(stream, commodities, shops, countries, root, f"{root}/checkpoint")
+        assert sorted(r.purchase_id for r in sales.read_sales(spark, root).collect()) == loaded
+        waiting = sorted(r.purchase_id for r in sales.read_set_aside(spark, root).collect())
+        assert waiting == [i for i in (1, 2, 3, 4) if i not in loaded]
+
+
 def test_sales_add_up_to_revenue_by_country(spark, sf_mid):
     loaded = plans.sales_table_load(spark, sf_mid)
     per_country = {r.country_id: r["sum(amount)"] for r in loaded.groupBy("country_id").sum("amount").collect()}

@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 import string
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -20,6 +21,9 @@ WORDS_PER_LINE = 200
 # Python splits on the first four, the tokenizer does not; and it lowers a final sigma
 # by the letters around it.  Special tokens count only as they are written.
 UNLIKE_TOKENIZER = ("\x1c", "\x1d", "\x1e", "\x1f", "Σ", "<|")
+SPACE, CLOSING, ALPHANUMERIC, OTHER = range(4)
+# Odd numbers, so that powers of the first have inverses among 64-bit numbers.
+RADIX, FACTOR = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 
 
 @lru_cache(maxsize=1)
@@ -31,6 +35,44 @@ def _shared(source: str):
     return Tokenizer.from_str(source)
 
 
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """Kind of every character; marks that may close a word are the ASCII ones."""
+    points = map(chr, range(sys.maxunicode + 1))
+    return np.array([SPACE if c.isspace() else CLOSING if c in string.punctuation
+                     else ALPHANUMERIC if c.isalnum() else OTHER for c in points], np.int8)
+
+
+@lru_cache(maxsize=2)
+def _powers(radix: int, size: int) -> np.ndarray:
+    powers = np.full(size, radix, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
+
+
+def cut_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and 64-bit hashes of the words in a text.
+
+    Marks that close a word are a word of their own.  Words count as equal if their
+    hashes are: of a million remembered words, a new one is taken for another with
+    odds of about one in 10 to the 13th.
+    """
+    points = np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), np.uint32)
+    kinds = _kinds()[points]
+    filled = np.flatnonzero(np.diff((kinds != SPACE).view(np.int8)))
+    starts, ends = filled[::2] + 1, filled[1::2] + 1
+    places = np.arange(len(points))
+    last = np.maximum.accumulate(np.where(kinds != CLOSING, places, 0))[ends - 1]
+    cuts = last[(last >= starts) & (last < ends - 1) & (kinds[last] == ALPHANUMERIC)] + 1
+    starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+    values = (points.astype(np.uint64) + np.uint64(1)) * np.uint64(FACTOR)
+    values = (values ^ (values >> np.uint64(29))) * np.uint64(RADIX)
+    size = 1 << (len(points) - 1).bit_length()
+    sums = np.cumsum(values * _powers(RADIX, size)[:len(points)])
+    hashes = (sums[ends - 1] - sums[starts - 1]) * _powers(pow(RADIX, -1, 1 << 64), size)[starts]
+    return starts - 1, ends - 1, hashes ^ (hashes >> np.uint64(32))
+
+
 class WordTokenizer:
     """A tokenizer that drops white space and case, with its words' ids remembered.
 
@@ -68,44 +110,56 @@ class WordTokenizer:
         flat = ids.tobytes()
         return [flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
-    def _learn(self, words: list[str], known: dict[str, bytes]) -> None:
-        """Add the ids of new words; marks that close a word are a token run of their own."""
-        stems = [w.rstrip(string.punctuation) for w in words]
-        closed = [(w, stem, w[len(stem):]) for w, stem in zip(words, stems)
-                  if len(stem) < len(w) and stem[-1:].isalnum()]
-        parts = {part for _, *pair in closed for part in pair}.union(
-            w for w, stem in zip(words, stems) if len(stem) == len(w) or not stem[-1:].isalnum())
-        parts -= known.keys()
-        letters = [w for w in parts if w.isalpha()]
-        others = list(parts.difference(letters))
-        known.update(zip(letters, self._encode_letters(letters)))
-        known.update(zip(others, self._encode(others)))
-        known.update([(w, known[stem] + known[marks]) for w, stem, marks in closed])
+    def _learn(self, new: dict[int, str], known: dict[int, bytes]) -> None:
+        """Add the ids of new words, given by hash."""
+        letters = {key: word for key, word in new.items() if word.isalpha()}
+        others = {key: word for key, word in new.items() if key not in letters}
+        known.update(zip(letters, self._encode_letters(list(letters.values()))))
+        known.update(zip(others, self._encode(list(others.values()))))
+
+    def _look_up(self, lowered: list[str]) -> list[np.ndarray]:
+        """Ids of lower-cased texts, each distinct word encoded once."""
+        together = "\n".join(lowered)
+        starts, ends, hashes = cut_words(together)
+        distinct, first, word_of = np.unique(hashes, return_index=True, return_inverse=True)
+        keys = distinct.tolist()
+        generations = known_words(self._name)
+        known, older = generations.get("known", {}), generations.get("older", {})
+        missing = [i for i, key in enumerate(keys) if key not in known]
+        if len(known) + len(missing) > CACHED_WORDS:
+            known, older, missing = {}, known, range(len(keys))
+        known.update((keys[i], older[keys[i]]) for i in missing if keys[i] in older)
+        new = {keys[i]: together[starts[first[i]]:ends[first[i]]] for i in missing if keys[i] not in known}
+        self._learn(new, known)
+        found = list(map(known.__getitem__, keys))
+        for key in [key for key, word in new.items() if len(word) > LONGEST_CACHED]:
+            del known[key]
+        generations.update(known=known, older=older)
+
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        places = np.cumsum(sizes) - sizes
+        of_word = sizes[word_of]
+        before = np.cumsum(of_word) - of_word
+        at = np.repeat(places[word_of] - before, of_word) + np.arange(of_word.sum())
+        ids = np.frombuffer(b"".join(found), "<u4")[at]
+        borders = np.cumsum([len(text) + 1 for text in lowered])[:-1]
+        return np.split(ids, np.append(before, len(ids))[np.searchsorted(starts, borders)])
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """Little-endian unsigned 32-bit ids of each text, without special tokens."""
         if self._started is None:
             self._started = _shared(self._json)
-        found: list = []
-        for text in texts:
+        found: list = [None] * len(texts)
+        usual: dict[int, str] = {}
+        for i, text in enumerate(texts):
             lowered = text.lower()
             # The tokenizer composes letters and marks before it lowers and cuts.
-            whole = (any(mark in text for mark in UNLIKE_TOKENIZER) or not unicodedata.is_normalized("NFC", text)
-                     or not unicodedata.is_normalized("NFC", lowered))
-            found.append(self._encode([text])[0] if whole else lowered.split())
-        generations = known_words(self._name)
-        known, older = generations.get("known", {}), generations.get("older", {})
-        used = set().union(*[words for words in found if isinstance(words, list)])
-        new = used - known.keys()
-        if len(known) + len(new) > CACHED_WORDS:
-            known, older, new = {}, known, used
-        again = new & older.keys()
-        known.update(zip(again, map(older.__getitem__, again)))
-        self._learn(list(new - again), known)
-        ids = [np.frombuffer(words if isinstance(words, bytes) else b"".join(map(known.__getitem__, words)), "<u4")
-               for words in found]
-        for word in [w for w in new if len(w) > LONGEST_CACHED]:
-            known.pop(word)
-            known.pop(word.rstrip(string.punctuation), None)
-        generations.update(known=known, older=older)
-        return ids
+            if (any(mark in text for mark in UNLIKE_TOKENIZER) or not unicodedata.is_normalized("NFC", text)
+                    or not unicodedata.is_normalized("NFC", lowered)):
+                found[i] = np.frombuffer(self._encode([text])[0], "<u4")
+            else:
+                usual[i] = lowered
+        if usual:
+            for i, ids in zip(usual, self._look_up(list(usual.values()))):
+                found[i] = ids
+        return found

@@ -25,7 +25,7 @@ WINDOW = 4096
 END_OF_DOCUMENT = 2
 OPEN_WINDOWS = 2048
 # Characters of the texts that are tokenized together.
-GROUP = 1_000_000
+GROUP = 250_000
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
           "offset long, ids binary")
 

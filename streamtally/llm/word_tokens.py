@@ -15,7 +15,7 @@ import numpy as np
 from streamtally.llm.staging import known_words
 
 # Words of two generations are remembered, this many in each.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 LONGEST_CACHED = 40
 WORDS_PER_LINE = 200
 # Python splits on the first four, the tokenizer does not; and it lowers a final sigma

@@ -21,7 +21,7 @@ import numpy as np
 from streamtally.llm.staging import known_words
 
 EDGES = ".,;:!?\"'()[]{}<>|*_-"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 COMMON_IN_TEXTS = 5
 RARE_SHARE = 0.2
 SHORTEST, LONGEST = 3, 5

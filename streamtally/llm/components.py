@@ -17,7 +17,8 @@ def _star(edges: DataFrame, both_ways: bool) -> DataFrame:
     back = edges.select(F.col("low").alias("at"), F.col("high").alias("to"))
     near = edges.select(F.col("high").alias("at"), F.col("low").alias("to"))
     near = near.unionByName(back) if both_ways else near
-    least = near.groupBy("at").agg(F.min("to").alias("least"))
+    # Written, so that a vertex with many links can be split in the join.
+    least = stored(near.groupBy("at").agg(F.min("to").alias("least")), "least-neighbours")
     moved = near.join(least, "at").withColumn("root", F.least("at", "least"))
     if both_ways:
         moved = moved.where(F.col("to") > F.col("at")).select("to", "root")

@@ -43,12 +43,12 @@ def sketch(docs: DataFrame) -> DataFrame:
 
 
 def chunk_rows(vertices: DataFrame) -> DataFrame:
-    """Each vertex under all its chunk keys, with a byte of each position."""
+    """Each vertex under all its chunk keys, with its shortened signature."""
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             all_ = np.frombuffer(b"".join(batch["signature"]), np.uint32).reshape(len(batch), -1)
             keys = shingles.chunk_keys(all_)
-            short = all_.astype(np.uint8)
+            short = shingles.shortened(all_)
             yield pd.DataFrame({
                 "key": keys.reshape(-1), "vertex": np.repeat(batch["vertex"].to_numpy(), keys.shape[1]),
                 "short": np.repeat(np.array([s.tobytes() for s in short], object), keys.shape[1])})

@@ -8,15 +8,18 @@ import numpy as np
 import xxhash
 
 WORDS = 5
-CHUNKS, CHUNK = 8, 4
+CHUNKS, CHUNK = 16, 4
 POSITIONS = CHUNKS * CHUNK
-# Of so many differing positions, one chunk at least holds no more than one.
+# Of so many differing positions, one chunk at least holds no more than one.  Sets that
+# share 75% of their union differ in more with a probability of about 1 in 70,000.
 MOST_DIFFERENT = 2 * CHUNKS - 1
 
 _RANDOM = np.random.default_rng(20)
 _WORD_FACTORS = _RANDOM.integers(0, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _HASHES = _RANDOM.integers(0, 2**63, POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+# How many halves of a byte are not zero.
+_HALVES = np.array([(b & 15 > 0) + (b >> 4 > 0) for b in range(256)], np.uint8)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -89,10 +92,20 @@ def spanning_stars(count: int, linked: Callable[[int, np.ndarray], np.ndarray]
             left = left[~hit]
 
 
-def near_signatures(bytes_: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
-    """Links between signatures that differ in few enough positions."""
+def shortened(signatures: np.ndarray) -> np.ndarray:
+    """Four bits of every position, two positions to a byte."""
+    low = (signatures & 15).astype(np.uint8)
+    return low[:, ::2] | low[:, 1::2] << 4
+
+
+def near_signatures(short: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Links between shortened signatures that differ in few enough positions.
+
+    Different positions may be equal in their four bits, so some links are added, but
+    none is lost.
+    """
     return lambda item, others: (
-        (bytes_[others] != bytes_[item]).sum(axis=1) <= MOST_DIFFERENT)
+        _HALVES[short[others] ^ short[item]].sum(axis=1) <= MOST_DIFFERENT)
 
 
 def similar_sets(sets: list[np.ndarray], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:

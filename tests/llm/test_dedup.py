@@ -74,6 +74,16 @@ def test_close_signatures_share_a_chunk_key():
         assert keys[0] & keys[1]
 
 
+def test_sets_at_the_limit_share_a_chunk_key():
+    draw = np.random.default_rng(9)
+    for _ in range(1500):
+        both = draw.integers(0, 2**63, 800, np.uint64)
+        pair = np.stack([shingles.signature(both[:700]), shingles.signature(both[100:])])
+        keys = shingles.chunk_keys(pair)
+        assert np.intersect1d(*keys).size
+        assert shingles.near_signatures(shingles.shortened(pair))(0, np.array([1])).all()
+
+
 def test_close_signatures_meet_below_very_common_keys(spark):
     signatures = np.random.default_rng(6).integers(0, 2**32, (9000, shingles.POSITIONS), np.uint32)
     signatures[:, :shingles.CHUNK] = 7

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.llm import pruned_graph
-from streamtally.llm.staging import stored
+from streamtally.llm.staging import bound_batches, stored
 from streamtally.sources.tables import read_table
 
-SHARD_VECTORS = 2_000
+SHARD_VECTORS = 8_000
 QUERY_BLOCK = 500
 QUERY_BEAM = 100
 
@@ -62,9 +62,10 @@ def build_index(vectors: DataFrame, k: int, shard_vectors: int = SHARD_VECTORS)
 def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The k nearest other rows of each query, among vectors of equal length.
 
-    Queries travel in blocks, and every block meets every shard once.  Distances
+    Queries travel in blocks to every shard, while each graph moves once.  Distances
     are Euclidean, in double precision; ties go to the smaller id.
     """
+    bound_batches(index.sparkSession)
     blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK))
     packed = (queries.withColumn("dim", F.size("embedding"))
               .groupBy("dim", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
@@ -93,9 +94,9 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                                              "score": gap[other][best]}))
                 yield pd.concat(out)
 
-    met = (index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-           .join(packed, ["dim", "block"]).repartition("shard", "block"))
-    found = met.mapInPandas(walk, "query_id long, vec_id long, score double")
+    shards = index.select("dim", "shard")
+    sent = packed.join(F.broadcast(shards), "dim").repartition("dim", "shard")
+    found = index.join(sent, ["dim", "shard"]).mapInPandas(walk, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

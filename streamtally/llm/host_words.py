@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-LONGEST_WORD = 20
+# No part of a host name between two dots is longer.
+LONGEST_WORD = 63
 
 
 class Segmenter:

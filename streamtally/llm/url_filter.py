@@ -27,8 +27,7 @@ RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
-# Words that mark a host as unwanted.  Hosts that hold one are the training
-# examples of the blocked class.
+# A page whose text holds one of these words is an example of the blocked class.
 UNWANTED = ("ads", "adult", "bets", "betting", "casino", "escort", "gambling", "loans", "pills",
             "poker", "porn", "sex", "spam", "viagra", "warez", "xxx")
 
@@ -55,24 +54,12 @@ def matching_rule(rules: tuple[Rule, ...]) -> Column:
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word of 2 to 20 letters occurs in a ``text`` column."""
+    """How often each word of 2 to 63 letters occurs in a ``text`` column."""
     words = texts.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word"))
     return stored(words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count(),
                   "word-counts")
 
 
-def with_unwanted(words: DataFrame, unwanted: tuple[str, ...]) -> tuple[DataFrame, int]:
-    """The word table with unwanted words made common enough to be found, and its total."""
-    listed = F.col("word").isin(*unwanted)
-    own = {r["word"]: r["count"] for r in words.where(listed).collect()}
-    common, total = words.agg(F.coalesce(F.max("count"), F.lit(1)),
-                              F.coalesce(F.sum("count"), F.lit(0))).first()
-    raised = {w: max(common // 100, own.get(w, 0), 1) for w in unwanted}
-    added = words.sparkSession.createDataFrame(list(raised.items()), "word string, count long")
-    return (words.where(~listed).select("word", "count").unionByName(added),
-            total - sum(own.values()) + sum(raised.values()))
-
-
 def split_names(names: DataFrame, words: DataFrame, total: int) -> DataFrame:
     """``name`` and the ``words`` it splits into, for distinct names.
 
@@ -99,62 +86,63 @@ def split_names(names: DataFrame, words: DataFrame, total: int) -> DataFrame:
 
 
 def url_tokens(parts: DataFrame, words: DataFrame, total: int) -> DataFrame:
-    """``row_no`` and ``token``: words of each host (h:) and path (p:)."""
+    """``row_no``, ``blocked`` and ``token``: words of each host (h:) and path (p:)."""
     def marked(mark: str, column: str, pattern: str) -> Column:
         return F.transform(F.regexp_extract_all(F.lower(column), F.lit(pattern), 0),
                            lambda name: F.struct(F.lit(mark).alias("mark"), name.alias("name")))
 
-    found = parts.select("row_no", F.inline(F.concat(marked("h:", "host", "[a-z]+|[0-9]+"),
-                                                     marked("p:", "path", "[a-z]+"))))
+    found = parts.select("row_no", "blocked", F.inline(F.concat(
+        marked("h:", "host", "[a-z]+|[0-9]+"), marked("p:", "path", "[a-z]+"))))
     splits = split_names(found.select("name").distinct(), words, total)
-    return found.join(splits, "name").select("row_no", "mark", F.explode("words").alias("word")).select(
-        "row_no", F.concat("mark", "word").alias("token"))
+    return found.join(splits, "name").select(
+        "row_no", "blocked", "mark", F.explode("words").alias("word")).select(
+        "row_no", "blocked", F.concat("mark", "word").alias("token"))
 
 
-def token_weights(tokens: DataFrame, blocked: DataFrame) -> DataFrame:
+def token_weights(tokens: DataFrame) -> DataFrame:
     """What each token adds to the log odds of the blocked class, with add-one smoothing."""
-    counts = stored(tokens.join(blocked, "row_no").groupBy("token").agg(
+    counts = stored(tokens.where(F.col("blocked").isNotNull()).groupBy("token").agg(
         F.sum(1 - F.col("blocked")).alias("allowed"), F.sum("blocked").alias("blocked")),
         "token-counts")
-    kinds, allowed, blocked_ = counts.agg(F.count("*"), F.coalesce(F.sum("allowed"), F.lit(0)),
-                                          F.coalesce(F.sum("blocked"), F.lit(0))).first()
-    return counts.select("token", (F.log((F.col("blocked") + 1) / (blocked_ + kinds + 1))
+    kinds, allowed, blocked = counts.agg(F.count("*"), F.coalesce(F.sum("allowed"), F.lit(0)),
+                                         F.coalesce(F.sum("blocked"), F.lit(0))).first()
+    return counts.select("token", (F.log((F.col("blocked") + 1) / (blocked + kinds + 1))
                                    - F.log((F.col("allowed") + 1) / (allowed + kinds + 1)))
                          .alias("weight"))
 
 
 def judge(pages: DataFrame, words: DataFrame, rules: tuple[Rule, ...] = RULES,
           unwanted: tuple[str, ...] = UNWANTED) -> DataFrame:
-    """Add host, path, rule, verdict and log_odds to every page.
+    """Replace ``text`` by host, path, rule, verdict and log_odds for every page.
 
     The longest fitting rule decides.  Without one, naive Bayes does, over the
     words that the host and path split into: positive log odds block.  It learns
-    from all pages' urls; those whose host holds an unwanted word are the blocked
-    class.  A url without host and path is allowed, having nothing against it.
+    which urls lead to unwanted texts from all pages with a ``text``; a page
+    without one (null) is only judged.  A url without host and path is allowed,
+    having nothing against it.  Input columns named like a result are replaced.
     """
-    parts = stored(with_parts(pages).withColumn("row_no", F.monotonically_increasing_id()),
-                   "url-parts")
-    tokens = stored(url_tokens(parts, *with_unwanted(words, unwanted)), "url-tokens")
-    blocked = stored(tokens.groupBy("row_no").agg(
-        F.max(F.col("token").isin(*[f"h:{w}" for w in unwanted]).cast("int")).alias("blocked")),
-        "url-classes")
-    n_blocked = blocked.where("blocked = 1").count()
-    prior = math.log((n_blocked + 1) / (parts.count() - n_blocked + 1))
+    says_unwanted = F.col("text").rlike(rf"(?i)\b({'|'.join(unwanted)})\b").cast("int")
+    own = pages.drop("text", "host", "path", "rule", "verdict", "log_odds").columns
+    parts = stored(with_parts(pages.select(
+        F.struct(*[F.col(f"`{c}`") for c in own]).alias("page"), "url", says_unwanted.alias("blocked"),
+        F.monotonically_increasing_id().alias("row_no"))), "url-parts")
+    total = words.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    tokens = stored(url_tokens(parts, words, total), "url-tokens")
+    allowed, blocked = parts.agg(F.count_if(F.col("blocked") == 0), F.count_if(F.col("blocked") == 1)).first()
+    prior = math.log((blocked + 1) / (allowed + 1))
     # Added up in order of size, so that equal urls get equal sums.
-    odds = tokens.join(token_weights(tokens, blocked), "token").groupBy("row_no").agg(
+    odds = tokens.join(token_weights(tokens), "token").groupBy("row_no").agg(
         F.aggregate(F.array_sort(F.collect_list("weight")), F.lit(0.0), lambda a, b: a + b)
         .alias("weight"))
-    return (parts.join(odds, "row_no", "left").withColumn("match", matching_rule(rules))
-            .withColumn("log_odds", F.coalesce("weight", F.lit(0.0)) + prior)
-            .withColumn("rule", F.col("match.rule"))
-            .withColumn("verdict", F.coalesce(
-                "match.verdict", F.when((F.col("log_odds") > 0) & (F.col("host") != ""), "block")
-                .otherwise("allow"))).drop("match", "row_no", "weight"))
+    log_odds = F.coalesce("weight", F.lit(0.0)) + prior
+    learnt = F.when((log_odds > 0) & (F.col("host") != ""), "block").otherwise("allow")
+    return (parts.join(odds, "row_no", "left").withColumn("match", matching_rule(rules)).select(
+        "page.*", "host", "path", F.col("match.rule").alias("rule"),
+        F.coalesce("match.verdict", learnt).alias("verdict"), log_odds.alias("log_odds")))
 
 
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge the url of every page; word frequencies come from the pages' texts."""
-    pages = read_table(spark, folder, "pages")
-    texts = pages.select(F.regexp_replace("html", "<[^>]*>", " ").alias("text"))
-    return judge(pages.select("page_id", "url"), word_counts(texts)).select(
-        "page_id", "host", "path", "rule", "verdict", "log_odds")
+    """Judge the url of every page; words and examples come from the pages' texts."""
+    pages = read_table(spark, folder, "pages").select(
+        "page_id", "url", F.regexp_replace("html", "<[^>]*>", " ").alias("text"))
+    return judge(pages, word_counts(pages)).drop("url")

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -81,11 +82,16 @@ def test_common_notices_are_named(license_id, notice):
 def test_longest_url_rule_decides(spark):
     urls = ["http://WWW.example.com/en/1", "http://a.example.com/en/1?x=/de/", "http://b.net/es/",
             "http://b.net/de/", "http://x.com", "no scheme", None, "http://cheappills.org/a#b"]
-    pages = spark.createDataFrame([(i, u, "own") for i, u in enumerate(urls)] * 2,
-                                  "page_id long, url string, host string")
+    pages = spark.createDataFrame([(i, u, "Cheap pills!" if i == 7 else "plain", "own", "own", 1, 1)
+                                   for i, u in enumerate(urls)] * 2,
+                                  "page_id long, url string, text string, host string, match string, "
+                                  "weight int, row_no int")
     words = spark.createDataFrame([("cheap", 50), ("pills", 40)], "word string, count long")
-    rows = url_filter.judge(pages, words).collect()
-    assert len(rows) == 2 * len(urls)
+    judged = url_filter.judge(pages, words)
+    assert judged.columns == ["page_id", "url", "match", "weight", "row_no", "host", "path", "rule", "verdict",
+                              "log_odds"]
+    rows = judged.collect()
+    assert len(rows) == 2 * len(urls) and {(r.match, r.weight, r.row_no) for r in rows} == {("own", 1, 1)}
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in rows}
     assert found[0] == ("www.example.com", "/en/1", "www.example.com/en/", "allow")
     assert found[1] == ("a.example.com", "/en/1", "example.com/en/", "block")
@@ -100,9 +106,9 @@ def test_rare_words_count_in_large_tables(spark):
     texts = spark.createDataFrame([("ab " * 2_100_000 + "rare",)], "text string")
     assert {r["word"]: r["count"] for r in url_filter.word_counts(texts).collect()} == {
         "ab": 2_100_000, "rare": 1}
-    # Made-up urls: one very long, and one with an unwanted word seen only once.
-    pages = spark.createDataFrame([(1, "http://x.org/" + "ab/" * 2_100_000), (2, "http://warez.org/")],
-                                  "page_id long, url string")
+    # Made-up urls: one very long, and one of an unwanted page with a word seen only once.
+    pages = spark.createDataFrame([(1, "http://x.org/" + "ab/" * 2_100_000, "ab"), (2, "http://warez.org/", "warez")],
+                                  "page_id long, url string, text string")
     words = spark.createDataFrame([("ab", 50), ("org", 40)], "word string, count long")
     found = {r.page_id: r for r in url_filter.judge(pages, words).drop("url", "path").collect()}
     assert (found[1].verdict, found[2].verdict) == ("allow", "block")
@@ -111,6 +117,44 @@ def test_rare_words_count_in_large_tables(spark):
         np.log(2 / blocked) - np.log(1 / allowed) + np.log(2 / blocked) - np.log(2 / allowed))
 
 
+def test_urls_are_judged_by_what_pages_like_them_say(spark):
+    # Made-up sites.  No url holds an unwanted word; the texts of two sites do.
+    sites = {"luckyspin": "Our casino", "goldenwheel": "casino, poker", "gardenclub": "roses", "bookclub": "novels"}
+    fetched = [(f"http://{site}.org/{n}", text) for site, text in sites.items() for n in range(20)]
+    unseen = [(f"http://{name}.org/new", None) for name in ("luckywheel", "goldenspin", "gardenbook")]
+    words = spark.createDataFrame([(w, 10) for w in ("lucky", "spin", "golden", "wheel", "garden", "club", "book")],
+                                  "word string, count long")
+    found = url_filter.judge(spark.createDataFrame(fetched + unseen, "url string, text string"), words)
+    verdicts = {r.url: r.verdict for r in found.collect()}
+    assert all(verdicts[url] == ("block" if "casino" in text else "allow") for url, text in fetched)
+    assert [verdicts[url] for url, _ in unseen] == ["block", "block", "allow"]
+
+
+def plain_log_odds(examples: list[tuple[list[str], int]], tokens: list[str]) -> float:
+    """Naive Bayes with add-one smoothing, worked out from all examples in one place."""
+    seen = [Counter(t for ts, blocked in examples if blocked == kind for t in ts) for kind in (0, 1)]
+    kinds = len(seen[0] | seen[1])
+    pages = [sum(blocked == kind for _, blocked in examples) for kind in (0, 1)]
+    odds = [np.log(pages[kind] + 1) + sum(np.log((seen[kind][t] + 1) / (seen[kind].total() + kinds + 1))
+                                          for t in tokens if t in seen[0] | seen[1]) for kind in (0, 1)]
+    return odds[1] - odds[0]
+
+
+def test_url_odds_match_a_plain_computation(spark):
+    draw = np.random.default_rng(3)
+    names = ["red", "blue", "shop", "deal"]
+    rows, examples = [], []
+    for n in range(60):
+        host, path = draw.choice(names, 2), draw.choice(names, 3)
+        blocked = int(draw.random() < (0.8 if "deal" in host else 0.1))
+        rows.append((n, f"http://{''.join(host)}.org/{'/'.join(path)}", "spam" if blocked else "ham"))
+        examples.append(([f"h:{w}" for w in (*host, "org")] + [f"p:{w}" for w in path], blocked))
+    words = spark.createDataFrame([(w, 5) for w in (*names, "org")], "word string, count long")
+    found = url_filter.judge(spark.createDataFrame(rows, "n int, url string, text string"), words).collect()
+    assert {r.n: r.log_odds for r in found} == pytest.approx(
+        {n: plain_log_odds(examples, tokens) for n, (tokens, _) in enumerate(examples)})
+
+
 def test_names_split_into_their_words():
     assert Segmenter({"free": 9, "bets": 5, "fr": 2}).split("freebets") == ["free", "bets"]
 

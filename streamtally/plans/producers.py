@@ -8,11 +8,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions import text as tx
-from streamtally.operators import counts, salience, sessions, text
+from streamtally.operators import counts, phrases, salience, sessions, text
 from streamtally.plans import duckdb_sql
 from streamtally.schemas import PRODUCED_RECORDS
 from streamtally.session import new_run_dir, spread
@@ -101,6 +103,14 @@ def file_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return salience.file_keywords(word_counts, per_word, files.count(), k)
 
 
+def recurring_phrases(spark: SparkSession, folder: str, max_words: int = 5, min_share: str = "0.01") -> DataFrame:
+    """Phrases of 2 to 5 words that at least 1% of the files share, to find boilerplate."""
+    files = _files(spark, folder)
+    words = stored(phrases.file_words(files), "file-word-lists")
+    found = phrases.recurring(phrases.phrase_counts(words, max_words), files.count(), Decimal(min_share))
+    return phrases.longest_only(stored(found, "recurring-phrases"))
+
+
 def source_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Cleansed word counts over what both producers send."""
     file_values = file_records(_files(spark, folder)).select("value")
@@ -158,6 +168,18 @@ SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY weight DESC, wo
        n AS "count", files, weight
 FROM r QUALIFY rank <= 10
 """
+RECURRING_PHRASES_SQL = f"""
+WITH t AS (SELECT file_id, list_filter(list_transform(toks, lambda t: {duckdb_sql.cleanse_sql('t')}),
+                                       lambda w: w <> '') AS ws FROM {_FILE_TOKENS_SQL}),
+p AS (SELECT file_id, n, unnest(list_transform(range(1, len(ws) - n + 2),
+                                               lambda i: array_to_string(ws[i:i + n - 1], ' '))) AS phrase
+      FROM t CROSS JOIN range(2, 6) r(n)),
+f AS (SELECT phrase, n::INT AS words, count(*)::BIGINT AS c, count(DISTINCT file_id)::BIGINT AS files
+      FROM p GROUP BY ALL HAVING files >= 2 AND files >= 0.01 * (SELECT count(*) FROM text_files))
+SELECT phrase, words, c AS "count", files FROM f
+WHERE (phrase, c) NOT IN (SELECT (regexp_replace(phrase, ' [^ ]*$', ''), c) FROM f
+                          UNION ALL SELECT (regexp_replace(phrase, '^[^ ]* ', ''), c) FROM f)
+"""
 _MARKED_LINES_SQL = """(SELECT l.*, s.sentinel_seq,
         s.sentinel_seq IS NULL OR l.seq < s.sentinel_seq AS sent
 FROM (SELECT DISTINCT * FROM console_lines) l

@@ -45,7 +45,8 @@ def word_ngrams(words: list[str], buckets: int) -> tuple[np.ndarray, np.ndarray]
     rolling = np.zeros(len(codes), np.uint64)
     for n in range(1, LONGEST + 1):
         ahead = np.zeros(len(codes), np.uint64)
-        ahead[:len(codes) - n + 1] = codes[n - 1:]
+        # A single short word may have fewer characters than n.
+        ahead[:max(len(codes) - n + 1, 0)] = codes[n - 1:]
         rolling = (rolling ^ ahead) * FACTOR
         rolling ^= rolling >> np.uint64(31)
         if n >= SHORTEST:

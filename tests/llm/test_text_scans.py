@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from streamtally.llm import licenses, secrets, toxicity, url_filter
+from streamtally.llm import licenses, secrets, subwords, toxicity, url_filter
 from streamtally.llm.host_words import Segmenter
 from streamtally.llm.trigrams import trigram_query
 
@@ -189,3 +189,14 @@ def test_one_class_gives_constant_scores(spark, labels):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     model = toxicity.fit(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
     assert (model.scores(["any"])[0] > 0.5) == (labels == [(1, 1)])
+
+
+def test_a_single_short_word_has_ngrams():
+    # The marked word "<a>" is a run of three characters and the whole word.
+    together, sizes = subwords.word_ngrams(["a", "longer"], 1 << 18)
+    for word in ("a", "é"):
+        alone, count = subwords.word_ngrams([word], 1 << 18)
+        assert count.tolist() == [2] and len(alone) == 2
+    assert subwords.word_ngrams(["a"], 1 << 18)[0].tolist() == together[:sizes[0]].tolist()
+    model = subwords.train(["a", "b c"], [1, 0])
+    assert model.scores(["a"])[0] > model.scores(["b c"])[0]

@@ -15,8 +15,8 @@ def file_words(files: DataFrame) -> DataFrame:
     return files.select("file_id", tx.whitespace_tokens(tx.cleanse(F.col("body"))).alias("file_words"))
 
 
-def phrase_counts(words: DataFrame, max_words: int) -> DataFrame:
-    """Occurrences of each phrase of 2 to ``max_words`` words, and the files that hold it.
+def file_phrases(words: DataFrame, max_words: int) -> DataFrame:
+    """Every run of 2 to ``max_words`` words of each file, one row per occurrence.
 
     ``words`` should be a stored table: each word list is read several times per row.
     """
@@ -24,11 +24,31 @@ def phrase_counts(words: DataFrame, max_words: int) -> DataFrame:
     shifted = [F.slice("file_words", n + 1, F.size("file_words")).alias(name) for n, name in enumerate(names)]
     runs = words.select("file_id", F.inline(F.arrays_zip(*shifted)))
     # A run that would pass the end of the file is null.
-    phrases = runs.select("file_id", F.inline(F.array(*[
+    return runs.select("file_id", F.inline(F.array(*[
         F.struct(F.lit(n).alias("words"), F.concat(*[p for name in names[:n] for p in (F.lit(" "), F.col(name))][1:])
-                 .alias("phrase")) for n in range(2, max_words + 1)])))
-    per_file = phrases.where(F.col("phrase").isNotNull()).groupBy("file_id", "phrase", "words").agg(
-        F.count("*").alias("count"))
+                 .alias("phrase")) for n in range(2, max_words + 1)]))).where(F.col("phrase").isNotNull())
+
+
+def frequent_hashes(words: DataFrame, max_words: int, all_files: int, min_share: Decimal) -> DataFrame:
+    """Hashes of phrases that occur as often as a recurring one must, in whatever files.
+
+    No recurring phrase is missing.  At most so many hashes remain as an average file has
+    phrases, divided by ``min_share``, however many files there are.
+    """
+    return file_phrases(words, max_words).groupBy(F.xxhash64("phrase").alias("hash")).count().where(
+        (F.col("count") >= 2) & (F.col("count") >= F.lit(min_share) * all_files)).select("hash")
+
+
+def phrase_counts(words: DataFrame, max_words: int, among: DataFrame | None = None) -> DataFrame:
+    """Occurrences of each phrase of 2 to ``max_words`` words, and the files that hold it.
+
+    With ``among``, only phrases whose hash it lists are counted.  The others are then
+    dropped before anything is shuffled, if the list is small enough to broadcast.
+    """
+    phrases = file_phrases(words, max_words)
+    if among is not None:
+        phrases = phrases.join(among, F.xxhash64("phrase") == F.col("hash"), "left_semi")
+    per_file = phrases.groupBy("file_id", "phrase", "words").agg(F.count("*").alias("count"))
     return per_file.groupBy("phrase", "words").agg(F.sum("count").alias("count"), F.count("*").alias("files"))
 
 

@@ -107,7 +107,9 @@ def recurring_phrases(spark: SparkSession, folder: str, max_words: int = 5, min_
     """Phrases of 2 to 5 words that at least 1% of the files share, to find boilerplate."""
     files = _files(spark, folder)
     words = stored(phrases.file_words(files), "file-word-lists")
-    found = phrases.recurring(phrases.phrase_counts(words, max_words), files.count(), Decimal(min_share))
+    all_files, share = files.count(), Decimal(min_share)
+    frequent = stored(phrases.frequent_hashes(words, max_words, all_files, share), "frequent-phrases")
+    found = phrases.recurring(phrases.phrase_counts(words, max_words, frequent), all_files, share)
     return phrases.longest_only(stored(found, "recurring-phrases"))
 
 

@@ -47,6 +47,18 @@ def test_overlapping_and_longer_runs(spark):
     assert found(spark, bodies) == plain_phrases(bodies, 5, 2)
 
 
+def test_rare_phrases_are_left_out_before_counting(spark):
+    bodies = ["all rights reserved", "all rights reserved", "one two three four", "in one file in one file"]
+    words = phrases.file_words(spark.createDataFrame(list(enumerate(bodies)), FILES))
+    frequent = phrases.frequent_hashes(words, 5, len(bodies), Decimal("0.01"))
+    # The last three stand twice in one file, so they are counted, but do not recur.
+    counted = phrases.phrase_counts(words, 5, frequent)
+    assert {(r.phrase, r["count"], r.files) for r in counted.collect()} == {
+        ("all rights", 2, 2), ("rights reserved", 2, 2), ("all rights reserved", 2, 2),
+        ("in one", 2, 1), ("one file", 2, 1), ("in one file", 2, 1)}
+    assert phrases.frequent_hashes(words, 5, len(bodies), Decimal("0.7")).count() == 0
+
+
 @pytest.mark.parametrize("which", ["sf_mid", "sf_odd"])
 def test_matches_duckdb_statement(spark, request, which):
     folder = request.getfixturevalue(which)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import generate, retail
-from streamtally.session import new_run_dir
+from streamtally.session import narrow_rows_session, new_run_dir
 from streamtally.sources import channels, files, fs
 from streamtally.sources.tables import read_table
 
@@ -25,6 +25,11 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def report_session(spark: SparkSession, folder: str) -> SparkSession:
+    """A session for reports that remove copies of purchases, with bounded tasks."""
+    return narrow_rows_session(spark, _t(spark, folder, "purchases").count())
+
+
 def countries(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows of the country file."""
     return files.valid_countries(files.parse_country_lines(_t(spark, folder, "country_lines")))
@@ -66,6 +71,7 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_spend_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases, units and spend per client."""
+    spark = report_session(spark, folder)
     return retail.client_spend_totals(_t(spark, folder, "purchases"), _t(spark, folder, "commodities"))
 
 
@@ -77,46 +83,54 @@ def top_clients_by_spend(spark: SparkSession, folder: str, k: int = 10) -> DataF
 
 def commodity_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases, units and revenue per catalogue commodity."""
+    spark = report_session(spark, folder)
     return retail.commodity_sales_totals(_t(spark, folder, "purchases"),
                                          _t(spark, folder, "commodities"))
 
 
 def shop_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases, units and revenue per point of sale."""
+    spark = report_session(spark, folder)
     return retail.shop_sales_totals(_t(spark, folder, "purchases"), _t(spark, folder, "commodities"),
                                     _t(spark, folder, "points_of_sale"))
 
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases, units and revenue per country of the selling shop."""
+    spark = report_session(spark, folder)
     return retail.revenue_by_country(_t(spark, folder, "purchases"), _t(spark, folder, "commodities"),
                                      _t(spark, folder, "points_of_sale"), countries(spark, folder))
 
 
 def quantity_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases per quantity value and their share."""
+    spark = report_session(spark, folder)
     return retail.quantity_histogram(_t(spark, folder, "purchases"))
 
 
 def hot_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Foreign-key values holding at least 1% of all purchases."""
+    spark = report_session(spark, folder)
     return retail.hot_keys(_t(spark, folder, "purchases"))
 
 
 def approx_distinct_clients_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Exact purchases and estimated distinct clients per country."""
+    spark = report_session(spark, folder)
     return retail.approx_distinct_clients_by_country(_t(spark, folder, "purchases"),
                                                      _t(spark, folder, "points_of_sale"))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of purchase amounts."""
+    spark = report_session(spark, folder)
     return retail.approx_amount_quantiles(_t(spark, folder, "purchases"),
                                           _t(spark, folder, "commodities"))
 
 
 def dangling_reference_report(spark: SparkSession, folder: str) -> DataFrame:
     """Null and dangling foreign keys per reference."""
+    spark = report_session(spark, folder)
     return retail.dangling_references(
         _t(spark, folder, "purchases"), _t(spark, folder, "client_ids"),
         _t(spark, folder, "commodities"), _t(spark, folder, "points_of_sale"),

@@ -2,10 +2,12 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamtally.operators import ordering, text
 from streamtally.plans import channel, corpus, retail
+from streamtally.session import narrow_rows_session
 from streamtally.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas")
@@ -83,3 +85,20 @@ def test_hot_keys_share_one_aggregate(spark, sf_small):
 
 def _final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_more_rows_are_dealt_into_more_tasks(spark, capsys):
+    before = dict(spark.conf.getAll)
+    for rows, partitions in ((0, 8), (8_000_000, 8), (40_000_001, 41)):
+        session = narrow_rows_session(spark, rows)
+        shuffled = session.range(10).selectExpr("id % 3 AS k").groupBy("k").count()
+        assert re.search(rf"hashpartitioning\(k#\d+L, {partitions}\)", plan_of(shuffled, capsys))
+        assert session.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert dict(spark.conf.getAll) == before
+
+
+@pytest.mark.parametrize("report", [retail.client_spend_totals])
+def test_purchase_reports_bound_their_tasks(spark, sf_small, report):
+    conf = report(spark, sf_small).sparkSession.conf
+    assert conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "8"
+    assert conf.get("spark.sql.files.maxPartitionBytes") == "16m"

@@ -97,7 +97,7 @@ def test_more_rows_are_dealt_into_more_tasks(spark, capsys):
     assert dict(spark.conf.getAll) == before
 
 
-@pytest.mark.parametrize("report", [retail.client_spend_totals])
+@pytest.mark.parametrize("report", [retail.client_spend_totals, retail.top_clients_by_spend])
 def test_purchase_reports_bound_their_tasks(spark, sf_small, report):
     conf = report(spark, sf_small).sparkSession.conf
     assert conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "8"

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.operators import baskets, retail, segments
-from streamtally.plans.retail import VALID_COUNTRIES_SQL, client_spend_totals, countries
+from streamtally.plans.retail import VALID_COUNTRIES_SQL, client_spend_totals, countries, report_session
 from streamtally.plans.streams import BATCH_BYTES
 from streamtally.schemas import RETAIL_FILE_SCHEMAS
 from streamtally.session import new_run_dir, streaming_session
@@ -17,6 +17,7 @@ from streamtally.streaming import sales
 
 def country_bestsellers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k best-selling commodities of each country, to plan its stock."""
+    spark = report_session(spark, folder)
     return retail.country_bestsellers(*[read_table(spark, folder, t) for t in (
         "purchases", "commodities", "points_of_sale")], k)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtally.operators import ordering, text
-from streamtally.plans import channel, corpus, retail
+from streamtally.plans import channel, corpus, retail, sales
 from streamtally.session import narrow_rows_session
 from streamtally.sources.tables import read_table
 
@@ -97,7 +97,8 @@ def test_more_rows_are_dealt_into_more_tasks(spark, capsys):
     assert dict(spark.conf.getAll) == before
 
 
-@pytest.mark.parametrize("report", [retail.client_spend_totals, retail.top_clients_by_spend])
+@pytest.mark.parametrize("report", [retail.client_spend_totals, retail.top_clients_by_spend,
+                                    sales.client_segments, sales.country_bestsellers])
 def test_purchase_reports_bound_their_tasks(spark, sf_small, report):
     conf = report(spark, sf_small).sparkSession.conf
     assert conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "8"

@@ -26,6 +26,8 @@ END_OF_DOCUMENT = 2
 OPEN_WINDOWS = 2048
 # Characters of the texts that are tokenized together.
 GROUP = 250_000
+# Finished sequences sent on together: about a megabyte of ids.
+SENT_TOGETHER = 64
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
           "offset long, ids binary")
 
@@ -47,7 +49,8 @@ class Packer:
         for start in range(0, whole, self.window):
             self.full.append([(doc_id, start, ids[start:start + self.window], len(ids))])
         if whole < len(ids):
-            self._place((doc_id, whole, ids[whole:], len(ids)))
+            # A copy, so that an open window does not keep the whole document in memory.
+            self._place((doc_id, whole, ids[whole:].copy() if whole else ids, len(ids)))
             if self.count.sum() > self.open_windows:
                 self.close()
 
@@ -168,7 +171,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
                 for doc_id, ids in zip(batch["doc_id"].iloc[at], tokenizer.ids(texts[at])):
                     packer.add(None if pd.isna(doc_id) else int(doc_id),
                                np.append(ids, np.uint32(end_id)).astype("<u4"))
-                    if len(packer.full) >= 500:
+                    if len(packer.full) >= SENT_TOGETHER:
                         yield finished()
         packer.close()
         if packer.full:

@@ -151,3 +151,12 @@ def test_pruned_lists_hold_no_point_itself():
     vectors = np.random.default_rng(4).normal(size=(300, 8))
     links, _ = pruned_graph.build(vectors)
     assert not (links == np.arange(300)[:, None]).any()
+
+
+def test_open_windows_hold_only_what_is_left_of_a_document():
+    packer = packing.Packer(window=8)
+    packer.add(1, np.arange(8 * 1000 + 3, dtype="<u4"))
+    assert len(packer.full) == 1000
+    [[(doc_id, start, ids, total)]] = packer.levels[3]
+    assert (doc_id, start, ids.tolist(), total) == (1, 8000, [8000, 8001, 8002], 8003)
+    assert ids.base is None

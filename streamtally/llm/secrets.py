@@ -4,10 +4,14 @@ Each rule is a regular expression.  The trigrams that its matches must hold make
 a Boolean query over an index of (trigram, document) rows.  Only documents that
 satisfy the query are searched with the expression.  A rule without mandatory
 trigrams is searched for in every text.
+
+What the index finds goes back to the documents as a Bloom filter, so no text is
+shuffled.  A false hit costs one search and adds no match.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_, or_
 from typing import NamedTuple
@@ -15,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.llm.exact_dedup import all_hit, hit_cells
 from streamtally.llm.staging import stored
 from streamtally.llm.trigrams import Query, trigram_query
 from streamtally.sources.tables import read_table
@@ -68,6 +73,20 @@ def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
     return flags.where(reduce(or_, (F.col(f"may_{kind}") for kind in queries)))
 
 
+def candidate_test(flags: DataFrame, queries: dict[str, Query]) -> Callable[[str], Column]:
+    """For a rule's kind, a column that tells whether ``doc_id`` may hold a match.
+
+    It is true for every candidate, and for few other documents.
+    """
+    def key(kind: str) -> Column:
+        return F.xxhash64("doc_id", F.lit(kind))
+
+    keys = F.array_compact(F.array(*[F.when(F.col(f"may_{kind}"), key(kind)) for kind in queries]))
+    hits = stored(flags.select(F.explode(keys).alias("key")), "secret-candidates")
+    test = all_hit(flags.sparkSession, hit_cells(hits, hits.count(), times=1))
+    return lambda kind: test(key(kind))
+
+
 def spans_of(text: Column, rule: Rule, rank: int) -> Column:
     """Matches of a rule as (start, kind, end) in code points, from the left.
 
@@ -105,16 +124,15 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES,
     """
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     index = stored(build_index(docs, queries), "trigram-index")
-    flags = candidates(index, queries).withColumnRenamed("doc_id", "flagged_id")
-    joined = docs.join(flags, docs["doc_id"].eqNullSafe(flags["flagged_id"]), "left")
-    text = F.coalesce(docs["text"], F.lit(""))
+    may_hold = candidate_test(candidates(index, queries), queries)
+    text = F.coalesce("text", F.lit(""))
     found = []
     for rank, rule in enumerate(rules):
         spans = spans_of(text, rule, rank)
-        found.append(F.when(flags[f"may_{rule.kind}"], spans).otherwise(F.array().cast(SPANS))
+        found.append(F.when(may_hold(rule.kind), spans).otherwise(F.array().cast(SPANS))
                      if rule.kind in queries else spans)
-    return joined.select(*[docs[c] for c in docs.columns if c != column],
-                         F.array_sort(F.concat(*found)).alias(column))
+    return docs.select(*[docs[c] for c in docs.columns if c != column],
+                       F.array_sort(F.concat(*found)).alias(column))
 
 
 def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "[secret]") -> DataFrame:

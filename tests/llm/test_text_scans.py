@@ -33,6 +33,16 @@ def test_secret_spans_match_a_plain_search(spark):
     assert secrets.find_secrets(docs.limit(0)).count() == 0
 
 
+def test_texts_are_searched_for_secrets_where_they_lie(spark, capsys):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
+    for job in (secrets.find_secrets, secrets.redact):
+        found = job(docs)
+        capsys.readouterr()
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "Scan" in plan and "Exchange" not in plan and "Join" not in plan
+
+
 def test_trigram_queries_hold_for_matches():
     assert trigram_query("[0-9a-f]+") == []
     assert trigram_query("x*") == []

@@ -6,12 +6,12 @@ satisfy the query are searched with the expression.  A rule without mandatory
 trigrams is searched for in every text.
 
 What the index finds goes back to the documents as a Bloom filter, so no text is
-shuffled.  A false hit costs one search and adds no match.
+shuffled.  A false hit costs one search and adds no match.  All steps are built-in
+column functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 from operator import and_, or_
 from typing import NamedTuple
@@ -19,7 +19,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm.exact_dedup import all_hit, hit_cells
 from streamtally.llm.staging import stored
 from streamtally.llm.trigrams import Query, trigram_query
 from streamtally.sources.tables import read_table
@@ -47,6 +46,10 @@ RULES = (
 )
 BASE_KINDS = ("assign", "access", "hex")
 SPANS = "array<struct<start:long,rank:int,kind:string,end:long>>"
+# The filter of candidates consists of 64-bit words, 64 MB at most, in slices of 4,096.
+CANDIDATES_PER_WORD = 4
+MAX_FILTER_WORDS = 1 << 23
+SLICE_BITS = 12
 
 
 def _holds(query: Query) -> Column:
@@ -73,18 +76,40 @@ def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
     return flags.where(reduce(or_, (F.col(f"may_{kind}") for kind in queries)))
 
 
-def candidate_test(flags: DataFrame, queries: dict[str, Query]) -> Callable[[str], Column]:
-    """For a rule's kind, a column that tells whether ``doc_id`` may hold a match.
+def _rule_bits(kind: str) -> Column:
+    """Up to four bits of a 64-bit word that stand for ``doc_id`` and a rule."""
+    key, one = F.xxhash64("doc_id", F.lit(kind)), F.lit(1).cast("long")
+    places = [F.shiftrightunsigned(key, at).bitwiseAND(63).cast("int") for at in (0, 6, 12, 18)]
+    return reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, p) for p in places])
 
-    It is true for every candidate, and for few other documents.
-    """
-    def key(kind: str) -> Column:
-        return F.xxhash64("doc_id", F.lit(kind))
 
-    keys = F.array_compact(F.array(*[F.when(F.col(f"may_{kind}"), key(kind)) for kind in queries]))
-    hits = stored(flags.select(F.explode(keys).alias("key")), "secret-candidates")
-    test = all_hit(flags.sparkSession, hit_cells(hits, hits.count(), times=1))
-    return lambda kind: test(key(kind))
+def may_match(word: Column, kind: str) -> Column:
+    """Whether the filter's word for ``doc_id`` holds all bits of a rule."""
+    return word.bitwiseAND(_rule_bits(kind)) == _rule_bits(kind)
+
+
+def _in_order(place: str, value: str) -> Column:
+    return F.array_sort(F.collect_list(F.struct(place, value)))[value].alias(value)
+
+
+def filter_word(flags: DataFrame, queries: dict[str, Query]) -> Column:
+    """The word that a Bloom filter of the candidates holds for ``doc_id``.
+
+    It has the bits of every rule that the document is a candidate for, and few others.
+    """
+    flags = stored(flags, "secret-candidates")
+    words = min(flags.count() // CANDIDATES_PER_WORD + 1, MAX_FILTER_WORDS)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(words))
+    none = F.lit(0).cast("long")
+    bits = reduce(Column.bitwiseOR, [F.when(F.col(f"may_{kind}"), _rule_bits(kind)).otherwise(none)
+                                     for kind in queries])
+    every = flags.sparkSession.range(words).select(F.col("id").alias("place"), none.alias("word"))
+    merged = (flags.select(place.alias("place"), bits.alias("word")).unionByName(every)
+              .groupBy("place").agg(F.bit_or("word").alias("word")))
+    slices = (merged.groupBy(F.shiftright("place", SLICE_BITS).alias("slice"))
+              .agg(_in_order("place", "word")))
+    whole = stored(slices.agg(_in_order("slice", "word")), "candidate-filter").scalar()
+    return whole[F.shiftright(place, SLICE_BITS)][place.bitwiseAND((1 << SLICE_BITS) - 1)]
 
 
 def spans_of(text: Column, rule: Rule, rank: int) -> Column:
@@ -124,15 +149,16 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES,
     """
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     index = stored(build_index(docs, queries), "trigram-index")
-    may_hold = candidate_test(candidates(index, queries), queries)
+    word = "word".ljust(max(map(len, docs.columns)) + 1, "_")  # longer than any column there is
+    marked = docs.withColumn(word, filter_word(candidates(index, queries), queries))
     text = F.coalesce("text", F.lit(""))
     found = []
     for rank, rule in enumerate(rules):
         spans = spans_of(text, rule, rank)
-        found.append(F.when(may_hold(rule.kind), spans).otherwise(F.array().cast(SPANS))
-                     if rule.kind in queries else spans)
-    return docs.select(*[docs[c] for c in docs.columns if c != column],
-                       F.array_sort(F.concat(*found)).alias(column))
+        found.append(F.when(may_match(F.col(word), rule.kind), spans)
+                     .otherwise(F.array().cast(SPANS)) if rule.kind in queries else spans)
+    return marked.select(*[docs[c] for c in docs.columns if c != column],
+                         F.array_sort(F.concat(*found)).alias(column))
 
 
 def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "[secret]") -> DataFrame:

@@ -43,6 +43,24 @@ def test_texts_are_searched_for_secrets_where_they_lie(spark, capsys):
         assert "Scan" in plan and "Exchange" not in plan and "Join" not in plan
 
 
+def test_masking_secrets_needs_no_python_on_executors(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "/no/python/here")
+    clean = {r.doc_id: r.text for r in secrets.redact(docs).collect()}
+    assert len(clean) == len(TEXTS)
+    assert [i for i, text in clean.items() if "[secret]" in (text or "")] == [3, 4, 5, 7]
+
+
+@pytest.mark.parametrize("most_words", [1, 1000])
+def test_no_secret_is_lost_in_a_full_or_sliced_filter(spark, monkeypatch, most_words):
+    monkeypatch.setattr(secrets, "MAX_FILTER_WORDS", most_words)
+    monkeypatch.setattr(secrets, "SLICE_BITS", 3)
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.when(
+        F.col("id") % 3 > 0, F.concat(F.lit("key "), F.lit(KEY))).otherwise("none").alias("text"))
+    found = secrets.find_secrets(docs).where(F.size("secret_spans") == 1)
+    assert sorted(r.doc_id for r in found.collect()) == [i for i in range(400) if i % 3]
+
+
 def test_trigram_queries_hold_for_matches():
     assert trigram_query("[0-9a-f]+") == []
     assert trigram_query("x*") == []

@@ -51,6 +51,16 @@ def test_masking_secrets_needs_no_python_on_executors(spark, monkeypatch):
     assert [i for i, text in clean.items() if "[secret]" in (text or "")] == [3, 4, 5, 7]
 
 
+def test_secret_scan_needs_no_python_on_executors(spark, monkeypatch, tmp_path):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "/no/python/here")
+    found = {r.doc_id: (r.n_assign, r.n_access, r.n_hex)
+             for r in secrets.scan_secrets(spark, str(tmp_path)).collect()}
+    assert found == {0: (0, 0, 0), 1: (0, 0, 0), 2: (0, 0, 0), 3: (2, 1, 0), 4: (0, 0, 1),
+                     5: (1, 1, 0), 6: (0, 0, 0), 7: (0, 1, 0)}
+
+
 @pytest.mark.parametrize("most_words", [1, 1000])
 def test_no_secret_is_lost_in_a_full_or_sliced_filter(spark, monkeypatch, most_words):
     monkeypatch.setattr(secrets, "MAX_FILTER_WORDS", most_words)

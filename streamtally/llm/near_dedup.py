@@ -26,6 +26,8 @@ from streamtally.sources.tables import read_table
 PERCENT = 75
 LONGEST_RUN = 4_000
 BLOCK_SHINGLES = 300_000
+# Vertices whose chunk keys are sent on together: about three megabytes.
+KEYED_TOGETHER = 1_000
 
 
 def sketch(docs: DataFrame) -> DataFrame:
@@ -46,12 +48,14 @@ def chunk_rows(vertices: DataFrame) -> DataFrame:
     """Each vertex under all its chunk keys, with its shortened signature."""
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            all_ = np.frombuffer(b"".join(batch["signature"]), np.uint32).reshape(len(batch), -1)
-            keys = shingles.chunk_keys(all_)
-            short = shingles.shortened(all_)
-            yield pd.DataFrame({
-                "key": keys.reshape(-1), "vertex": np.repeat(batch["vertex"].to_numpy(), keys.shape[1]),
-                "short": np.repeat(np.array([s.tobytes() for s in short], object), keys.shape[1])})
+            for at in range(0, len(batch), KEYED_TOGETHER):
+                part = batch.iloc[at:at + KEYED_TOGETHER]
+                all_ = np.frombuffer(b"".join(part["signature"]), np.uint32).reshape(len(part), -1)
+                keys = shingles.chunk_keys(all_)
+                short = shingles.shortened(all_)
+                yield pd.DataFrame({
+                    "key": keys.reshape(-1), "vertex": np.repeat(part["vertex"].to_numpy(), keys.shape[1]),
+                    "short": np.repeat(np.array([s.tobytes() for s in short], object), keys.shape[1])})
 
     return vertices.select("vertex", "signature").mapInPandas(
         keyed, "key long, vertex long, short binary")
@@ -155,8 +159,9 @@ def real_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
             sets = [shingles.shingle_set(t).tobytes() for t in batch["text"]]
             yield pd.DataFrame({"digest": [xxhash.xxh3_128_digest(s) for s in sets], "set": sets})
 
-    sets = (docs.select("doc_id", "text").where(test(key)).select("text")
-            .mapInPandas(with_sets, "digest binary, set binary"))
+    # Written, as two Python steps in one task take two workers, and both stay in memory.
+    texts = stored(docs.select("doc_id", "text").where(test(key)).select("text"), "texts-to-compare")
+    sets = texts.mapInPandas(with_sets, "digest binary, set binary")
     # Copies of a set count once.
     sets = sets.groupBy("digest").agg(F.first("set").alias("set"))
     placed = (dealt.join(sets, "digest").withColumn("other", other)

@@ -93,3 +93,12 @@ def test_close_signatures_meet_below_very_common_keys(spark):
     vertices = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(signatures)],
                                      "vertex long, signature binary")
     assert [tuple(r) for r in near_dedup.candidate_links(vertices).collect()] == [(1000, 8000)]
+
+
+def test_comparing_full_sets_takes_one_python_worker_a_task(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b d")], "doc_id long, text string")
+    members = spark.createDataFrame([(0, i, bytearray([i]), 1, i) for i in (1, 2)],
+                                    "cluster long, vertex long, digest binary, n_shingles int, first_id long")
+    near_dedup.real_links(docs, members, 75).explain()
+    plan = capsys.readouterr().out
+    assert "MapInPandas" in plan and "ArrowEvalPython" not in plan

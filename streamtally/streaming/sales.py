@@ -12,6 +12,8 @@ no longer counts as set aside, so a single write moves them.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,25 +72,37 @@ def release_set_aside(spark: SparkSession, commodities: DataFrame, shops: DataFr
                       root: str) -> None:
     """Move purchases that have become usable from those set aside into the sales table."""
     waiting = read_set_aside(spark, root).drop("reason")
-    usable = complete_purchases(waiting, commodities, shops, countries).where(F.col("reason").isNull())
+    # Whether there are any is asked before they are written; keeping them saves joining twice.
+    usable = complete_purchases(waiting, commodities, shops, countries).where(F.col("reason").isNull()).persist()
     if not usable.isEmpty():
         released = len(fs.list_children(spark, f"{root}/released"))
         channels.write_batch(usable.drop("reason"), f"{root}/released", released)
+    usable.unpersist()
+
+
+def _read(spark: SparkSession, folders: list[str], schema: T.StructType) -> DataFrame:
+    if not folders:
+        # With the limit, Spark knows that there are no rows and plans no join or union with them.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*folders).select(*schema.names)
+
+
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    return [f"{folder}/{part}" for part in fs.list_children(spark, folder)]
 
 
-def _read(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    if not fs.exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+def sales_parts(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the sales table so far, one for each micro-batch or release."""
+    return _parts(spark, f"{root}/sales") + _parts(spark, f"{root}/released")
 
 
-def read_sales(spark: SparkSession, root: str) -> DataFrame:
-    """All purchases loaded or released so far."""
-    return _read(spark, f"{root}/sales", SALES).unionByName(_read(spark, f"{root}/released", SALES))
+def read_sales(spark: SparkSession, root: str, besides: Collection[str] = ()) -> DataFrame:
+    """All purchases loaded or released so far, but for those in the parts ``besides``."""
+    return _read(spark, [part for part in sales_parts(spark, root) if part not in besides], SALES)
 
 
 def read_set_aside(spark: SparkSession, root: str) -> DataFrame:
     """All purchases that are still set aside, with the reason they were."""
-    released = _read(spark, f"{root}/released", SALES).select("purchase_id")
-    return _read(spark, f"{root}/set-aside", SET_ASIDE_PURCHASES).join(released, "purchase_id", "left_anti").select(
+    released = _read(spark, _parts(spark, f"{root}/released"), SALES).select("purchase_id")
+    return _read(spark, _parts(spark, f"{root}/set-aside"), SET_ASIDE_PURCHASES).join(released, "purchase_id", "left_anti").select(
         *SET_ASIDE_PURCHASES.names)

@@ -168,6 +168,36 @@ def test_release_once_the_missing_row_arrives(spark):
         assert waiting == [i for i in (1, 2, 3, 4) if i not in loaded]
 
 
+def test_release_joins_once_and_only_new_parts_are_read(spark, monkeypatch):
+    spark = streaming_session(spark)
+    root = new_run_dir(spark, "release-once-test")
+    shops = spark.createDataFrame([(1, 7)], "shop_id long, country_id int")
+    countries = spark.createDataFrame([], "line_no long, country_id int, code string, name string")
+    # Purchase 2 lacks its shop; commodity 11 is listed twice once it arrives.
+    rows = [(1, 5, 10, 2, 1), (2, 5, 10, 3, None), (3, 5, 11, 1, 1)]
+    channels.append_records(spark.createDataFrame(rows, PURCHASES).coalesce(1), f"{root}/arrived")
+    stream = channels.stream_channel(spark, f"{root}/arrived", RETAIL_FILE_SCHEMAS["purchases"])
+    first, second = (spark.createDataFrame([(c, 1.0) for c in known], "commodity_id long, price double")
+                     for known in ([10], [10, 11, 11]))
+    sales.run_sales_load(stream, first, shops, countries, root, f"{root}/checkpoint")
+    # Nothing has been released yet, so there is nothing to compare those set aside with.
+    assert "Join" not in sales.read_set_aside(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    earlier = sales.sales_parts(spark, root)
+
+    written, write_batch = [], channels.write_batch
+    monkeypatch.setattr(channels, "write_batch", lambda df, *where: written.append(
+        df._jdf.queryExecution().withCachedData().toString()) or write_batch(df, *where))
+    sales.release_set_aside(spark, second, shops, countries, root)
+    assert len(written) == 1 and "InMemoryRelation" in written[0]
+    sales.release_set_aside(spark, second, shops, countries, root)
+    assert len(written) == 1
+
+    assert sorted(r.purchase_id for r in sales.read_sales(spark, root).collect()) == [1, 3, 3]
+    assert [r.purchase_id for r in sales.read_sales(spark, root, besides=earlier).collect()] == [3, 3]
+    assert sales.read_sales(spark, root, besides=sales.sales_parts(spark, root)).count() == 0
+    assert [r.purchase_id for r in sales.read_set_aside(spark, root).collect()] == [2]
+
+
 def test_sales_add_up_to_revenue_by_country(spark, sf_mid):
     loaded = plans.sales_table_load(spark, sf_mid)
     per_country = {r.country_id: r["sum(amount)"] for r in loaded.groupBy("country_id").sum("amount").collect()}

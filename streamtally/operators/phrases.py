recurring_phrases: count long phrases only around frequent word pairs

Symptom: counting phrases filled the memory of its tasks and spilled 17 times the size of the text files to disk.
Evidence: each task remembered every run of 2 to 5 words it met, and nearly all runs of 3 or more words occur once. On 24,000 files (232 MB), with four cores and a 2 GB heap, 4017 MB were spilled.
Fix: count word pairs first. A phrase occurs no more often than the pairs in it, so longer runs that begin or end with a rare pair are left out before they are counted.
Effect: at 1 GB of input CPU 946 -> 553 s, shuffle 1.49 -> 0.50 GB, spill 1.79 -> 0.00 GB, read 0.31 -> 0.38 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 705 -> 168 MB; at 6 GB of input CPU 4467 -> 2404 s, shuffle 8.09 -> 2.49 GB, spill 12.91 -> 0.00 GB, read 2.31 -> 2.99 GB, longest task 242 -> 102 s, peak JVM execution memory of a task 1376 -> 808 MB; with hot keys, at 1 GB of input CPU 926 -> 540 s, shuffle 1.49 -> 0.50 GB, spill 1.79 -> 0.00 GB, read 0.31 -> 0.38 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 705 -> 168 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions import text as tx
@@ -15,37 +15,55 @@ def file_words(files: DataFrame) -> DataFrame:
     return files.select("file_id", tx.whitespace_tokens(tx.cleanse(F.col("body"))).alias("file_words"))
 
 
-def file_phrases(words: DataFrame, max_words: int) -> DataFrame:
+def _phrase(names: list[str]) -> Column:
+    return F.concat(*[p for name in names for p in (F.lit(" "), F.col(name))][1:])
+
+
+def file_phrases(words: DataFrame, max_words: int, pairs: DataFrame | None = None) -> DataFrame:
     """Every run of 2 to ``max_words`` words of each file, one row per occurrence.
 
     ``words`` should be a stored table: each word list is read several times per row.
+    With ``pairs``, hashes of phrases, only runs whose first two and last two words are
+    among them.
     """
     names = [f"_{n}" for n in range(max_words)]
     shifted = [F.slice("file_words", n + 1, F.size("file_words")).alias(name) for n, name in enumerate(names)]
     runs = words.select("file_id", F.inline(F.arrays_zip(*shifted)))
+    if pairs is not None:
+        runs = runs.join(pairs, F.xxhash64(_phrase(names[:2])) == F.col("hash"), "left_semi")
     # A run that would pass the end of the file is null.
-    return runs.select("file_id", F.inline(F.array(*[
-        F.struct(F.lit(n).alias("words"), F.concat(*[p for name in names[:n] for p in (F.lit(" "), F.col(name))][1:])
-                 .alias("phrase")) for n in range(2, max_words + 1)]))).where(F.col("phrase").isNotNull())
+    phrases = runs.select("file_id", F.inline(F.array(*[
+        F.struct(F.lit(n).alias("words"), _phrase(names[:n]).alias("phrase"), _phrase(names[n - 2:n]).alias("_end"))
+        for n in range(2, max_words + 1)]))).where(F.col("phrase").isNotNull())
+    if pairs is not None:
+        phrases = phrases.join(pairs, F.xxhash64("_end") == F.col("hash"), "left_semi")
+    return phrases.drop("_end")
 
 
-def frequent_hashes(words: DataFrame, max_words: int, all_files: int, min_share: Decimal) -> DataFrame:
+def frequent_hashes(words: DataFrame, max_words: int, all_files: int, min_share: Decimal,
+                    pairs: DataFrame | None = None) -> DataFrame:
     """Hashes of phrases that occur as often as a recurring one must, in whatever files.
 
     No recurring phrase is missing.  At most so many hashes remain as an average file has
     phrases, divided by ``min_share``, however many files there are.
+
+    Most long runs occur once, and a task would remember each of them.  None occurs more
+    often than the pairs of words in it, so with ``pairs``, the result for two words, the
+    runs around a rare pair are left out before they are counted.
     """
-    return file_phrases(words, max_words).groupBy(F.xxhash64("phrase").alias("hash")).count().where(
+    return file_phrases(words, max_words, pairs).groupBy(F.xxhash64("phrase").alias("hash")).count().where(
         (F.col("count") >= 2) & (F.col("count") >= F.lit(min_share) * all_files)).select("hash")
 
 
-def phrase_counts(words: DataFrame, max_words: int, among: DataFrame | None = None) -> DataFrame:
+def phrase_counts(words: DataFrame, max_words: int, among: DataFrame | None = None,
+                  pairs: DataFrame | None = None) -> DataFrame:
     """Occurrences of each phrase of 2 to ``max_words`` words, and the files that hold it.
 
     With ``among``, only phrases whose hash it lists are counted.  The others are then
     dropped before anything is shuffled, if the list is small enough to broadcast.
+    ``pairs`` is that of ``file_phrases`` and drops most of them before they are joined up.
     """
-    phrases = file_phrases(words, max_words)
+    phrases = file_phrases(words, max_words, pairs)
     if among is not None:
         phrases = phrases.join(among, F.xxhash64("phrase") == F.col("hash"), "left_semi")
     per_file = phrases.groupBy("file_id", "phrase", "words").agg(F.count("*").alias("count"))

@@ -108,8 +108,9 @@ def recurring_phrases(spark: SparkSession, folder: str, max_words: int = 5, min_
     files = _files(spark, folder)
     words = stored(phrases.file_words(files), "file-word-lists")
     all_files, share = files.count(), Decimal(min_share)
-    frequent = stored(phrases.frequent_hashes(words, max_words, all_files, share), "frequent-phrases")
-    found = phrases.recurring(phrases.phrase_counts(words, max_words, frequent), all_files, share)
+    pairs = stored(phrases.frequent_hashes(words, 2, all_files, share), "frequent-pairs")
+    frequent = stored(phrases.frequent_hashes(words, max_words, all_files, share, pairs), "frequent-phrases")
+    found = phrases.recurring(phrases.phrase_counts(words, max_words, frequent, pairs), all_files, share)
     return phrases.longest_only(stored(found, "recurring-phrases"))
 
 

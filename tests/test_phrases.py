@@ -59,6 +59,21 @@ def test_rare_phrases_are_left_out_before_counting(spark):
     assert phrases.frequent_hashes(words, 5, len(bodies), Decimal("0.7")).count() == 0
 
 
+def test_runs_around_a_rare_pair_are_never_counted(spark):
+    bodies = ["all rights reserved by one", "all rights reserved by two", "all rights of all rights reserved", "rights", "",
+              None]
+    words = phrases.file_words(spark.createDataFrame(list(enumerate(bodies)), FILES))
+    pairs = phrases.frequent_hashes(words, 2, len(bodies), Decimal("0.01"))
+    # "by one", "by two", "rights of" and "of all" occur once, so no run may begin or end with them.
+    runs = Counter(r.phrase for r in phrases.file_phrases(words, 5, pairs).collect())
+    assert runs == {"all rights": 4, "rights reserved": 3, "reserved by": 2, "all rights reserved": 3,
+                    "rights reserved by": 2, "all rights reserved by": 2, "all rights of all rights": 1}
+    whole, pruned = (phrases.frequent_hashes(words, 5, len(bodies), Decimal("0.01"), p) for p in (None, pairs))
+    assert sorted(whole.collect()) == sorted(pruned.collect())
+    counted = [sorted(phrases.phrase_counts(words, 5, whole, p).collect()) for p in (None, pairs)]
+    assert counted[0] == counted[1] and len(counted[0]) == 6
+
+
 @pytest.mark.parametrize("which", ["sf_mid", "sf_odd"])
 def test_matches_duckdb_statement(spark, request, which):
     folder = request.getfixturevalue(which)
